@@ -68,6 +68,31 @@ def _stream_to_table(spark: SparkSession, label: str, stream: DataFrame) -> Data
 # Page API -------------------------------------------------------------------
 
 
+# DuckDB text of the requested pages: 1 to max(1, ceil(found / page_limit)).
+_REQUESTED_PAGES_CTE = """
+polls AS (
+  SELECT *, strftime(timezone('UTC', as_of) - to_minutes(lookback_minutes), '%Y-%m-%dT%H:%M:%S') AS date_from
+  FROM feed_polls
+),
+pages AS (
+  SELECT poll_id, profile, base_url, page_limit, found, date_from,
+         unnest(range(1, greatest(1, CAST(ceil(coalesce(found, 0) / page_limit) AS BIGINT)) + 1)) AS page
+  FROM polls
+),
+answers AS (
+  SELECT poll_id, page, status, body, fetched_at
+  FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY poll_id, page ORDER BY fetched_at DESC, status DESC NULLS LAST) = 1
+)"""
+
+# The answer of every requested page: its latest saved response, or nulls.
+PAGE_ANSWERS_SQL = f"""
+WITH {_REQUESTED_PAGES_CTE}
+SELECT p.poll_id, CAST(p.page AS INTEGER) AS page, a.status, a.body, a.fetched_at
+FROM pages p LEFT JOIN answers a ON a.poll_id = p.poll_id AND a.page = p.page
+"""
+
+
 def api_page_scan(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every requested page of every poll, answered once from the saved
     responses; failed and unanswered pages included."""
@@ -75,26 +100,63 @@ def api_page_scan(spark: SparkSession, table_dir: str) -> DataFrame:
     return scan_pages(requests, SavedResponses(_read(spark, table_dir, "api_responses")))
 
 
+# Saved responses the typed profile accepts.
+TWO_XX_RESPONSES_SQL = """
+SELECT poll_id, page, status, body, fetched_at FROM api_responses WHERE status BETWEEN 200 AND 299
+"""
+
+
 def filter_ok_responses_typed(spark: SparkSession, table_dir: str) -> DataFrame:
     """Saved responses with any 2xx status."""
     return ops.filter_ok_responses(_read(spark, table_dir, "api_responses"), TYPED)
 
 
+# Saved responses the loose profile accepts.
+STATUS_200_RESPONSES_SQL = """
+SELECT poll_id, page, status, body, fetched_at FROM api_responses WHERE status = 200
+"""
+
+
 def filter_ok_responses_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     """Saved responses with status 200."""
     return ops.filter_ok_responses(_read(spark, table_dir, "api_responses"), LOOSE)
 
 
+# Each poll's cutoff: as_of less the lookback, UTC, to the second.
+POLL_CUTOFFS_SQL = """
+SELECT poll_id, strftime(timezone('UTC', as_of) - to_minutes(lookback_minutes), '%Y-%m-%dT%H:%M:%S') AS date_from
+FROM feed_polls
+"""
+
+
 def lookback_cutoff(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each poll's request cutoff as UTC text."""
     return ops.lookback_cutoff(_read(spark, table_dir, "feed_polls")).select("poll_id", "date_from")
 
 
+# The pages each poll requests.
+REQUESTED_PAGES_SQL = f"""
+WITH {_REQUESTED_PAGES_CTE}
+SELECT poll_id, CAST(page AS INTEGER) AS page, found, page_limit FROM pages
+"""
+
+
 def expand_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The pages each poll requests."""
     return ops.expand_pages(_read(spark, table_dir, "feed_polls")).select("poll_id", "page", "found", "page_limit")
 
 
+# The request URL of every requested page.
+REQUEST_URLS_SQL = f"""
+WITH {_REQUESTED_PAGES_CTE}
+SELECT poll_id, CAST(page AS INTEGER) AS page, profile,
+       base_url || '?limit=' || page_limit || '&page=' || page
+       || CASE WHEN profile = 'typed' THEN '&has_geo=true' ELSE '' END
+       || '&date_from=' || replace(date_from, ':', '%3A') AS url
+FROM pages
+"""
+
+
 def build_request_url(spark: SparkSession, table_dir: str) -> DataFrame:
     """The request URL of every requested page."""
     return requested_pages(_read(spark, table_dir, "feed_polls")).select("poll_id", "page", "profile", "url")
@@ -148,6 +210,34 @@ def ingest_feed_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     return _ingest(spark, table_dir, LOOSE)
 
 
+# Per poll: pages requested and failed, whether page 1 gave a count, and the
+# records its accepted pages publish.
+INGEST_REPORT_SQL = f"""
+WITH {_REQUESTED_PAGES_CTE},
+outcomes AS (
+  SELECT p.poll_id, p.profile, p.found, p.page,
+         coalesce(CASE WHEN p.profile = 'typed' THEN a.status BETWEEN 200 AND 299 ELSE a.status = 200 END, false)
+         AND coalesce(CASE WHEN json_valid(a.body) THEN json_type(a.body) = 'OBJECT' END, false) AS accepted,
+         CASE WHEN json_valid(a.body) THEN
+           CASE WHEN json_type(a.body) = 'OBJECT' AND json_type(a.body, '$.results') = 'ARRAY'
+                THEN json_array_length(a.body, '$.results') END
+         END AS n_results
+  FROM pages p LEFT JOIN answers a ON a.poll_id = p.poll_id AND a.page = p.page
+),
+per_poll AS (
+  SELECT poll_id, profile, found,
+         CAST(count(*) AS INTEGER) AS pages_requested,
+         CAST(sum(CASE WHEN accepted THEN 0 ELSE 1 END) AS INTEGER) AS pages_failed,
+         NOT bool_or(page = 1 AND accepted) OR found IS NULL AS count_missing,
+         coalesce(sum(CASE WHEN accepted THEN coalesce(n_results, 0) END), 0) AS accepted_records
+  FROM outcomes GROUP BY poll_id, profile, found
+)
+SELECT poll_id, profile, found, pages_requested, pages_failed, count_missing,
+       CAST(CASE WHEN count_missing THEN 0 ELSE accepted_records END AS BIGINT) AS records_published
+FROM per_poll
+"""
+
+
 def ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per poll: pages requested and failed, and messages published."""
     return report_from_saved(_read(spark, table_dir, "feed_polls"), _read(spark, table_dir, "api_responses"))
@@ -192,12 +282,24 @@ def consume_stream_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     return _consume(spark, raw_topic(table_dir), LOOSE, "consume-loose")
 
 
+# Every stored typed-topic message with its position and time.
+STORED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", value FROM reading_topic
+"""
+
+
 def topic_stream_scan(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed topic read as a stream from its first message."""
     stream = reading_topic(table_dir).read_stream(spark).select("topic", "partition", "offset", "timestamp", "value")
     return _stream_to_table(spark, "topic-scan", stream)
 
 
+# The values a publish must return: every stored value, byte for byte.
+STORED_VALUES_SQL = """
+SELECT value FROM reading_topic
+"""
+
+
 def topic_publish(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every typed-topic value published to a fresh topic folder and read back."""
     target = TopicFolder(f"{run_folder(spark, 'publish')}/topic", name="readings")

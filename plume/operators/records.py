@@ -35,17 +35,37 @@ def decode_payload(messages: DataFrame, value: str = "value", keep: tuple[str, .
     return messages.select(*keep, F.col(value).cast("string").alias("payload"))
 
 
+def null_struct_fields(schema: StructType) -> Column:
+    """A struct of ``schema`` whose fields are all null."""
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def parse_object(payload: Column, schema: StructType) -> Column:
+    """``payload`` parsed with ``schema`` if it is one JSON object.
+
+    Inside an object, a field of the wrong type is null and the others are
+    kept. Anything that is not one object (malformed or cut-off text, an
+    array, a bare value) gives a struct of nulls, so a cut-off message never
+    passes off its first fields as a reading. A null or empty payload gives a
+    null struct.
+    """
+    return (
+        F.when(is_json_object(payload), F.from_json(payload, schema))
+        .when(payload.isNull() | (payload == F.lit("")), F.lit(None).cast(schema))
+        .otherwise(null_struct_fields(schema))
+    )
+
+
 def typed_json(payload: Column) -> Column:
     """``payload`` parsed with the typed reading schema."""
-    return F.from_json(payload, TYPED_SCHEMA)
+    return parse_object(payload, TYPED_SCHEMA)
 
 
 def parse_measurement(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace ``payload`` by ``json``, the payload parsed with the typed schema.
 
-    Parsing is permissive: malformed text gives a struct of nulls, a null or
-    empty payload a null struct, and no row is ever dropped. No parser option
-    is passed, so Catalyst can prune the schema to the fields used later.
+    Malformed text gives a struct of nulls, a null or empty payload a null
+    struct, and no row is ever dropped (see :func:`parse_object`).
     """
     return df.select(*_others(df, payload), typed_json(F.col(payload)).alias("json"))
 
@@ -54,7 +74,7 @@ def parse_measurement_loose(df: DataFrame, payload: str = "payload") -> DataFram
     """Replace ``payload`` by ``measurement_data``, parsed with the loose
     schema: value kept as text, coordinates as 32-bit floats, result nested."""
     return df.select(
-        *_others(df, payload), F.from_json(F.col(payload), LOOSE_SCHEMA).alias("measurement_data")
+        *_others(df, payload), parse_object(F.col(payload), LOOSE_SCHEMA).alias("measurement_data")
     )
 
 
