@@ -309,12 +309,14 @@ def topic_publish(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def console_sink(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed readings stream printed batch by batch; returns one row per
-    printed batch with its input row count."""
+    printed batch with its row count."""
     folder = run_folder(spark, "console")
     stream = reading_stream(spark, reading_topic(table_dir), TYPED)
-    query = print_stream(stream, f"{folder}/checkpoint", trigger=AVAILABLE_NOW)
-    batches = [(p["batchId"], p["numInputRows"]) for p in query.recentProgress]
-    return spark.createDataFrame(batches, "batch_id long, input_rows long")
+    printed: list[tuple[int, int]] = []
+    print_stream(
+        stream, f"{folder}/checkpoint", trigger=AVAILABLE_NOW, on_batch=lambda b, n: printed.append((b, n))
+    )
+    return spark.createDataFrame(printed, "batch_id long, rows long")
 
 
 def consume_batch_typed(spark: SparkSession, table_dir: str) -> DataFrame:
