@@ -30,7 +30,7 @@ from plume.plans.republish import raw_to_typed_topic as republish_stream
 from plume.schemas import LOOSE, TYPED
 from plume.session import run_folder, table_path
 from plume.sources.api import SavedResponses, api_page_scan as scan_pages, requested_pages
-from plume.sources.topics import TopicFolder
+from plume.sources.topics import TopicFolder, at_least
 from plume.streaming.consume import consume_stream, reading_stream
 from plume.streaming.sinks import append_to_table, console_sink as print_stream, run_to_end
 
@@ -45,18 +45,29 @@ def _read(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
 
 
-def reading_topic(table_dir: str) -> TopicFolder:
+def _cores(spark: SparkSession) -> int:
+    """Tasks to spread a parse over: the cluster's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _responses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Saved responses, spread over all cores: bodies are large and parsing
+    them is the work, while one file may hold them in a single split."""
+    return at_least(_read(spark, table_dir, "api_responses"), _cores(spark))
+
+
+def reading_topic(table_dir: str, min_partitions: int | None = None) -> TopicFolder:
     """The typed topic stored as ``reading_topic.parquet``."""
-    return TopicFolder(table_dir, name="readings", glob="reading_topic.parquet")
+    return TopicFolder(table_dir, name="readings", glob="reading_topic.parquet", min_partitions=min_partitions)
 
 
-def raw_topic(table_dir: str) -> TopicFolder:
+def raw_topic(table_dir: str, min_partitions: int | None = None) -> TopicFolder:
     """The loose topic stored as ``raw_topic.parquet``."""
-    return TopicFolder(table_dir, name="readings_raw", glob="raw_topic.parquet")
+    return TopicFolder(table_dir, name="readings_raw", glob="raw_topic.parquet", min_partitions=min_partitions)
 
 
 def _typed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ops.typed_readings(reading_topic(table_dir).read(spark))
+    return ops.typed_readings(reading_topic(table_dir, _cores(spark)).read(spark))
 
 
 def _stream_to_table(spark: SparkSession, label: str, stream: DataFrame) -> DataFrame:
@@ -164,12 +175,12 @@ def build_request_url(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def parse_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every saved body parsed into metadata, count and raw records."""
-    responses = _read(spark, table_dir, "api_responses").select("poll_id", "page", "status", "fetched_at", "body")
+    responses = _responses(spark, table_dir).select("poll_id", "page", "status", "fetched_at", "body")
     return ops.parse_envelope(responses)
 
 
 def _explode(spark: SparkSession, table_dir: str) -> DataFrame:
-    responses = _read(spark, table_dir, "api_responses").select("poll_id", "page", "fetched_at", "body")
+    responses = _responses(spark, table_dir).select("poll_id", "page", "fetched_at", "body")
     return ops.explode_results(ops.parse_envelope(responses))
 
 
@@ -240,7 +251,7 @@ FROM per_poll
 
 def ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per poll: pages requested and failed, and messages published."""
-    return report_from_saved(_read(spark, table_dir, "feed_polls"), _read(spark, table_dir, "api_responses"))
+    return report_from_saved(_read(spark, table_dir, "feed_polls"), _responses(spark, table_dir))
 
 
 def _ingest_and_consume(spark: SparkSession, table_dir: str, profile: str) -> DataFrame:
@@ -274,12 +285,12 @@ def _consume(spark: SparkSession, topic: TopicFolder, profile: str, label: str,
 
 def consume_stream_typed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed topic streamed into flat typed readings."""
-    return _consume(spark, reading_topic(table_dir), TYPED, "consume-typed")
+    return _consume(spark, reading_topic(table_dir, _cores(spark)), TYPED, "consume-typed")
 
 
 def consume_stream_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     """The loose topic streamed into nested loose readings."""
-    return _consume(spark, raw_topic(table_dir), LOOSE, "consume-loose")
+    return _consume(spark, raw_topic(table_dir, _cores(spark)), LOOSE, "consume-loose")
 
 
 # Every stored typed-topic message with its position and time.
@@ -311,7 +322,7 @@ def console_sink(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed readings stream printed batch by batch; returns one row per
     printed batch with its row count."""
     folder = run_folder(spark, "console")
-    stream = reading_stream(spark, reading_topic(table_dir), TYPED)
+    stream = reading_stream(spark, reading_topic(table_dir, _cores(spark)), TYPED)
     printed: list[tuple[int, int]] = []
     print_stream(
         stream, f"{folder}/checkpoint", trigger=AVAILABLE_NOW, on_batch=lambda b, n: printed.append((b, n))
@@ -322,13 +333,13 @@ def console_sink(spark: SparkSession, table_dir: str) -> DataFrame:
 def consume_batch_typed(spark: SparkSession, table_dir: str) -> DataFrame:
     """The whole typed topic read once as a batch into a typed reading table."""
     table = f"{run_folder(spark, 'backfill-typed')}/table"
-    return spark.read.parquet(write_batch_readings(spark, reading_topic(table_dir), TYPED, table))
+    return spark.read.parquet(write_batch_readings(spark, reading_topic(table_dir, _cores(spark)), TYPED, table))
 
 
 def consume_batch_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     """The whole loose topic read once as a batch into a loose reading table."""
     table = f"{run_folder(spark, 'backfill-loose')}/table"
-    return spark.read.parquet(write_batch_readings(spark, raw_topic(table_dir), LOOSE, table))
+    return spark.read.parquet(write_batch_readings(spark, raw_topic(table_dir, _cores(spark)), LOOSE, table))
 
 
 # Reading operators over the typed topic ------------------------------------
@@ -336,17 +347,17 @@ def consume_batch_loose(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every typed-topic message as text."""
-    return ops.decode_payload(reading_topic(table_dir).read(spark))
+    return ops.decode_payload(reading_topic(table_dir, _cores(spark)).read(spark))
 
 
 def parse_measurement(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every typed-topic message parsed into a typed struct."""
-    return ops.parse_measurement(ops.decode_payload(reading_topic(table_dir).read(spark)))
+    return ops.parse_measurement(ops.decode_payload(reading_topic(table_dir, _cores(spark)).read(spark)))
 
 
 def parse_measurement_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every loose-topic message parsed into a loose struct."""
-    return ops.loose_readings(raw_topic(table_dir).read(spark))
+    return ops.loose_readings(raw_topic(table_dir, _cores(spark)).read(spark))
 
 
 def flatten_measurement(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -378,7 +389,7 @@ def unparsable_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed-topic messages that give no reading field, written to their own
     quarantine folder and read back."""
     folder = f"{run_folder(spark, 'quarantine')}/table"
-    quarantine(reading_topic(table_dir).read(spark)).write.mode("errorifexists").parquet(folder)
+    quarantine(reading_topic(table_dir, _cores(spark)).read(spark)).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -396,17 +407,17 @@ def _recent_loose(readings: DataFrame) -> DataFrame:
 def recent_geo_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed readings of the last hour before the as-of time with coordinates,
     streamed."""
-    return _consume(spark, reading_topic(table_dir), TYPED, "recent-geo", _recent_geo)
+    return _consume(spark, reading_topic(table_dir, _cores(spark)), TYPED, "recent-geo", _recent_geo)
 
 
 def recent_readings_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     """Loose readings of the last hour before the as-of time, streamed."""
-    return _consume(spark, raw_topic(table_dir), LOOSE, "recent-loose", _recent_loose)
+    return _consume(spark, raw_topic(table_dir, _cores(spark)), LOOSE, "recent-loose", _recent_loose)
 
 
 def described_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed readings streamed with their description attached."""
-    return _consume(spark, reading_topic(table_dir), TYPED, "described", ops.describe_measurement)
+    return _consume(spark, reading_topic(table_dir, _cores(spark)), TYPED, "described", ops.describe_measurement)
 
 
 def raw_to_typed_topic(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -414,6 +425,6 @@ def raw_to_typed_topic(spark: SparkSession, table_dir: str) -> DataFrame:
     messages read back."""
     folder = run_folder(spark, "republish")
     target = TopicFolder(f"{folder}/topic", name="readings")
-    run_to_end(republish_stream(spark, raw_topic(table_dir), target, f"{folder}/checkpoint", AVAILABLE_NOW))
+    run_to_end(republish_stream(spark, raw_topic(table_dir, _cores(spark)), target, f"{folder}/checkpoint", AVAILABLE_NOW))
     return target.read(spark).select("value")
 

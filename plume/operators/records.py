@@ -25,6 +25,17 @@ def _others(df: DataFrame, *drop: str) -> list[str]:
     return [c for c in df.columns if c not in drop]
 
 
+def evaluated_once(df: DataFrame, keep: list[str], value: Column, name: str) -> DataFrame:
+    """Select ``keep`` and ``value`` as ``name``, with ``value`` computed once.
+
+    ``value`` (a parse) goes through a one-element ``explode``. Catalyst never
+    pushes a filter below a generator, so later filters on parsed fields read
+    the parsed column instead of inlining the parser once per reference. A
+    null ``value`` still gives its row.
+    """
+    return df.select(*keep, F.explode(F.array(value)).alias(name))
+
+
 def decode_payload(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Read each message's bytes as UTF-8 text in ``payload``.
 
@@ -67,33 +78,37 @@ def parse_measurement(df: DataFrame, payload: str = "payload") -> DataFrame:
     Malformed text gives a struct of nulls, a null or empty payload a null
     struct, and no row is ever dropped (see :func:`parse_object`).
     """
-    return df.select(*_others(df, payload), typed_json(F.col(payload)).alias("json"))
+    return evaluated_once(df, _others(df, payload), typed_json(F.col(payload)), "json")
 
 
 def parse_measurement_loose(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace ``payload`` by ``measurement_data``, parsed with the loose
     schema: value kept as text, coordinates as 32-bit floats, result nested."""
-    return df.select(
-        *_others(df, payload), parse_object(F.col(payload), LOOSE_SCHEMA).alias("measurement_data")
-    )
+    return evaluated_once(df, _others(df, payload), parse_object(F.col(payload), LOOSE_SCHEMA), "measurement_data")
 
 
-def _with_fields(keep: StructType | None, reading: StructType) -> StructType:
-    fields = list(keep.fields) if keep is not None else []
-    return StructType(fields + list(reading.fields))
+def check_reading_type(schema: StructType, expected: StructType = TYPED_SCHEMA) -> None:
+    """Raise if the reading columns of ``schema`` differ in name, order or type
+    from the record type. The check runs once on the plan, not per row."""
+    names = [f.name for f in expected.fields]
+    got = [f for f in schema.fields if f.name in names]
+    if [(f.name, f.dataType) for f in got] != [(f.name, f.dataType) for f in expected.fields]:
+        raise TypeError(f"reading columns {[(f.name, f.dataType.simpleString()) for f in got]} do not match {expected.simpleString()}")
+    if not all(f.nullable for f in got):
+        raise TypeError("reading columns must be nullable")
 
 
 def flatten_measurement(df: DataFrame, parsed: str = "json") -> DataFrame:
-    """Expand the parsed struct into the eight reading columns and view the
-    rows as the reading type.
+    """Expand the parsed struct into the eight reading columns, checked
+    against the reading type.
 
-    A null struct flattens to eight nulls. The final ``to`` checks names and
-    types against the record type without changing any value.
+    A null struct flattens to eight nulls. The type check is made on the
+    schema, so no value is rebuilt or changed.
     """
     keep = _others(df, parsed)
     flat = df.select(*keep, *[F.col(parsed).getField(name).alias(name) for name in READING_FIELDS])
-    keep_schema = StructType([df.schema[c] for c in keep]) if keep else None
-    return flat.to(_with_fields(keep_schema, TYPED_SCHEMA))
+    check_reading_type(flat.schema)
+    return flat
 
 
 def conform_value(value_text: Column, is_object: Column, missing_value: float | None) -> Column:
@@ -121,7 +136,9 @@ def conform_measurement(records: DataFrame, record: str = "record", missing_valu
     """
     raw = F.from_json(F.col(record), RAW_RECORD_SCHEMA)
     is_object = is_json_object(F.col(record))
-    parsed = records.select(*_others(records, record), raw.alias("_raw"), is_object.alias("_is_object"))
+    parsed = evaluated_once(
+        records, _others(records, record), F.struct(raw.alias("raw"), is_object.alias("is_object")), "_parsed"
+    ).select(*_others(records, record), F.col("_parsed.raw").alias("_raw"), F.col("_parsed.is_object").alias("_is_object"))
     fields = []
     for name in READING_FIELDS:
         if name == "value":

@@ -33,6 +33,14 @@ DEFAULT_PRODUCER_SETTINGS = {
 }
 
 
+def at_least(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """``df`` spread round-robin over ``min_partitions`` tasks when its input
+    splits are fewer; unchanged otherwise (planning only, no job runs)."""
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 def _message_columns(messages: DataFrame) -> list:
     """key, value and headers of outgoing messages; absent ones are null."""
     present = set(messages.columns)
@@ -47,27 +55,34 @@ class TopicFolder:
 
     ``glob`` restricts the topic to matching file names, for a topic stored
     as one file beside other tables. ``partitions`` is the number of topic
-    partitions a publish spreads messages over.
+    partitions a publish spreads messages over. ``min_partitions``, like
+    Kafka's option of that name, spreads reads over at least that many tasks:
+    a batch read is repartitioned only when its files give fewer splits; a
+    stream is repartitioned in every micro-batch, so set it only for topics
+    kept in few large files.
     """
 
     path: str
     name: str = "readings"
     glob: str | None = None
     partitions: int = 8
+    min_partitions: int | None = None
 
     def _reader_options(self) -> dict:
         return {"pathGlobFilter": self.glob} if self.glob else {}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every stored message, once, as a batch."""
-        return spark.read.schema(TOPIC_SCHEMA).options(**self._reader_options()).parquet(self.path)
+        messages = spark.read.schema(TOPIC_SCHEMA).options(**self._reader_options()).parquet(self.path)
+        return at_least(messages, self.min_partitions)
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as an unbounded stream, starting from its first file."""
         options = self._reader_options()
         if max_files_per_trigger is not None:
             options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-        return spark.readStream.schema(TOPIC_SCHEMA).options(**options).parquet(self.path)
+        messages = spark.readStream.schema(TOPIC_SCHEMA).options(**options).parquet(self.path)
+        return messages.repartition(self.min_partitions) if self.min_partitions else messages
 
     def _stored(self, messages: DataFrame) -> DataFrame:
         """Assign the broker's columns to outgoing messages.
