@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from plume import operators as ops
+from plume.operators.pages import parsed_envelope
 from plume.plans.backfill import consume_batch as write_batch_readings
 from plume.plans.ingest import (
     ingest_and_consume,
@@ -181,7 +182,7 @@ def parse_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _explode(spark: SparkSession, table_dir: str) -> DataFrame:
     responses = _responses(spark, table_dir).select("poll_id", "page", "fetched_at", "body")
-    return ops.explode_results(ops.parse_envelope(responses))
+    return ops.explode_results(parsed_envelope(responses))
 
 
 def explode_results(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plume.functions import is_json_object, request_url, utc_second_text, whole_number
+from plume.operators.records import evaluated_once
 from plume.schemas import ENVELOPE_SCHEMA
 
 
@@ -45,21 +46,49 @@ def build_request_url(pages: DataFrame) -> DataFrame:
     )
 
 
-def envelope_columns(body: Column) -> dict[str, Column]:
-    """Columns parsed from a page body, by name: ``is_envelope`` (the body is
-    one JSON object), ``meta``, ``found``, ``n_results`` and ``results``, each
-    results element as JSON text. The body is parsed once."""
-    parsed = F.from_json(body, ENVELOPE_SCHEMA)
-    results = F.transform(parsed.getField("results"), lambda element: F.to_json(element))
+def parsed_envelope(df: DataFrame, body: str = "body") -> DataFrame:
+    """Replace ``body`` by ``_envelope``: the body parsed once, with
+    ``is_envelope`` (the body is one JSON object), ``meta`` and ``results``
+    (each element a variant, so its JSON text can be rebuilt exactly).
+
+    The parse sits behind a generator: Catalyst neither prunes it into one
+    parse per field nor copies it into filters it adds later.
+    """
+    others = [c for c in df.columns if c != body]
+    parsed = F.from_json(F.col(body), ENVELOPE_SCHEMA)
+    envelope = F.struct(
+        is_json_object(F.col(body)).alias("is_envelope"),
+        parsed.getField("meta").alias("meta"),
+        parsed.getField("results").alias("results"),
+    )
+    return evaluated_once(df, others, envelope, "_envelope")
+
+
+def envelope_fields(envelope: Column) -> dict[str, Column]:
+    """Columns of a parsed envelope, by name: ``is_envelope``, ``meta``
+    (values as text), ``found`` (meta's count as a whole number),
+    ``n_results`` and ``results`` (each element as JSON text)."""
+    results = envelope.getField("results")
     return {
-        "is_envelope": is_json_object(body),
-        "meta": parsed.getField("meta"),
-        "found": whole_number(parsed.getField("meta").getItem("found")),
+        "is_envelope": envelope.getField("is_envelope"),
+        "meta": envelope.getField("meta"),
+        "found": whole_number(envelope.getField("meta").getItem("found")),
         "n_results": F.when(results.isNotNull(), F.size(results)),
-        "results": results,
+        "results": F.transform(results, lambda element: F.to_json(element)),
     }
 
 
+def with_envelope(
+    df: DataFrame, body: str = "body", names: tuple[str, ...] = ("meta", "found", "n_results", "results")
+) -> DataFrame:
+    """Replace ``body`` by the envelope columns ``names``, parsing each body
+    once."""
+    parsed = parsed_envelope(df, body)
+    fields = envelope_fields(F.col("_envelope"))
+    others = [c for c in parsed.columns if c != "_envelope"]
+    return parsed.select(*others, *[fields[n].alias(n) for n in names])
+
+
 def parse_envelope(responses: DataFrame, body: str = "body") -> DataFrame:
     """Replace ``body`` by its envelope: ``meta`` (values as text), ``found``
     (meta's count as a whole number), ``n_results`` and ``results``.
@@ -67,13 +96,21 @@ def parse_envelope(responses: DataFrame, body: str = "body") -> DataFrame:
     Null, empty, cut-off and non-object bodies give nulls for the missing
     parts; no row is dropped.
     """
-    others = [c for c in responses.columns if c != body]
-    envelope = envelope_columns(F.col(body))
-    return responses.select(*others, *[envelope[n].alias(n) for n in ("meta", "found", "n_results", "results")])
+    return with_envelope(responses, body)
 
 
 def explode_results(envelopes: DataFrame, results: str = "results") -> DataFrame:
     """One row per results element with ``pos`` from 0 and ``record``, the
-    element as JSON text. Pages without an array give no rows."""
+    element as JSON text. Pages without an array give no rows.
+
+    ``envelopes`` holds ``results`` as JSON texts (from :func:`parse_envelope`
+    or a staged table) or the parsed ``_envelope`` of :func:`parsed_envelope`;
+    the latter is exploded first and each element written out after, so the
+    texts are built once.
+    """
+    if "_envelope" in envelopes.columns:
+        others = [c for c in envelopes.columns if c != "_envelope"]
+        exploded = envelopes.select(*others, F.posexplode(F.col("_envelope.results")).alias("pos", "_element"))
+        return exploded.select(*others, "pos", F.to_json(F.col("_element")).alias("record"))
     others = [c for c in envelopes.columns if c not in (results, "meta", "found", "n_results")]
     return envelopes.select(*others, F.posexplode(F.col(results)).alias("pos", "record"))

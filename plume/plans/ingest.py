@@ -27,13 +27,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plume.functions import is_json_object
 from plume.operators.filters import status_accepted
-from plume.operators.pages import envelope_columns, explode_results
+from plume.operators.pages import explode_results, with_envelope
 from plume.operators.records import conform_measurement, encode_measurement, encode_passthrough
 from plume.schemas import LOOSE, TYPED
-from plume.sources.api import latest_answers, requested_pages, with_answer_keys
-from plume.sources.topics import TopicFolder
+from plume.sources.api import SavedResponses, requested_pages
+from plume.sources.topics import TopicFolder, at_least
 from plume.streaming.consume import consume_stream
 from plume.streaming.sinks import run_to_end
 
@@ -50,21 +49,27 @@ REPORT_COLUMNS = (
 )
 
 
+def parse_bodies(answers: DataFrame) -> DataFrame:
+    """Answer rows with the body replaced by its parsed envelope:
+    ``is_envelope``, ``n_results`` and ``results`` (records as JSON text)."""
+    return with_envelope(answers, "body", ("is_envelope", "n_results", "results"))
+
+
+def count_bodies(answers: DataFrame) -> DataFrame:
+    """Answer rows with the body replaced by ``is_envelope`` and
+    ``n_results`` only, for reports that publish nothing."""
+    return with_envelope(answers, "body", ("is_envelope", "n_results"))
+
+
 def page_outcomes(answered: DataFrame) -> DataFrame:
-    """Answered page requests to outcomes: ``accepted`` and the parsed
-    envelope (``n_results``, ``results`` as JSON text)."""
-    envelope = envelope_columns(F.col("body"))
-    parsed = answered.select(
-        "poll_id",
-        "profile",
-        "found",
-        "page",
-        "status",
-        "fetched_at",
-        *[envelope[name].alias(name) for name in ("is_envelope", "n_results", "results")],
-    )
-    accepted = status_accepted(F.col("status"), F.col("profile")) & F.col("is_envelope")
-    return parsed.withColumn("accepted", accepted).drop("is_envelope")
+    """Answered page requests (bodies already parsed by :func:`parse_bodies`)
+    to outcomes: ``accepted`` is the profile's status rule and a body that
+    is one JSON object."""
+    accepted = status_accepted(F.col("status"), F.col("profile")) & F.coalesce(F.col("is_envelope"), F.lit(False))
+    columns = ["poll_id", "profile", "found", "page", "status", "fetched_at", "n_results"]
+    if "results" in answered.columns:
+        columns.append("results")
+    return answered.select(*columns, accepted.alias("accepted"))
 
 
 def summarize_ingest(outcomes: DataFrame) -> DataFrame:
@@ -99,24 +104,13 @@ def report_from_saved(polls: DataFrame, responses: DataFrame) -> DataFrame:
     """The ingest report of ``polls`` answered from saved ``responses``,
     without publishing.
 
-    Bodies are parsed where they are stored, before the shuffle that picks
-    each page's answer, so only small columns cross the network.
+    Bodies are reduced to their counts where they are stored, before the
+    shuffle that picks each page's answer, so only small columns cross the
+    network.
     """
-    parsed = with_answer_keys(responses).select(
-        "poll_id",
-        "page",
-        "status",
-        "fetched_at",
-        "_body_hash",
-        "_body_length",
-        is_json_object(F.col("body")).alias("is_envelope"),
-        envelope_columns(F.col("body"))["n_results"].alias("n_results"),
-    )
-    answers = latest_answers(parsed)
     requests = requested_pages(polls).select("poll_id", "profile", "found", "page")
-    pages = requests.join(answers, ["poll_id", "page"], "left")
-    accepted = status_accepted(F.col("status"), F.col("profile")) & F.coalesce(F.col("is_envelope"), F.lit(False))
-    return summarize_ingest(pages.withColumn("accepted", accepted))
+    answered = SavedResponses(responses).fetch(requests, prepare=count_bodies)
+    return summarize_ingest(page_outcomes(answered))
 
 
 def publishable_records(outcomes: DataFrame) -> DataFrame:
@@ -174,19 +168,23 @@ def ingest_feed(
     topic,
     profile: str,
     run_folder: str,
+    min_partitions: int | None = None,
 ) -> IngestRun:
     """Run one poll of every ``profile`` poll in ``polls`` into ``topic``.
 
     Writes the page outcomes and the per-poll report under ``run_folder``
-    and appends the messages to ``topic``. A failed write raises.
+    and appends the messages to ``topic``. A failed write raises. Publishing
+    runs over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism), since the staged outcomes may sit in few files.
     """
     polls = polls.where(F.col("profile") == profile)
-    answered = fetcher.fetch(requested_pages(polls), stage=f"{run_folder}/answers")
+    answered = fetcher.fetch(requested_pages(polls), stage=f"{run_folder}/answers", prepare=parse_bodies)
     pages_path, report_path = f"{run_folder}/pages", f"{run_folder}/report"
     page_outcomes(answered).write.mode("errorifexists").parquet(pages_path)
     outcomes = spark.read.parquet(pages_path)
     summarize_ingest(outcomes).write.mode("errorifexists").parquet(report_path)
-    topic.publish(encode_records(publishable_records(outcomes), profile))
+    records = publishable_records(at_least(outcomes, min_partitions or spark.sparkContext.defaultParallelism))
+    topic.publish(encode_records(records, profile))
     return IngestRun(topic=topic, pages=pages_path, report=report_path)
 
 

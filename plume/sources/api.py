@@ -74,25 +74,35 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+Prepare = Callable[[DataFrame], DataFrame]
+
+
 class SavedResponses:
     """Answers page requests from a table of saved responses."""
 
     def __init__(self, responses: DataFrame):
         self.responses = responses
 
-    def answers(self) -> DataFrame:
-        return latest_answers(self.responses.select("poll_id", "page", *ANSWER_COLUMNS))
+    def answers(self, prepare: Prepare | None = None) -> DataFrame:
+        """The latest saved answer of every stored page. ``prepare`` maps the
+        stored rows first (for example, parses bodies and drops them) and must
+        keep poll_id, page, status, fetched_at and the answer keys."""
+        stored = with_answer_keys(self.responses.select("poll_id", "page", *ANSWER_COLUMNS))
+        return latest_answers(prepare(stored) if prepare else stored)
 
-    def fetch(self, requests: DataFrame, stage: str | None = None) -> DataFrame:
+    def fetch(self, requests: DataFrame, stage: str | None = None, prepare: Prepare | None = None) -> DataFrame:
         """Left-join requests to answers, so a page with no saved response is a
         row with null status, body and fetch time.
 
-        The answers side is already partitioned by (poll_id, page) from the
-        window, so the join shuffles only the request rows (or, when AQE
-        measures them small, broadcasts them). Saved answers are already a
-        table, so ``stage`` is not needed and is ignored.
+        ``prepare`` runs where the responses are stored, before any shuffle, so
+        a parse spreads over the scan's tasks and only its result moves. The
+        answers are never broadcast on a file-size estimate: the merge hint
+        keeps them where the window's shuffle on (poll_id, page) put them, and
+        only the small request rows move. AQE may still broadcast them when the
+        measured size is small. Saved answers are a table already, so ``stage``
+        is ignored.
         """
-        return requests.join(self.answers(), ["poll_id", "page"], "left")
+        return requests.join(self.answers(prepare).hint("merge"), ["poll_id", "page"], "left")
 
 
 def urllib_get(url: str, timeout: float) -> tuple[int | None, str | None]:
@@ -130,9 +140,10 @@ class HttpPages:
         self.timeout = timeout
         self.get = get
 
-    def fetch(self, requests: DataFrame, stage: str | None = None) -> DataFrame:
+    def fetch(self, requests: DataFrame, stage: str | None = None, prepare: Prepare | None = None) -> DataFrame:
         """Fetch every request once. With ``stage``, the answers are written
-        there first and read back, so later reads never refetch."""
+        there first and read back, so later reads never refetch. ``prepare``
+        then maps the answers before they are joined to the requests."""
         get, timeout = self.get, self.timeout
 
         def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +172,9 @@ class HttpPages:
         if stage is not None:
             fetched.write.mode("errorifexists").parquet(stage)
             fetched = requests.sparkSession.read.parquet(stage)
-        return requests.join(fetched, ["poll_id", "page"], "left")
+        if prepare is not None:
+            fetched = prepare(with_answer_keys(fetched)).drop(*ANSWER_KEYS)
+        return requests.join(fetched.hint("merge"), ["poll_id", "page"], "left")
 
 
 def api_page_scan(requests: DataFrame, fetcher) -> DataFrame:
