@@ -405,6 +405,12 @@ def _recent_loose(readings: DataFrame) -> DataFrame:
     return ops.filter_lookback(readings, AS_OF, date="measurement_data.date")
 
 
+def recent_geo_readings_plan(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of :func:`recent_geo_readings` as one batch read, without
+    streaming: the same plan over the whole topic."""
+    return _recent_geo(_typed(spark, table_dir))
+
+
 def recent_geo_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed readings of the last hour before the as-of time with coordinates,
     streamed."""
