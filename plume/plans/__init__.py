@@ -5,6 +5,7 @@ from plume.plans.ingest import (
     IngestRun,
     ingest_and_consume,
     ingest_feed,
+    ingest_live,
     page_outcomes,
     report_from_saved,
     summarize_ingest,
@@ -18,6 +19,7 @@ __all__ = [
     "consume_batch",
     "ingest_and_consume",
     "ingest_feed",
+    "ingest_live",
     "loose_to_typed_messages",
     "page_outcomes",
     "raw_to_typed_topic",

@@ -161,6 +161,25 @@ class IngestRun:
     report: str
 
 
+def publish_outcomes(
+    spark: SparkSession,
+    answered: DataFrame,
+    topic,
+    profile: str,
+    run_folder: str,
+    min_partitions: int | None = None,
+) -> IngestRun:
+    """Stage the outcomes of answered pages, write the per-poll report and
+    publish the accepted records of ``profile`` polls to ``topic``."""
+    pages_path, report_path = f"{run_folder}/pages", f"{run_folder}/report"
+    page_outcomes(answered).write.mode("errorifexists").parquet(pages_path)
+    outcomes = spark.read.parquet(pages_path)
+    summarize_ingest(outcomes).write.mode("errorifexists").parquet(report_path)
+    records = publishable_records(at_least(outcomes, min_partitions or spark.sparkContext.defaultParallelism))
+    topic.publish(encode_records(records, profile))
+    return IngestRun(topic=topic, pages=pages_path, report=report_path)
+
+
 def ingest_feed(
     spark: SparkSession,
     polls: DataFrame,
@@ -170,7 +189,8 @@ def ingest_feed(
     run_folder: str,
     min_partitions: int | None = None,
 ) -> IngestRun:
-    """Run one poll of every ``profile`` poll in ``polls`` into ``topic``.
+    """Run one poll of every ``profile`` poll in ``polls`` into ``topic``,
+    with each poll's record count (``found``) known up front.
 
     Writes the page outcomes and the per-poll report under ``run_folder``
     and appends the messages to ``topic``. A failed write raises. Publishing
@@ -179,13 +199,52 @@ def ingest_feed(
     """
     polls = polls.where(F.col("profile") == profile)
     answered = fetcher.fetch(requested_pages(polls), stage=f"{run_folder}/answers", prepare=parse_bodies)
-    pages_path, report_path = f"{run_folder}/pages", f"{run_folder}/report"
-    page_outcomes(answered).write.mode("errorifexists").parquet(pages_path)
-    outcomes = spark.read.parquet(pages_path)
-    summarize_ingest(outcomes).write.mode("errorifexists").parquet(report_path)
-    records = publishable_records(at_least(outcomes, min_partitions or spark.sparkContext.defaultParallelism))
-    topic.publish(encode_records(records, profile))
-    return IngestRun(topic=topic, pages=pages_path, report=report_path)
+    return publish_outcomes(spark, answered, topic, profile, run_folder, min_partitions)
+
+
+def reported_counts(answered_page_one: DataFrame) -> DataFrame:
+    """Each poll's record count as its page 1 reports it, when the page is
+    accepted under the poll's profile; null otherwise."""
+    accepted = status_accepted(F.col("status"), F.col("profile")) & F.coalesce(F.col("is_envelope"), F.lit(False))
+    return answered_page_one.select("poll_id", F.when(accepted, F.col("reported_found")).alias("found"))
+
+
+def ingest_live(
+    spark: SparkSession,
+    polls: DataFrame,
+    fetcher,
+    topic,
+    profile: str,
+    run_folder: str,
+    min_partitions: int | None = None,
+) -> IngestRun:
+    """Run one poll of every ``profile`` poll whose record count is not known
+    yet, the way a live poll runs: page 1 first, then the pages its count
+    calls for.
+
+    Page 1 of every poll is fetched in one distributed pass and its reported
+    ``found`` fixes the page range; the remaining pages are fetched in a
+    second pass. Each page is fetched once, and both passes are staged before
+    anything reads them twice. A poll whose page 1 is not accepted keeps a
+    null count, requests nothing more, publishes nothing and is reported as
+    missing its count.
+    """
+    polls = polls.where(F.col("profile") == profile).drop("found")
+    first = requested_pages(polls.withColumn("found", F.lit(None).cast("bigint")))
+
+    def parse_with_count(answers: DataFrame) -> DataFrame:
+        return with_envelope(answers, "body", ("is_envelope", "found", "n_results", "results")).withColumnRenamed(
+            "found", "reported_found"
+        )
+
+    page_one = fetcher.fetch(first, stage=f"{run_folder}/answers-1", prepare=parse_with_count)
+    counts = reported_counts(page_one)
+    counted = polls.join(counts, "poll_id", "left")
+    rest = requested_pages(counted).where(F.col("page") > 1)
+    later = fetcher.fetch(rest, stage=f"{run_folder}/answers-2", prepare=parse_bodies)
+    first_pages = page_one.drop("found", "reported_found").join(counts, "poll_id", "left")
+    answered = first_pages.unionByName(later, allowMissingColumns=True)
+    return publish_outcomes(spark, answered, topic, profile, run_folder, min_partitions)
 
 
 def ingest_and_consume(

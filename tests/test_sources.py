@@ -67,3 +67,29 @@ def test_republished_messages_keep_their_source_position(spark, data_root, scrat
     target.publish(source)
     got = Counter((r["partition"], r["offset"], r["value"]) for r in target.read(spark).collect())
     assert got == Counter((r["partition"], r["offset"], r["value"]) for r in source.collect())
+
+
+def test_live_poll_discovers_counts_from_page_one(spark, data_root, scratch):
+    from plume.plans.ingest import ingest_feed, ingest_live, with_provenance
+
+    table_dir = str(data_root / "odd")
+    served = _served(spark, table_dir)
+
+    def get(url, timeout):
+        return served.get(url, (None, None))
+
+    polls = jobs._read(spark, table_dir, "feed_polls")
+    live_topic, saved_topic = TopicFolder(f"{scratch}/live"), TopicFolder(f"{scratch}/saved")
+    live = ingest_live(spark, polls, HttpPages(4, get=get), live_topic, "typed", f"{scratch}/run-live")
+    saved = ingest_feed(spark, polls, SavedResponses(jobs._read(spark, table_dir, "api_responses")), saved_topic, "typed", f"{scratch}/run-saved")
+    messages = lambda t: Counter(tuple(r) for r in with_provenance(t.read(spark)).collect())
+    assert messages(live_topic) == messages(saved_topic)
+    def report(run):
+        # A live poll learns its count from an accepted page 1 only, so the
+        # count of a poll missing it is not compared.
+        rows = spark.read.parquet(run.report).collect()
+        return {r["poll_id"]: (r["profile"], None if r["count_missing"] else r["found"], *tuple(r)[3:]) for r in rows}
+
+    assert report(live) == report(saved)
+    first = spark.read.parquet(f"{scratch}/run-live/answers-1")
+    assert first.count() == polls.where("profile = 'typed'").count()
