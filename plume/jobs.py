@@ -23,6 +23,7 @@ from plume.plans.backfill import consume_batch as write_batch_readings
 from plume.plans.ingest import (
     ingest_and_consume,
     ingest_feed,
+    ingest_live,
     report_from_saved,
     with_provenance,
 )
@@ -250,6 +251,27 @@ FROM per_poll
 """
 
 
+def _ingest_live(spark: SparkSession, table_dir: str, profile: str) -> DataFrame:
+    folder = run_folder(spark, f"live-{profile}")
+    topic = TopicFolder(f"{folder}/topic", name=f"readings-{profile}")
+    fetcher = SavedResponses(_read(spark, table_dir, "api_responses"))
+    ingest_live(spark, _read(spark, table_dir, "feed_polls"), fetcher, topic, profile, f"{folder}/run")
+    return with_provenance(topic.read(spark))
+
+
+def ingest_live_typed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed polls run as live polls: each poll's page range comes from the
+    count its page 1 reports, not from a stored count. The published
+    messages."""
+    return _ingest_live(spark, table_dir, TYPED)
+
+
+def ingest_live_loose(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Loose polls run as live polls, page range from page 1's count. The
+    published messages."""
+    return _ingest_live(spark, table_dir, LOOSE)
+
+
 def ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per poll: pages requested and failed, and messages published."""
     return report_from_saved(_read(spark, table_dir, "feed_polls"), _responses(spark, table_dir))

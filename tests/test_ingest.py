@@ -139,3 +139,11 @@ def test_ingest_and_consume_loose_returns_loose_rows(spark, data_root, folder):
     rows = jobs.ingest_and_consume_loose(spark, table_dir).collect()
     got = Counter(_loose_key(tuple(r["measurement_data"][n] for n in READING_FIELDS)) for r in rows)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_live_polls_publish_what_stored_counts_publish(spark, data_root, folder):
+    table_dir = str(data_root / folder)
+    bag = lambda df: Counter((r["poll_id"], r["page"], r["pos"], bytes(r["value"])) for r in df.collect())
+    for live, stored in ((jobs.ingest_live_typed, jobs.ingest_feed_typed), (jobs.ingest_live_loose, jobs.ingest_feed_loose)):
+        assert bag(live(spark, table_dir)) == bag(stored(spark, table_dir))
