@@ -208,7 +208,7 @@ def encode_passthrough(spark: SparkSession, table_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, table_dir: str, profile: str) -> DataFrame:
     folder = run_folder(spark, f"ingest-{profile}")
     topic = TopicFolder(f"{folder}/topic", name=f"readings-{profile}")
-    fetcher = SavedResponses(_read(spark, table_dir, "api_responses"))
+    fetcher = SavedResponses(_responses(spark, table_dir))
     ingest_feed(spark, _read(spark, table_dir, "feed_polls"), fetcher, topic, profile, f"{folder}/run")
     return with_provenance(topic.read(spark))
 
@@ -254,7 +254,7 @@ FROM per_poll
 def _ingest_live(spark: SparkSession, table_dir: str, profile: str) -> DataFrame:
     folder = run_folder(spark, f"live-{profile}")
     topic = TopicFolder(f"{folder}/topic", name=f"readings-{profile}")
-    fetcher = SavedResponses(_read(spark, table_dir, "api_responses"))
+    fetcher = SavedResponses(_responses(spark, table_dir))
     ingest_live(spark, _read(spark, table_dir, "feed_polls"), fetcher, topic, profile, f"{folder}/run")
     return with_provenance(topic.read(spark))
 
@@ -278,7 +278,7 @@ def ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _ingest_and_consume(spark: SparkSession, table_dir: str, profile: str) -> DataFrame:
-    fetcher = SavedResponses(_read(spark, table_dir, "api_responses"))
+    fetcher = SavedResponses(_responses(spark, table_dir))
     polls = _read(spark, table_dir, "feed_polls")
     table = ingest_and_consume(spark, polls, fetcher, profile, run_folder(spark, f"flow-{profile}"))
     return spark.read.parquet(table)

@@ -35,7 +35,9 @@ DEFAULT_PRODUCER_SETTINGS = {
 
 def at_least(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """``df`` spread round-robin over ``min_partitions`` tasks when its input
-    splits are fewer; unchanged otherwise (planning only, no job runs)."""
+    splits are fewer; unchanged otherwise. Meant for file scans, whose split
+    count is known from planning alone; on a plan with adaptive shuffles,
+    asking for the partition count would run those shuffles."""
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         return df.repartition(min_partitions)
     return df
