@@ -39,6 +39,7 @@ def test_http_pages_fetch_every_request_once(spark, data_root, scratch):
 
 
 def test_kafka_topic_options():
+    # Made-up broker addresses; nothing connects to them.
     topic = KafkaTopic("broker-1:9092,broker-2:9092", "readings", min_partitions=64, max_offsets_per_trigger=100000)
     source = topic.source_options()
     assert source["kafka.bootstrap.servers"] == "broker-1:9092,broker-2:9092"

@@ -101,6 +101,7 @@ def test_console_sink_prints_batches(spark, data_root, capsys):
 
 
 def test_topic_publish_keeps_values_keys_and_headers(spark, scratch):
+    # Made-up messages, one with a byte-order mark before its JSON.
     rows = [(b"k", b"v1", [("h", b"x")]), (None, None, None), (None, b"\xef\xbb\xbf{}", [])]
     messages = spark.createDataFrame(rows, "key binary, value binary, headers array<struct<key:string,value:binary>>")
     topic = TopicFolder(f"{scratch}/t", partitions=4)
