@@ -111,3 +111,21 @@ def test_topic_publish_keeps_values_keys_and_headers(spark, scratch):
     assert all(0 <= r["partition"] < 4 and r["topic"] == "readings" for r in back)
     assert len({(r["partition"], r["offset"]) for r in back}) == len(back)
     assert json.dumps(sorted(str(r["headers"]) for r in back))
+
+
+def test_republish_restart_loses_and_repeats_nothing(spark, data_root, scratch):
+    from plume.plans.republish import loose_to_typed_messages, raw_to_typed_topic
+
+    source_rows = jobs.raw_topic(str(data_root / "odd")).read(spark)
+    first = source_rows.where(F.col("partition") % 2 == 0)
+    second = source_rows.where(F.col("partition") % 2 == 1)
+    source = TopicFolder(f"{scratch}/raw")
+    target = TopicFolder(f"{scratch}/typed")
+    source.publish(first.select("partition", "offset", "key", "value"))
+    run = lambda: run_to_end(raw_to_typed_topic(spark, source, target, f"{scratch}/ckpt", {"availableNow": True}, 1))
+    run()
+    source.publish(second.select("partition", "offset", "key", "value"))
+    run()
+    run()
+    want = Counter(bytes(r["value"]) for r in loose_to_typed_messages(source_rows).collect())
+    assert Counter(bytes(r["value"]) for r in target.read(spark).collect()) == want
