@@ -14,9 +14,21 @@ _WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object, false for any other JSON value,
-    malformed or cut-off text, and null or empty input."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when ``text`` is exactly one JSON object; false for any other JSON
+    value, malformed or cut-off text, text after the object, and null or empty
+    input.
+
+    Spark's JSON readers stop at the end of the first value, so the text is
+    read as the only element of an array: ``[text]`` is valid JSON with one
+    element exactly when ``text`` is one value and nothing follows it. The
+    value is an object when the text opens and closes with braces (only its
+    first and last 64 characters are examined, which allows surrounding
+    whitespace).
+    """
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    opens = F.substring(text, 1, 64).rlike(r"^\s*\{")
+    closes = F.substring(text, -64, 64).rlike(r"\}\s*$")
+    return F.coalesce(opens & closes & one_value, F.lit(False))
 
 
 def decimal_text_to_double(text: Column) -> Column:
