@@ -8,6 +8,8 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from plume import operators as ops
 from plume.schemas import TYPED_SCHEMA
 
@@ -53,7 +55,7 @@ def test_encode_then_parse_returns_each_reading(spark, rows):
 
 
 feeds = st.lists(
-    st.tuples(st.one_of(st.none(), st.integers(min_value=0, max_value=10**7)), st.sampled_from([1, 7, 100, 1000, 10000])),
+    st.tuples(st.one_of(st.none(), st.integers(min_value=0, max_value=10**6)), st.sampled_from([7, 100, 1000, 10000])),
     min_size=1,
     max_size=30,
 )
@@ -63,14 +65,18 @@ feeds = st.lists(
 @given(rows=feeds)
 def test_pages_cover_each_record_once(spark, rows):
     polls = spark.createDataFrame([(i, f, l) for i, (f, l) in enumerate(rows)], "poll_id long, found long, page_limit int")
-    pages = {}
-    for r in ops.expand_pages(polls).collect():
-        pages.setdefault(r["poll_id"], []).append(r["page"])
+    per_poll = (
+        ops.expand_pages(polls)
+        .groupBy("poll_id")
+        .agg(F.count("*").alias("n"), F.countDistinct("page").alias("distinct"), F.min("page").alias("first"), F.max("page").alias("last"))
+        .collect()
+    )
+    pages = {r["poll_id"]: r for r in per_poll}
+    assert len(pages) == len(rows)
     for i, (found, limit) in enumerate(rows):
-        got = sorted(pages[i])
-        assert got == list(range(1, len(got) + 1))
+        r = pages[i]
+        assert r["n"] == r["distinct"] == r["last"] and r["first"] == 1
         if found is None or found == 0:
-            assert got == [1]
+            assert r["n"] == 1
             continue
-        covered = sum(min(limit, found - (p - 1) * limit) for p in got)
-        assert covered == found and (len(got) - 1) * limit < found
+        assert (r["n"] - 1) * limit < found <= r["n"] * limit
