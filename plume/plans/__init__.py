@@ -6,6 +6,7 @@ from plume.plans.ingest import (
     ingest_and_consume,
     ingest_feed,
     ingest_live,
+    ingest_poll_stream,
     page_outcomes,
     report_from_saved,
     summarize_ingest,
@@ -20,6 +21,7 @@ __all__ = [
     "ingest_and_consume",
     "ingest_feed",
     "ingest_live",
+    "ingest_poll_stream",
     "loose_to_typed_messages",
     "page_outcomes",
     "raw_to_typed_topic",

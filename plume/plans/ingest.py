@@ -22,19 +22,21 @@ parameters. Nothing is deduplicated across pages or polls.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from plume.operators.filters import status_accepted
 from plume.operators.pages import explode_results, with_envelope
 from plume.operators.records import conform_measurement, encode_measurement, encode_passthrough
-from plume.schemas import LOOSE, TYPED
+from plume.schemas import LOOSE, POLL_SCHEMA, TYPED
 from plume.sources.api import SavedResponses, requested_pages
 from plume.sources.topics import TopicFolder, at_least
 from plume.streaming.consume import consume_stream
-from plume.streaming.sinks import run_to_end
+from plume.streaming.sinks import run_to_end, with_trigger
 
 PROVENANCE = ("poll_id", "page", "pos")
 
@@ -265,3 +267,34 @@ def ingest_and_consume(
     )
     run_to_end(query)
     return table
+
+
+def ingest_poll_stream(
+    spark: SparkSession,
+    poll_folder: str,
+    fetcher,
+    topic,
+    profile: str,
+    runs_folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    live: bool = True,
+) -> StreamingQuery:
+    """Start a stream that runs every poll request appended to
+    ``poll_folder`` (Parquet rows of the poll schema).
+
+    Each micro-batch of polls is one ingest run (:func:`ingest_live`, or
+    :func:`ingest_feed` when the polls carry their counts) into ``topic``,
+    with its tables in a fresh folder below ``runs_folder``. The stream's
+    checkpoint records which poll files have run. A batch replayed after a
+    failure runs its polls again, and polls are never deduplicated, so a
+    replay can publish a poll twice.
+    """
+    polls = spark.readStream.schema(POLL_SCHEMA).parquet(poll_folder)
+    run = ingest_live if live else ingest_feed
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        run(batch.sparkSession, batch, fetcher, topic, profile, f"{runs_folder}/batch-{batch_id}-{uuid.uuid4().hex}")
+
+    writer = polls.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()

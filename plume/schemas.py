@@ -85,6 +85,19 @@ RESPONSE_SCHEMA = StructType(
     ]
 )
 
+# One poll request: what a scheduler asks the ingest to run.
+POLL_SCHEMA = StructType(
+    [
+        StructField("poll_id", LongType(), True),
+        StructField("profile", StringType(), True),
+        StructField("base_url", StringType(), True),
+        StructField("page_limit", IntegerType(), True),
+        StructField("lookback_minutes", IntegerType(), True),
+        StructField("as_of", TimestampType(), True),
+        StructField("found", LongType(), True),
+    ]
+)
+
 HEADER_SCHEMA = ArrayType(
     StructType([StructField("key", StringType(), True), StructField("value", BinaryType(), True)]),
     True,

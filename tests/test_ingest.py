@@ -147,3 +147,26 @@ def test_live_polls_publish_what_stored_counts_publish(spark, data_root, folder)
     bag = lambda df: Counter((r["poll_id"], r["page"], r["pos"], bytes(r["value"])) for r in df.collect())
     for live, stored in ((jobs.ingest_live_typed, jobs.ingest_feed_typed), (jobs.ingest_live_loose, jobs.ingest_feed_loose)):
         assert bag(live(spark, table_dir)) == bag(stored(spark, table_dir))
+
+
+def test_poll_stream_runs_each_arriving_poll(spark, data_root, scratch):
+    from plume.plans.ingest import ingest_poll_stream
+    from plume.sources.api import SavedResponses
+    from plume.sources.topics import TopicFolder
+    from plume.streaming import run_to_end
+
+    table_dir = str(data_root / "odd")
+    polls = jobs._read(spark, table_dir, "feed_polls")
+    poll_folder = f"{scratch}/polls"
+    polls.where("poll_id % 2 = 0").write.parquet(poll_folder, mode="append")
+    topic = TopicFolder(f"{scratch}/topic")
+    fetcher = SavedResponses(jobs._read(spark, table_dir, "api_responses"))
+    start = lambda: run_to_end(
+        ingest_poll_stream(spark, poll_folder, fetcher, topic, "typed", f"{scratch}/runs", f"{scratch}/ckpt", {"availableNow": True})
+    )
+    start()
+    polls.where("poll_id % 2 = 1").write.parquet(poll_folder, mode="append")
+    start()
+    got = Counter((r["poll_id"], r["page"], r["pos"]) for r in jobs.with_provenance(topic.read(spark)).collect())
+    want = Counter((r["poll_id"], r["page"], r["pos"]) for r in jobs.ingest_live_typed(spark, table_dir).collect())
+    assert got == want and sum(got.values()) > 0
