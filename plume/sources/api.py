@@ -83,26 +83,32 @@ class SavedResponses:
     def __init__(self, responses: DataFrame):
         self.responses = responses
 
-    def answers(self, prepare: Prepare | None = None) -> DataFrame:
-        """The latest saved answer of every stored page. ``prepare`` maps the
-        stored rows first (for example, parses bodies and drops them) and must
-        keep poll_id, page, status, fetched_at and the answer keys."""
-        stored = with_answer_keys(self.responses.select("poll_id", "page", *ANSWER_COLUMNS))
+    def answers(self, prepare: Prepare | None = None, requests: DataFrame | None = None) -> DataFrame:
+        """The latest saved answer of every stored page, or of the pages in
+        ``requests`` only. ``prepare`` maps the stored rows first (for
+        example, parses bodies and drops them) and must keep poll_id, page,
+        status, fetched_at and the answer keys."""
+        stored = self.responses.select("poll_id", "page", *ANSWER_COLUMNS)
+        if requests is not None:
+            stored = stored.join(requests.select("poll_id", "page"), ["poll_id", "page"], "left_semi")
+        stored = with_answer_keys(stored)
         return latest_answers(prepare(stored) if prepare else stored)
 
     def fetch(self, requests: DataFrame, stage: str | None = None, prepare: Prepare | None = None) -> DataFrame:
         """Left-join requests to answers, so a page with no saved response is a
         row with null status, body and fetch time.
 
-        ``prepare`` runs where the responses are stored, before any shuffle, so
-        a parse spreads over the scan's tasks and only its result moves. The
-        answers are never broadcast on a file-size estimate: the merge hint
-        keeps them where the window's shuffle on (poll_id, page) put them, and
-        only the small request rows move. AQE may still broadcast them when the
-        measured size is small. Saved answers are a table already, so ``stage``
-        is ignored.
+        Stored rows are first narrowed to the requested pages, so no other
+        body is parsed or moved; Spark broadcasts the request keys when they
+        are small, and otherwise shuffles the stored rows once on
+        (poll_id, page), the partitioning the window and the final join
+        reuse. ``prepare`` runs before the window. The answers are never
+        broadcast on a file-size estimate: the merge hint keeps them in place
+        and only the small request rows move; AQE may still broadcast them
+        when the measured size is small. Saved answers are a table already,
+        so ``stage`` is ignored.
         """
-        return requests.join(self.answers(prepare).hint("merge"), ["poll_id", "page"], "left")
+        return requests.join(self.answers(prepare, requests).hint("merge"), ["poll_id", "page"], "left")
 
 
 def urllib_get(url: str, timeout: float) -> tuple[int | None, str | None]:
