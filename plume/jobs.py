@@ -368,6 +368,48 @@ def consume_batch_loose(spark: SparkSession, table_dir: str) -> DataFrame:
 # Reading operators over the typed topic ------------------------------------
 
 
+# The typed readings of every stored message whose bytes are valid UTF-8
+# (how other bytes parse is left open), stated in DuckDB's JSON functions.
+VALID_UTF8_TYPED_READINGS_SQL = r"""
+WITH payloads AS (
+  SELECT TRY(decode(value)) AS p FROM reading_topic
+  WHERE value IS NULL OR TRY(decode(value)) IS NOT NULL
+),
+parsed AS (
+  SELECT p, coalesce(CASE WHEN json_valid(p) THEN json_type(p) = 'OBJECT' END, false) AS obj FROM payloads
+),
+fields AS (
+  SELECT obj,
+         CASE WHEN obj THEN json_extract(p, '$.location') END AS location_j,
+         CASE WHEN obj THEN json_extract(p, '$.parameter') END AS parameter_j,
+         CASE WHEN obj THEN json_extract(p, '$.date') END AS date_j,
+         CASE WHEN obj THEN json_extract(p, '$.coordinates') END AS coordinates_j,
+         CASE WHEN obj THEN json_extract(p, '$.unit') END AS unit_j,
+         CASE WHEN obj THEN json_extract(p, '$.country') END AS country_j,
+         CASE WHEN obj THEN json_extract(p, '$.city') END AS city_j,
+         CASE WHEN obj THEN json_extract(p, '$.value') END AS value_j
+  FROM parsed
+)
+SELECT
+  CASE WHEN json_type(location_j) <> 'NULL' THEN json_extract_string(location_j, '$') END AS location,
+  CASE WHEN json_type(parameter_j) <> 'NULL' THEN json_extract_string(parameter_j, '$') END AS parameter,
+  CASE WHEN json_type(date_j) = 'OBJECT' THEN map_from_entries(list_transform(json_keys(date_j),
+       lambda k: {'key': k, 'value': json_extract_string(date_j, '$."' || k || '"')})) END AS date,
+  CASE WHEN json_type(coordinates_j) = 'OBJECT'
+        AND coalesce(list_bool_and(list_transform(json_keys(coordinates_j),
+            lambda k: json_type(coordinates_j, '$."' || k || '"') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'))), true)
+       THEN map_from_entries(list_transform(json_keys(coordinates_j),
+            lambda k: {'key': k, 'value': CAST(json_extract(coordinates_j, '$."' || k || '"') AS DOUBLE)})) END AS coordinates,
+  CASE WHEN json_type(unit_j) <> 'NULL' THEN json_extract_string(unit_j, '$') END AS unit,
+  CASE WHEN json_type(country_j) <> 'NULL' THEN json_extract_string(country_j, '$') END AS country,
+  CASE WHEN json_type(city_j) <> 'NULL' THEN json_extract_string(city_j, '$') END AS city,
+  CASE WHEN json_type(value_j) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(value_j AS DOUBLE)
+       WHEN json_type(value_j) = 'VARCHAR' AND json_extract_string(value_j, '$') = 'NaN' THEN CAST('NaN' AS DOUBLE)
+  END AS value
+FROM fields
+"""
+
+
 def decode_payload(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every typed-topic message as text."""
     return ops.decode_payload(reading_topic(table_dir, _cores(spark)).read(spark))

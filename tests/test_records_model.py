@@ -13,6 +13,7 @@ from plume import jobs
 from plume import operators as ops
 from plume.schemas import READING_FIELDS
 from tests import model
+from tests.compare import assert_same_rows
 
 FOLDERS = ["odd", "sf0.001"]
 AS_OF = datetime(2025, 9, 15, 12, 0, tzinfo=timezone.utc)
@@ -135,3 +136,11 @@ def test_unparsable_messages_match_model(spark, data_root):
     got = [(r["partition"], r["offset"]) for r in jobs.unparsable_messages(spark, table_dir).collect()]
     assert len(got) == len(set(got))
     assert set(got) - open_keys == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_typed_readings_match_duckdb_for_valid_utf8(spark, data_root, folder):
+    table_dir = str(data_root / folder)
+    messages = jobs.reading_topic(table_dir).read(spark)
+    valid = messages.where(F.col("value").isNull() | F.is_valid_utf8(F.col("value").cast("string")))
+    assert_same_rows(ops.typed_readings(valid), table_dir, jobs.VALID_UTF8_TYPED_READINGS_SQL)
