@@ -4,10 +4,12 @@ The plan of :func:`ingest_feed`:
 
 1. ``requested_pages``: one request row per poll and page, each with its
    cutoff (fixed from the poll's ``as_of``) and URL. These rows are small.
-2. The fetcher answers every request once (saved responses: one shuffle on
-   (poll_id, page); live: round-robin over ``max_concurrency`` tasks).
+2. The fetcher answers every request once. Saved responses are narrowed to
+   the requested pages, parsed where they are stored, then shuffled once on
+   (poll_id, page) to pick each page's answer. Live requests are spread
+   round-robin over ``max_concurrency`` tasks and staged.
 3. ``page_outcomes``: the profile's status rule plus "the body is one JSON
-   object" decide whether a page is accepted. The body is parsed once, and
+   object" decide whether a page is accepted. Each body is parsed once, and
    its records are kept as JSON text.
 4. The outcomes are written to a staging table in the run folder. Both the
    report and the publish read it, so no page is fetched or parsed twice.
@@ -26,8 +28,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plume.operators.filters import status_accepted
 from plume.operators.pages import explode_results, with_envelope
@@ -40,17 +42,6 @@ from plume.streaming.sinks import run_to_end, with_trigger
 
 PROVENANCE = ("poll_id", "page", "pos")
 
-REPORT_COLUMNS = (
-    "poll_id",
-    "profile",
-    "found",
-    "pages_requested",
-    "pages_failed",
-    "count_missing",
-    "records_published",
-)
-
-
 def parse_bodies(answers: DataFrame) -> DataFrame:
     """Answer rows with the body replaced by its parsed envelope:
     ``is_envelope``, ``n_results`` and ``results`` (records as JSON text)."""

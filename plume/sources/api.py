@@ -31,6 +31,9 @@ from plume.schemas import RESPONSE_SCHEMA
 
 ANSWER_COLUMNS = ("status", "body", "fetched_at")
 
+# Tie-break keys of a saved answer, computed from its body.
+ANSWER_KEYS = ("_body_hash", "_body_length")
+
 
 def requested_pages(polls: DataFrame) -> DataFrame:
     """One row per poll and requested page, with the poll's columns, its
@@ -38,9 +41,6 @@ def requested_pages(polls: DataFrame) -> DataFrame:
     return build_request_url(expand_pages(lookback_cutoff(polls)))
 
 
-ANSWER_KEYS = ("_body_hash", "_body_length")
-
-
 def with_answer_keys(responses: DataFrame) -> DataFrame:
     """Add the tie-break keys of :func:`latest_answers`, computed from the
     body before any shuffle so that callers may drop the body itself."""
