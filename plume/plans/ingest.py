@@ -102,7 +102,7 @@ def report_from_saved(polls: DataFrame, responses: DataFrame) -> DataFrame:
     network.
     """
     requests = requested_pages(polls).select("poll_id", "profile", "found", "page")
-    answered = SavedResponses(responses).fetch(requests, prepare=count_bodies)
+    answered = SavedResponses(responses).fetch(requests, prepare=count_bodies, narrow_first=False)
     return summarize_ingest(page_outcomes(answered))
 
 

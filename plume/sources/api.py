@@ -83,32 +83,51 @@ class SavedResponses:
     def __init__(self, responses: DataFrame):
         self.responses = responses
 
-    def answers(self, prepare: Prepare | None = None, requests: DataFrame | None = None) -> DataFrame:
+    def answers(
+        self, prepare: Prepare | None = None, requests: DataFrame | None = None, narrow_first: bool = True
+    ) -> DataFrame:
         """The latest saved answer of every stored page, or of the pages in
-        ``requests`` only. ``prepare`` maps the stored rows first (for
-        example, parses bodies and drops them) and must keep poll_id, page,
-        status, fetched_at and the answer keys."""
-        stored = self.responses.select("poll_id", "page", *ANSWER_COLUMNS)
-        if requests is not None:
-            stored = stored.join(requests.select("poll_id", "page"), ["poll_id", "page"], "left_semi")
-        stored = with_answer_keys(stored)
-        return latest_answers(prepare(stored) if prepare else stored)
+        ``requests`` only.
+
+        ``prepare`` maps the stored rows (for example, parses bodies) and must
+        keep poll_id, page, status, fetched_at and the answer keys. With
+        ``narrow_first`` the stored rows are narrowed to the requested pages
+        before ``prepare``, so only those are parsed; otherwise ``prepare``
+        runs where the rows are stored and only its result is narrowed, which
+        is right when it drops the bodies: then no body crosses the network,
+        whatever the size of the requests.
+        """
+        stored = with_answer_keys(self.responses.select("poll_id", "page", *ANSWER_COLUMNS))
+        keys = requests.select("poll_id", "page") if requests is not None else None
+        if keys is not None and narrow_first:
+            stored = stored.join(keys, ["poll_id", "page"], "left_semi")
+        if prepare is not None:
+            stored = prepare(stored)
+        if keys is not None and not narrow_first:
+            stored = stored.join(keys, ["poll_id", "page"], "left_semi")
+        return latest_answers(stored)
 
-    def fetch(self, requests: DataFrame, stage: str | None = None, prepare: Prepare | None = None) -> DataFrame:
+    def fetch(
+        self,
+        requests: DataFrame,
+        stage: str | None = None,
+        prepare: Prepare | None = None,
+        narrow_first: bool = True,
+    ) -> DataFrame:
         """Left-join requests to answers, so a page with no saved response is a
         row with null status, body and fetch time.
 
-        Stored rows are first narrowed to the requested pages, so no other
-        body is parsed or moved; Spark broadcasts the request keys when they
-        are small, and otherwise shuffles the stored rows once on
+        Stored rows are narrowed to the requested pages (see :meth:`answers`),
+        so no other body is parsed; Spark broadcasts the request keys when
+        they are small, and otherwise shuffles the stored rows once on
         (poll_id, page), the partitioning the window and the final join
-        reuse. ``prepare`` runs before the window. The answers are never
-        broadcast on a file-size estimate: the merge hint keeps them in place
-        and only the small request rows move; AQE may still broadcast them
-        when the measured size is small. Saved answers are a table already,
-        so ``stage`` is ignored.
+        reuse. The answers are never broadcast on a file-size estimate: the
+        merge hint keeps them in place and only the small request rows move;
+        AQE may still broadcast them when the measured size is small. Saved
+        answers are a table already, so ``stage`` is ignored.
         """
-        return requests.join(self.answers(prepare, requests).hint("merge"), ["poll_id", "page"], "left")
+        answers = self.answers(prepare, requests, narrow_first)
+        return requests.join(answers.hint("merge"), ["poll_id", "page"], "left")
 
 
 def urllib_get(url: str, timeout: float) -> tuple[int | None, str | None]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -60,8 +61,7 @@ class TopicFolder:
     partitions a publish spreads messages over. ``min_partitions``, like
     Kafka's option of that name, spreads reads over at least that many tasks:
     a batch read is repartitioned only when its files give fewer splits; a
-    stream is repartitioned in every micro-batch, so set it only for topics
-    kept in few large files.
+    stream decides once, at start, from the files the folder holds then.
     """
 
     path: str
@@ -84,7 +84,18 @@ class TopicFolder:
         if max_files_per_trigger is not None:
             options["maxFilesPerTrigger"] = str(max_files_per_trigger)
         messages = spark.readStream.schema(TOPIC_SCHEMA).options(**options).parquet(self.path)
-        return messages.repartition(self.min_partitions) if self.min_partitions else messages
+        if self.min_partitions and self._stored_splits(spark) < self.min_partitions:
+            return messages.repartition(self.min_partitions)
+        return messages
+
+    def _stored_splits(self, spark: SparkSession) -> int:
+        """Input splits of what the folder holds now; a missing folder holds
+        nothing yet, so there is nothing to spread."""
+        try:
+            scan = spark.read.schema(TOPIC_SCHEMA).options(**self._reader_options()).parquet(self.path)
+            return scan.rdd.getNumPartitions()
+        except AnalysisException:
+            return self.min_partitions or 0
 
     def _stored(self, messages: DataFrame) -> DataFrame:
         """Assign the broker's columns to outgoing messages.
