@@ -4,10 +4,10 @@ The plan of :func:`ingest_feed`:
 
 1. ``requested_pages``: one request row per poll and page, each with its
    cutoff (fixed from the poll's ``as_of``) and URL. These rows are small.
-2. The fetcher answers every request once. Saved responses are narrowed to
-   the requested pages, parsed where they are stored, then shuffled once on
-   (poll_id, page) to pick each page's answer. Live requests are spread
-   round-robin over ``max_concurrency`` tasks and staged.
+2. The fetcher answers every request once. Saved responses are shuffled once
+   on (poll_id, page) to pick each page's answer (top row per page kept in
+   each map task first), narrowed to the requested pages and parsed. Live
+   requests are spread round-robin over ``max_concurrency`` tasks and staged.
 3. ``page_outcomes``: the profile's status rule plus "the body is one JSON
    object" decide whether a page is accepted. Each body is parsed once, and
    its records are kept as JSON text.
@@ -102,7 +102,7 @@ def report_from_saved(polls: DataFrame, responses: DataFrame) -> DataFrame:
     network.
     """
     requests = requested_pages(polls).select("poll_id", "profile", "found", "page")
-    answered = SavedResponses(responses).fetch(requests, prepare=count_bodies, narrow_first=False)
+    answered = SavedResponses(responses).fetch(requests, prepare=count_bodies, prepare_where_stored=True)
     return summarize_ingest(page_outcomes(answered))
 
 

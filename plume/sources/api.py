@@ -84,49 +84,49 @@ class SavedResponses:
         self.responses = responses
 
     def answers(
-        self, prepare: Prepare | None = None, requests: DataFrame | None = None, narrow_first: bool = True
+        self, prepare: Prepare | None = None, requests: DataFrame | None = None, prepare_where_stored: bool = False
     ) -> DataFrame:
         """The latest saved answer of every stored page, or of the pages in
         ``requests`` only.
 
-        ``prepare`` maps the stored rows (for example, parses bodies) and must
-        keep poll_id, page, status, fetched_at and the answer keys. With
-        ``narrow_first`` the stored rows are narrowed to the requested pages
-        before ``prepare``, so only those are parsed; otherwise ``prepare``
-        runs where the rows are stored and only its result is narrowed, which
-        is right when it drops the bodies: then no body crosses the network,
-        whatever the size of the requests.
+        Each page's answer is chosen first: Spark keeps the top row per page
+        in every map task before the window's shuffle, so a page saved any
+        number of times moves at most once per task. The answers are then
+        narrowed to the requested pages. ``prepare`` maps rows (for example,
+        parses bodies). By default it runs on the narrowed answers, so only
+        requested pages are parsed. With ``prepare_where_stored`` it runs on
+        the stored rows before any shuffle and must keep poll_id, page,
+        status, fetched_at and the answer keys; that suits a ``prepare`` that
+        drops the bodies, as then no body crosses the network.
         """
         stored = with_answer_keys(self.responses.select("poll_id", "page", *ANSWER_COLUMNS))
-        keys = requests.select("poll_id", "page") if requests is not None else None
-        if keys is not None and narrow_first:
-            stored = stored.join(keys, ["poll_id", "page"], "left_semi")
-        if prepare is not None:
+        if prepare is not None and prepare_where_stored:
             stored = prepare(stored)
-        if keys is not None and not narrow_first:
-            stored = stored.join(keys, ["poll_id", "page"], "left_semi")
-        return latest_answers(stored)
+        answers = latest_answers(stored)
+        if requests is not None:
+            answers = answers.join(requests.select("poll_id", "page"), ["poll_id", "page"], "left_semi")
+        if prepare is not None and not prepare_where_stored:
+            answers = prepare(answers)
+        return answers
 
     def fetch(
         self,
         requests: DataFrame,
         stage: str | None = None,
         prepare: Prepare | None = None,
-        narrow_first: bool = True,
+        prepare_where_stored: bool = False,
     ) -> DataFrame:
         """Left-join requests to answers, so a page with no saved response is a
         row with null status, body and fetch time.
 
-        Stored rows are narrowed to the requested pages (see :meth:`answers`),
-        so no other body is parsed; Spark broadcasts the request keys when
-        they are small, and otherwise shuffles the stored rows once on
-        (poll_id, page), the partitioning the window and the final join
-        reuse. The answers are never broadcast on a file-size estimate: the
-        merge hint keeps them in place and only the small request rows move;
-        AQE may still broadcast them when the measured size is small. Saved
-        answers are a table already, so ``stage`` is ignored.
+        The answers are partitioned by (poll_id, page) from the window, which
+        the narrowing and the final join reuse, so bodies move at most once.
+        They are never broadcast on a file-size estimate: the merge hint keeps
+        them in place and only the small request rows move; AQE may still
+        broadcast them when the measured size is small. Saved answers are a
+        table already, so ``stage`` is ignored.
         """
-        answers = self.answers(prepare, requests, narrow_first)
+        answers = self.answers(prepare, requests, prepare_where_stored)
         return requests.join(answers.hint("merge"), ["poll_id", "page"], "left")
 
 

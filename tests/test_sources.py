@@ -94,3 +94,18 @@ def test_live_poll_discovers_counts_from_page_one(spark, data_root, scratch):
     assert report(live) == report(saved)
     first = spark.read.parquet(f"{scratch}/run-live/answers-1")
     assert first.count() == polls.where("profile = 'typed'").count()
+
+
+def test_a_page_saved_thousands_of_times_answers_once(spark):
+    # Made-up responses: one page saved 5,000 times (a third of the rows are
+    # copies of one key), with one later retry that must win.
+    from datetime import datetime
+
+    early, late = datetime(2025, 9, 1, 0, 0, 0), datetime(2025, 9, 1, 0, 0, 5)
+    rows = [(1, 1, 500, '{"error":"upstream"}', early)] * 5000
+    rows += [(1, 1, 200, '{"meta":{"found":"1"},"results":[{}]}', late)]
+    rows += [(2, p, 200, '{"meta":{},"results":[]}', early) for p in range(1, 10001)]
+    responses = spark.createDataFrame(rows, "poll_id long, page int, status int, body string, fetched_at timestamp").repartition(8)
+    requests = spark.createDataFrame([(1, 1), (2, 3), (3, 1)], "poll_id long, page int")
+    got = {(r["poll_id"], r["page"]): r["status"] for r in api_page_scan(requests, SavedResponses(responses)).collect()}
+    assert got == {(1, 1): 200, (2, 3): 200, (3, 1): None}
