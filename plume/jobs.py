@@ -21,6 +21,7 @@ from plume import operators as ops
 from plume.operators.pages import parsed_envelope
 from plume.plans.backfill import consume_batch as write_batch_readings
 from plume.plans.ingest import (
+    default_parallelism,
     ingest_and_consume,
     ingest_feed,
     ingest_live,
@@ -49,7 +50,7 @@ def _read(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 def _cores(spark: SparkSession) -> int:
     """Tasks to spread a parse over: the cluster's default parallelism."""
-    return spark.sparkContext.defaultParallelism
+    return default_parallelism(spark)
 
 
 def _responses(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -154,6 +154,15 @@ class IngestRun:
     report: str
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism, or the shuffle partition count where
+    the session has no SparkContext."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def publish_outcomes(
     spark: SparkSession,
     answered: DataFrame,
@@ -168,7 +177,7 @@ def publish_outcomes(
     page_outcomes(answered).write.mode("errorifexists").parquet(pages_path)
     outcomes = spark.read.parquet(pages_path)
     summarize_ingest(outcomes).write.mode("errorifexists").parquet(report_path)
-    records = publishable_records(at_least(outcomes, min_partitions or spark.sparkContext.defaultParallelism))
+    records = publishable_records(at_least(outcomes, min_partitions or default_parallelism(spark)))
     topic.publish(encode_records(records, profile))
     return IngestRun(topic=topic, pages=pages_path, report=report_path)
 

@@ -39,11 +39,20 @@ def at_least(df: DataFrame, min_partitions: int | None) -> DataFrame:
     splits are fewer; unchanged otherwise. Meant for file scans, whose split
     count is known from planning alone; on a plan with adaptive shuffles,
     asking for the partition count would run those shuffles."""
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+    if min_partitions and input_splits(df, min_partitions) < min_partitions:
         return df.repartition(min_partitions)
     return df
 
 
+def input_splits(df: DataFrame, unknown: int) -> int:
+    """The partition count of a file scan, or ``unknown`` where the session
+    cannot tell it without running the plan (a remote session)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return unknown
+
+
 def _message_columns(messages: DataFrame) -> list:
     """key, value and headers of outgoing messages; absent ones are null."""
     present = set(messages.columns)
@@ -93,9 +102,9 @@ class TopicFolder:
         nothing yet, so there is nothing to spread."""
         try:
             scan = spark.read.schema(TOPIC_SCHEMA).options(**self._reader_options()).parquet(self.path)
-            return scan.rdd.getNumPartitions()
         except AnalysisException:
             return self.min_partitions or 0
+        return input_splits(scan, self.min_partitions or 0)
 
     def _stored(self, messages: DataFrame) -> DataFrame:
         """Assign the broker's columns to outgoing messages.

@@ -32,9 +32,23 @@ def spark():
     session.stop()
 
 
+class TableRoot:
+    """The folder named by TEST_DATA_DIR; ``root / "sf0.01"`` gives a table
+    folder and skips the test when that folder is absent."""
+
+    def __init__(self, root: str):
+        self.root = Path(root)
+
+    def __truediv__(self, name: str) -> Path:
+        folder = self.root / name
+        if not folder.is_dir():
+            pytest.skip(f"table folder {folder} is absent")
+        return folder
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_root() -> TableRoot:
+    return TableRoot(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
