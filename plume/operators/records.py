@@ -28,10 +28,10 @@ def _others(df: DataFrame, *drop: str) -> list[str]:
 def evaluated_once(df: DataFrame, keep: list[str], value: Column, name: str) -> DataFrame:
     """Select ``keep`` and ``value`` as ``name``, with ``value`` computed once.
 
-    ``value`` (a parse) goes through a one-element ``explode``. Catalyst never
-    pushes a filter below a generator, so later filters on parsed fields read
-    the parsed column instead of inlining the parser once per reference. A
-    null ``value`` still gives its row.
+    ``value`` (a parse) goes through a one-element ``explode``. Catalyst does
+    not push a filter on a generated column below its generator, so later
+    filters on parsed fields read the parsed column instead of inlining the
+    parser once per reference. A null ``value`` still gives its row.
     """
     return df.select(*keep, F.explode(F.array(value)).alias(name))
 
@@ -39,9 +39,9 @@ def evaluated_once(df: DataFrame, keep: list[str], value: Column, name: str) ->
 def decode_payload(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Read each message's bytes as UTF-8 text in ``payload``.
 
-    A byte-order mark stays as U+FEFF, and invalid bytes become replacement
-    characters instead of failing the job. Transport columns are dropped
-    unless named in ``keep``.
+    The bytes are kept as they are: a byte-order mark stays as U+FEFF, and
+    bytes that are not valid UTF-8 do not fail the job. Transport columns are
+    dropped unless named in ``keep``.
     """
     return messages.select(*keep, F.col(value).cast("string").alias("payload"))
 
@@ -149,7 +149,7 @@ def conform_measurement(records: DataFrame, record: str = "record", missing_valu
     return parsed.select(*_others(records, record), *fields)
 
 
-def measurement_json(df: DataFrame) -> Column:
+def measurement_json() -> Column:
     """The eight typed fields as one JSON object, nulls written as null and
     NaN as the string "NaN"."""
     return F.to_json(
@@ -159,7 +159,7 @@ def measurement_json(df: DataFrame) -> Column:
 
 def encode_measurement(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One UTF-8 JSON message (``value``, binary) per typed reading."""
-    return df.select(*keep, measurement_json(df).cast("binary").alias("value"))
+    return df.select(*keep, measurement_json().cast("binary").alias("value"))
 
 
 def encode_passthrough(records: DataFrame, record: str = "record", keep: tuple[str, ...] = ()) -> DataFrame:
