@@ -144,3 +144,20 @@ def test_typed_readings_match_duckdb_for_valid_utf8(spark, data_root, folder):
     messages = jobs.reading_topic(table_dir).read(spark)
     valid = messages.where(F.col("value").isNull() | F.is_valid_utf8(F.col("value").cast("string")))
     assert_same_rows(ops.typed_readings(valid), table_dir, jobs.VALID_UTF8_TYPED_READINGS_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_encoded_readings_parse_back_to_themselves(spark, data_root, folder):
+    readings = jobs.flatten_measurement(spark, str(data_root / folder))
+    back = ops.typed_readings(ops.encode_measurement(readings))
+
+    def bag(df):
+        return sorted(repr(model_key(r)) for r in df.collect())
+
+    def model_key(row):
+        return tuple(
+            sorted((k, "NaN" if v != v else v) for k, v in x.items()) if isinstance(x, dict) else ("NaN" if x != x else x)
+            for x in row
+        )
+
+    assert bag(back) == bag(readings)
