@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plume.operators.records import describe_measurement, loose_readings, typed_readings
+from plume.operators.records import loose_readings, typed_readings
 from plume.schemas import LOOSE, TYPED
 from plume.streaming.sinks import append_to_table
 
@@ -60,8 +60,3 @@ def consume_stream(
     """
     stream = reading_stream(spark, topic, profile, transform, max_files_per_trigger)
     return append_to_table(stream, table, checkpoint, trigger)
-
-
-def described(readings_df: DataFrame) -> DataFrame:
-    """Typed readings with their one-line description."""
-    return describe_measurement(readings_df)
