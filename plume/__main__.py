@@ -101,6 +101,7 @@ def main(argv: list[str] | None = None) -> int:
     produce.add_argument("--page-limit", type=int, default=10000)
     produce.add_argument("--max-concurrency", type=int, default=4, help="parallel page requests")
     produce.add_argument("--timeout", type=float, default=30.0, help="seconds per request")
+    produce.add_argument("--retries", type=int, default=0, help="tries again on no answer, 429 or 5xx")
 
     consume = commands.add_parser("consume", help="stream a topic into readings until stopped")
     _add_topic_arguments(consume)
@@ -129,7 +130,7 @@ def main(argv: list[str] | None = None) -> int:
         polls = poll_request(
             spark, args.profile, args.base_url, datetime.now(timezone.utc), args.lookback_minutes, args.page_limit
         )
-        fetcher = HttpPages(args.max_concurrency, timeout=args.timeout)
+        fetcher = HttpPages(args.max_concurrency, timeout=args.timeout, retries=args.retries)
         result = ingest_live(spark, polls, fetcher, topic, args.profile, run_folder(spark, "produce"))
         spark.read.parquet(result.report).show(truncate=False)
         return 0

@@ -143,12 +143,35 @@ def urllib_get(url: str, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+RETRIED_STATUSES = frozenset({429, 500, 502, 503, 504})
+
+
+def get_with_retries(
+    get: Callable[[str, float], tuple[int | None, str | None]],
+    url: str,
+    timeout: float,
+    retries: int,
+    backoff: float,
+) -> tuple[int | None, str | None]:
+    """``get(url)``, tried again up to ``retries`` times while it gets no
+    answer, 429 or a 5xx, sleeping ``backoff`` seconds doubled per try."""
+    status, body = get(url, timeout)
+    for attempt in range(retries):
+        if status is not None and status not in RETRIED_STATUSES:
+            break
+        time.sleep(backoff * 2**attempt)
+        status, body = get(url, timeout)
+    return status, body
+
+
 class HttpPages:
     """Fetches page requests live, spread over ``max_concurrency`` partitions.
 
     ``get(url, timeout) -> (status, body)`` performs one request; it defaults
     to :func:`urllib_get` and can be replaced, for instance to add
-    authentication. Requests are spread round-robin, so no poll's pages pile
+    authentication. With ``retries``, a request that gets no answer, 429 or a
+    5xx is tried again after ``backoff`` seconds, doubling each time; the
+    last answer is kept either way. Requests are spread round-robin, so no poll's pages pile
     up in one task. Only the small request rows are shuffled; bodies are
     produced on the executors and never pass through the driver.
     """
@@ -158,24 +181,30 @@ class HttpPages:
         max_concurrency: int,
         timeout: float = 30.0,
         get: Callable[[str, float], tuple[int | None, str | None]] = urllib_get,
+        retries: int = 0,
+        backoff: float = 1.0,
     ):
         if max_concurrency < 1:
             raise ValueError("max_concurrency must be at least 1")
+        if retries < 0:
+            raise ValueError("retries must not be negative")
         self.max_concurrency = max_concurrency
         self.timeout = timeout
         self.get = get
+        self.retries = retries
+        self.backoff = backoff
 
     def fetch(self, requests: DataFrame, stage: str | None = None, prepare: Prepare | None = None) -> DataFrame:
         """Fetch every request once. With ``stage``, the answers are written
         there first and read back, so later reads never refetch. ``prepare``
         then maps the answers before they are joined to the requests."""
-        get, timeout = self.get, self.timeout
+        get, timeout, retries, backoff = self.get, self.timeout, self.retries, self.backoff
 
         def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 statuses, bodies, times = [], [], []
                 for url in batch["url"]:
-                    status, body = get(url, timeout)
+                    status, body = get_with_retries(get, url, timeout, retries, backoff)
                     statuses.append(status)
                     bodies.append(body)
                     times.append(pd.Timestamp(time.time(), unit="s", tz="UTC").floor("ms"))

@@ -109,3 +109,18 @@ def test_a_page_saved_thousands_of_times_answers_once(spark):
     requests = spark.createDataFrame([(1, 1), (2, 3), (3, 1)], "poll_id long, page int")
     got = {(r["poll_id"], r["page"]): r["status"] for r in api_page_scan(requests, SavedResponses(responses)).collect()}
     assert got == {(1, 1): 200, (2, 3): 200, (3, 1): None}
+
+
+def test_http_pages_retry_busy_answers(spark, scratch):
+    # Made-up endpoint: every URL answers 503 on its first try, then 200.
+    def flaky(url, timeout, tried=set()):
+        if url not in tried:
+            tried.add(url)
+            return 503, '{"error":"busy"}'
+        return 200, '{"meta":{"found":"0"},"results":[]}'
+
+    requests = spark.createDataFrame([(i, 1, f"https://made-up.example/m?page={i}") for i in range(20)], "poll_id long, page int, url string")
+    once = HttpPages(2, get=flaky).fetch(requests, stage=f"{scratch}/once")
+    assert {r["status"] for r in once.collect()} == {503}
+    retried = HttpPages(2, get=flaky, retries=2, backoff=0.0).fetch(requests, stage=f"{scratch}/retried")
+    assert {r["status"] for r in retried.collect()} == {200}
