@@ -25,6 +25,7 @@ from plume.plans.ingest import (
     ingest_and_consume,
     ingest_feed,
     ingest_live,
+    live_report_from_saved,
     report_from_saved,
     with_provenance,
 )
@@ -273,6 +274,64 @@ def ingest_live_loose(spark: SparkSession, table_dir: str) -> DataFrame:
     return _ingest_live(spark, table_dir, LOOSE)
 
 
+# Per poll, run as a live poll: the page range and found come from the count
+# page 1 reports when page 1 is accepted.
+LIVE_INGEST_REPORT_SQL = r"""
+WITH answers AS (
+  SELECT poll_id, page, status, body
+  FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY poll_id, page ORDER BY fetched_at DESC, status DESC NULLS LAST) = 1
+),
+judged AS (
+  SELECT poll_id, page, status,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(body) THEN
+           CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+                THEN json_array_length(body, '$.results') END
+         END AS n_results,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.meta.found') END AS found_text
+  FROM answers
+),
+page_one AS (
+  SELECT f.poll_id, f.profile, f.page_limit,
+         CASE WHEN coalesce(CASE WHEN f.profile = 'typed' THEN j.status BETWEEN 200 AND 299 ELSE j.status = 200 END, false)
+                   AND coalesce(j.is_object, false)
+                   AND regexp_matches(j.found_text, '^[+-]?[0-9]+(\.0*)?$')
+              THEN TRY_CAST(regexp_extract(j.found_text, '^[+-]?[0-9]+') AS BIGINT) END AS found
+  FROM feed_polls f LEFT JOIN judged j ON j.poll_id = f.poll_id AND j.page = 1
+),
+pages AS (
+  SELECT poll_id, profile, found,
+         unnest(range(1, greatest(1, CAST(ceil(coalesce(found, 0) / page_limit) AS BIGINT)) + 1)) AS page
+  FROM page_one
+),
+outcomes AS (
+  SELECT p.poll_id, p.profile, p.found, p.page,
+         coalesce(CASE WHEN p.profile = 'typed' THEN j.status BETWEEN 200 AND 299 ELSE j.status = 200 END, false)
+         AND coalesce(j.is_object, false) AS accepted,
+         j.n_results
+  FROM pages p LEFT JOIN judged j ON j.poll_id = p.poll_id AND j.page = p.page
+),
+per_poll AS (
+  SELECT poll_id, profile, found,
+         CAST(count(*) AS INTEGER) AS pages_requested,
+         CAST(sum(CASE WHEN accepted THEN 0 ELSE 1 END) AS INTEGER) AS pages_failed,
+         NOT bool_or(page = 1 AND accepted) OR found IS NULL AS count_missing,
+         coalesce(sum(CASE WHEN accepted THEN coalesce(n_results, 0) END), 0) AS accepted_records
+  FROM outcomes GROUP BY poll_id, profile, found
+)
+SELECT poll_id, profile, found, pages_requested, pages_failed, count_missing,
+       CAST(CASE WHEN count_missing THEN 0 ELSE accepted_records END AS BIGINT) AS records_published
+FROM per_poll
+"""
+
+
+def ingest_live_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per poll run as a live poll: pages requested from page 1's count,
+    pages failed, whether page 1 gave a count, and messages published."""
+    return live_report_from_saved(_read(spark, table_dir, "feed_polls"), _responses(spark, table_dir))
+
+
 def ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per poll: pages requested and failed, and messages published."""
     return report_from_saved(_read(spark, table_dir, "feed_polls"), _responses(spark, table_dir))

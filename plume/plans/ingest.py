@@ -106,6 +106,29 @@ def report_from_saved(polls: DataFrame, responses: DataFrame) -> DataFrame:
     return summarize_ingest(page_outcomes(answered))
 
 
+def count_bodies_with_found(answers: DataFrame) -> DataFrame:
+    """:func:`count_bodies` plus ``reported_found``, the count a body's meta
+    reports."""
+    parsed = with_envelope(answers, "body", ("is_envelope", "found", "n_results"))
+    return parsed.withColumnRenamed("found", "reported_found")
+
+
+def live_report_from_saved(polls: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ingest report of ``polls`` run as live polls, answered from saved
+    ``responses``, without publishing: each poll's page range comes from the
+    count its page 1 reports, and ``found`` is that count (null when page 1
+    is not accepted). Bodies are reduced to counts where they are stored."""
+    saved = SavedResponses(responses)
+    polls = polls.drop("found")
+    first = requested_pages(polls.withColumn("found", F.lit(None).cast("bigint"))).select("poll_id", "profile", "page")
+    page_one = saved.fetch(first, prepare=count_bodies_with_found, prepare_where_stored=True)
+    counts = reported_counts(page_one)
+    counted = polls.join(counts, "poll_id", "left")
+    requests = requested_pages(counted).select("poll_id", "profile", "found", "page")
+    answered = saved.fetch(requests, prepare=count_bodies, prepare_where_stored=True)
+    return summarize_ingest(page_outcomes(answered))
+
+
 def publishable_records(outcomes: DataFrame) -> DataFrame:
     """Records to publish: every results element of every accepted page of a
     poll whose page 1 was accepted and whose count is known."""

@@ -170,3 +170,18 @@ def test_poll_stream_runs_each_arriving_poll(spark, data_root, scratch):
     got = Counter((r["poll_id"], r["page"], r["pos"]) for r in jobs.with_provenance(topic.read(spark)).collect())
     want = Counter((r["poll_id"], r["page"], r["pos"]) for r in jobs.ingest_live_typed(spark, table_dir).collect())
     assert got == want and sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_live_report_matches_the_reports_live_runs_write(spark, data_root, folder, scratch):
+    from plume.plans.ingest import ingest_live
+    from plume.sources.api import SavedResponses
+    from plume.sources.topics import TopicFolder
+
+    table_dir = str(data_root / folder)
+    polls, fetcher = jobs._read(spark, table_dir, "feed_polls"), SavedResponses(jobs._read(spark, table_dir, "api_responses"))
+    written = []
+    for profile in ("typed", "loose"):
+        run = ingest_live(spark, polls, fetcher, TopicFolder(f"{scratch}/{profile}"), profile, f"{scratch}/run-{profile}")
+        written += [tuple(r) for r in spark.read.parquet(run.report).collect()]
+    assert Counter(tuple(r) for r in jobs.ingest_live_report(spark, table_dir).collect()) == Counter(written)

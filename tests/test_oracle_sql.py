@@ -15,6 +15,7 @@ CASES = [
     (jobs.expand_pages, jobs.REQUESTED_PAGES_SQL),
     (jobs.build_request_url, jobs.REQUEST_URLS_SQL),
     (jobs.ingest_report, jobs.INGEST_REPORT_SQL),
+    (jobs.ingest_live_report, jobs.LIVE_INGEST_REPORT_SQL),
     (jobs.topic_stream_scan, jobs.STORED_MESSAGES_SQL),
     (jobs.topic_publish, jobs.STORED_VALUES_SQL),
 ]
