@@ -556,6 +556,7 @@ def raw_to_typed_topic(spark: SparkSession, table_dir: str) -> DataFrame:
     messages read back."""
     folder = run_folder(spark, "republish")
     target = TopicFolder(f"{folder}/topic", name="readings")
-    run_to_end(republish_stream(spark, raw_topic(table_dir, _cores(spark)), target, f"{folder}/checkpoint", AVAILABLE_NOW))
+    source = raw_topic(table_dir, _cores(spark))
+    run_to_end(republish_stream(spark, source, target, f"{folder}/checkpoint", AVAILABLE_NOW))
     return target.read(spark).select("value")
 

@@ -93,7 +93,8 @@ def check_reading_type(schema: StructType, expected: StructType = TYPED_SCHEMA)
     names = [f.name for f in expected.fields]
     got = [f for f in schema.fields if f.name in names]
     if [(f.name, f.dataType) for f in got] != [(f.name, f.dataType) for f in expected.fields]:
-        raise TypeError(f"reading columns {[(f.name, f.dataType.simpleString()) for f in got]} do not match {expected.simpleString()}")
+        found = [(f.name, f.dataType.simpleString()) for f in got]
+        raise TypeError(f"reading columns {found} do not match {expected.simpleString()}")
     if not all(f.nullable for f in got):
         raise TypeError("reading columns must be nullable")
 
@@ -138,7 +139,11 @@ def conform_measurement(records: DataFrame, record: str = "record", missing_valu
     is_object = is_json_object(F.col(record))
     parsed = evaluated_once(
         records, _others(records, record), F.struct(raw.alias("raw"), is_object.alias("is_object")), "_parsed"
-    ).select(*_others(records, record), F.col("_parsed.raw").alias("_raw"), F.col("_parsed.is_object").alias("_is_object"))
+    ).select(
+        *_others(records, record),
+        F.col("_parsed.raw").alias("_raw"),
+        F.col("_parsed.is_object").alias("_is_object"),
+    )
     fields = []
     for name in READING_FIELDS:
         if name == "value":

@@ -142,7 +142,10 @@ def publishable_records(outcomes: DataFrame) -> DataFrame:
 def provenance_headers() -> Column:
     """Message headers naming the poll, page and position of a record."""
     return F.array(
-        *[F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in PROVENANCE]
+        *[
+            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+            for name in PROVENANCE
+        ]
     )
 
 
