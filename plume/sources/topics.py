@@ -13,6 +13,7 @@ see only committed files. Do not mix the two kinds of writer in one folder.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -199,15 +200,20 @@ class KafkaTopic:
         return df.withColumnRenamed("timestampType", "timestamp_type").select(*TOPIC_COLUMNS)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_topic_columns(spark.read.format("kafka").options(**self.source_options(False)).load())
+        with connector_hint(spark):
+            messages = spark.read.format("kafka").options(**self.source_options(False)).load()
+        return self._as_topic_columns(messages)
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        return self._as_topic_columns(spark.readStream.format("kafka").options(**self.source_options()).load())
+        with connector_hint(spark):
+            messages = spark.readStream.format("kafka").options(**self.source_options()).load()
+        return self._as_topic_columns(messages)
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``messages``; Spark's Kafka sink is at-least-once, and a send
         that fails fails the job."""
-        messages.select(*_message_columns(messages)).write.format("kafka").options(**self.sink_options()).save()
+        with connector_hint(messages.sparkSession):
+            messages.select(*_message_columns(messages)).write.format("kafka").options(**self.sink_options()).save()
 
     def publish_stream(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         return (
@@ -216,3 +222,32 @@ class KafkaTopic:
             .options(**self.sink_options())
             .option("checkpointLocation", checkpoint)
         )
+
+
+class KafkaConnectorMissing(RuntimeError):
+    """Spark's Kafka connector is not on the session's classpath."""
+
+
+@contextmanager
+def connector_hint(spark: SparkSession):
+    """Turn Spark's "data source not found" for Kafka into an error that names
+    the connector package to add."""
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        raise KafkaConnectorMissing(
+            "Spark's Kafka connector is not on the classpath; start the session with "
+            f"spark.jars.packages={kafka_package(spark)}"
+        ) from error
+
+
+def kafka_package(spark: SparkSession) -> str:
+    """The Maven coordinate of the Kafka connector for this Spark build."""
+    try:
+        scala = spark.sparkContext._jvm.scala.util.Properties.versionNumberString()
+        scala = ".".join(scala.split(".")[:2])
+    except Exception:
+        scala = "2.13"
+    return f"org.apache.spark:spark-sql-kafka-0-10_{scala}:{spark.version}"

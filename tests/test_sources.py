@@ -124,3 +124,18 @@ def test_http_pages_retry_busy_answers(spark, scratch):
     assert {r["status"] for r in once.collect()} == {503}
     retried = HttpPages(2, get=flaky, retries=2, backoff=0.0).fetch(requests, stage=f"{scratch}/retried")
     assert {r["status"] for r in retried.collect()} == {200}
+
+
+def test_missing_kafka_connector_names_the_package(spark):
+    import pytest
+
+    from plume.sources.topics import KafkaConnectorMissing
+
+    # Made-up broker; the read fails before any connection is tried.
+    topic = KafkaTopic("broker-1:9092", "readings")
+    try:
+        topic.read_stream(spark)
+    except KafkaConnectorMissing as error:
+        assert f"spark-sql-kafka-0-10_2.13:{spark.version}" in str(error)
+    else:
+        pytest.skip("the Kafka connector is on the classpath")
