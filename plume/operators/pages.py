@@ -29,13 +29,24 @@ def page_count(found: Column, page_limit: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(1).cast("bigint"), pages), F.lit(1).cast("bigint")).cast("int")
 
 
+# Pages generated per chunk, so no single array grows with a poll's count.
+PAGE_CHUNK = 10_000
+
+
 def expand_pages(polls: DataFrame) -> DataFrame:
     """One row per poll and page to request, pages counted from 1.
 
-    Every page is requested, the last partial one included.
+    Every page is requested, the last partial one included. Pages are made in
+    chunks of ``PAGE_CHUNK``: a poll that reports an enormous count yields
+    many small arrays instead of one array of all its pages.
     """
-    pages = F.sequence(F.lit(1), page_count(F.col("found"), F.col("page_limit")))
-    return polls.select("*", F.explode(pages).alias("page"))
+    n_pages = page_count(F.col("found"), F.col("page_limit"))
+    last_chunk = F.floor((n_pages - 1) / PAGE_CHUNK).cast("int")
+    chunks = polls.select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
+    first = F.col("_chunk") * PAGE_CHUNK + 1
+    last = F.least((F.col("_chunk") + 1) * PAGE_CHUNK, n_pages)
+    pages = chunks.select("*", F.explode(F.sequence(first, last)).alias("page"))
+    return pages.drop("_chunk")
 
 
 def build_request_url(pages: DataFrame) -> DataFrame:
