@@ -165,7 +165,9 @@ class KafkaTopic:
     Reads start from ``starting_offsets`` (earliest by default, so messages
     published while a consumer was down are not missed); restarts resume from
     the stream checkpoint. ``min_partitions`` splits topic partitions over more
-    tasks, and ``max_offsets_per_trigger`` bounds a micro-batch.
+    tasks, and ``max_offsets_per_trigger`` bounds a micro-batch. With
+    ``fail_on_data_loss`` (the default) a stream stops when messages it has not
+    read yet were deleted by retention; turn it off to continue past them.
     """
 
     bootstrap_servers: str
@@ -173,6 +175,7 @@ class KafkaTopic:
     starting_offsets: str = "earliest"
     min_partitions: int | None = None
     max_offsets_per_trigger: int | None = None
+    fail_on_data_loss: bool = True
     producer_settings: dict = field(default_factory=lambda: dict(DEFAULT_PRODUCER_SETTINGS))
 
     def source_options(self, streaming: bool = True) -> dict:
@@ -181,6 +184,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "includeHeaders": "true",
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
         if self.min_partitions is not None:
             options["minPartitions"] = str(self.min_partitions)

@@ -45,7 +45,8 @@ def test_kafka_topic_options():
     assert source["kafka.bootstrap.servers"] == "broker-1:9092,broker-2:9092"
     assert source["subscribe"] == "readings" and source["startingOffsets"] == "earliest"
     assert source["minPartitions"] == "64" and source["maxOffsetsPerTrigger"] == "100000"
-    assert source["includeHeaders"] == "true"
+    assert source["includeHeaders"] == "true" and source["failOnDataLoss"] == "true"
+    assert KafkaTopic("b:1", "t", fail_on_data_loss=False).source_options()["failOnDataLoss"] == "false"
     batch = topic.source_options(streaming=False)
     assert batch["endingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in batch
     sink = topic.sink_options()
