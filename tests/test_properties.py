@@ -43,7 +43,7 @@ def _same(a, b):
     return a == b
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=readings)
 def test_encode_then_parse_returns_each_reading(spark, rows):
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i int, " + TYPED_SCHEMA.simpleString()[7:-1])
@@ -61,7 +61,7 @@ feeds = st.lists(
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=feeds)
 def test_pages_cover_each_record_once(spark, rows):
     polls = spark.createDataFrame([(i, f, l) for i, (f, l) in enumerate(rows)], "poll_id long, found long, page_limit int")
