@@ -10,11 +10,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plume.llm import bpe, language, neardup, pii, quality, rules
+from plume.llm import bpe, language, likelihood, neardup, pii, quality, rules
 from plume.llm.tables import staged, table
 from plume.llm.words import bucket
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "byte_bpe_multi_50k.tiktoken"
 
 
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -41,6 +42,15 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     return scores.select("doc_id", (bucket("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
 
 
+def text_likelihoods(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log probability. Every tenth one is held out of learning."""
+    docs = table(spark, table_dir, "documents").withColumn("learns", bucket("doc_id", 10) != 0)
+    pieces = likelihood.read_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES))
+    held_out = (bucket("doc_id", 10) == 0).alias("held_out")
+    found = likelihood.document_likelihoods(docs.select("doc_id", "text", "learns"), pieces)
+    return found.select("doc_id", held_out, *found.columns[1:])
+
+
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's group of near copies, by two-word shingles."""
     return neardup.near_duplicates(table(spark, table_dir, "documents"), width=2)
