@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plume.llm import bpe, language, likelihood, neardup, pii, quality, rules
+from plume.llm import bpe, language, likelihood, neardup, packing, pii, quality, rules, vectors
 from plume.llm.tables import staged, table
 from plume.llm.words import bucket
 
@@ -42,6 +42,12 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     return scores.select("doc_id", (bucket("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
 
 
+def nearest_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten best matches, among all embeddings, of every hundredth one."""
+    rows = table(spark, table_dir, "embeddings").select("vec_id", "embedding")
+    return vectors.nearest_vectors(rows, rows.filter("vec_id % 100 = 0"))
+
+
 def text_likelihoods(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's log probability. Every tenth one is held out of learning."""
     docs = table(spark, table_dir, "documents").withColumn("learns", bucket("doc_id", 10) != 0)
@@ -56,6 +62,13 @@ def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return neardup.near_duplicates(table(spark, table_dir, "documents"), width=2)
 
 
+def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All documents packed into training sequences. Texts that are equal but for
+    case form a duplicate cluster."""
+    docs = table(spark, table_dir, "documents")
+    return packing.pack_documents(docs.withColumn("cluster", F.xxhash64(F.lower("text"))))
+
+
 def quality_rules(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's measures and the verdict of the quality rules."""
     return rules.quality_verdicts(table(spark, table_dir, "documents"))
