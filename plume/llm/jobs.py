@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plume.llm import bpe, language, likelihood, neardup, packing, pii, quality, rules, vectors
+from plume.llm import bpe, language, likelihood, neardup, packing, passages, pii, quality, rules, vectors
 from plume.llm.tables import staged, table
 from plume.llm.words import bucket
 
@@ -62,6 +62,11 @@ def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return neardup.near_duplicates(table(spark, table_dir, "documents"), width=2)
 
 
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every passage that a document shares with an earlier one."""
+    return passages.shared_passages(table(spark, table_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents packed into training sequences. Texts that are equal but for
     case form a duplicate cluster."""
