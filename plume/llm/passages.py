@@ -209,6 +209,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     documents of which no word is left go."""
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("cuts_"))
 
+    names = docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = batch["text"].to_pylist()
@@ -222,8 +224,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                         at = max(at, last)
                     texts[row] = "".join([*parts, text[at:]])
             kept = [not cuts or bool(WORD.search(text)) for text, cuts in zip(texts, batch["cuts_"].to_pylist())]
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns).filter(pa.array(kept))
+            columns = [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept))
 
     marked = docs.join(spans.withColumnRenamed("doc_id", "cut_id_"), F.col("doc_id") == F.col("cut_id_"), "left")
     return marked.drop("cut_id_").mapInArrow(cut, docs.schema)
