@@ -7,28 +7,27 @@ from pyspark.sql import functions as F
 
 # A decimal number written out in full, optionally in exponent form, or one of
 # the non-finite spellings NaN, Infinity and -Infinity.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(NaN|Infinity)\z"
 
 # An integer, optionally followed by a zero fraction such as ".0".
-_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object; false for any other JSON
-    value, malformed or cut-off text, text after the object, and null or empty
-    input.
-
-    Spark's JSON readers stop at the end of the first value, so the text is
-    read as the only element of an array: ``[text]`` is valid JSON with one
-    element exactly when ``text`` is one value and nothing follows it. The
-    value is an object when the text opens and closes with braces (only its
-    first and last 64 characters are examined, which allows surrounding
-    whitespace).
+    """True when all of ``text`` is exactly one JSON object; false for any other
+    JSON value, malformed or cut-off text, text around the object, and null or
+    empty input. White space around the object is allowed, however long.
+
+    Spark's JSON functions stop at the end of the first value and forgive single
+    quotes and raw control characters. So ``text`` is read as the first of two
+    array elements, which must be all there is, and what is left of it without its
+    strings must hold no quote and no array that ends where another begins.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    opens = F.substring(text, 1, 64).rlike(r"^\s*\{")
-    closes = F.substring(text, -64, 64).rlike(r"\}\s*$")
-    return F.coalesce(opens & closes & one_value, F.lit(False))
+    unescaped = F.regexp_replace(text, r"(?s)\\.", "")
+    frame = F.regexp_replace(unescaped, r'"[^"\x00-\x1F]*+"', "0")
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    shaped = frame.rlike(r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z") & ~frame.rlike(r"""["']|\][ \t\r\n]*+\[""")
+    return F.coalesce(shaped & whole, F.lit(False))
 
 
 def decimal_text_to_double(text: Column) -> Column:

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plume import operators as ops
+from plume.functions.time import parse_instant
 from plume.operators.pages import parsed_envelope
 from plume.plans.backfill import consume_batch as write_batch_readings
 from plume.plans.ingest import (
@@ -31,7 +32,7 @@ from plume.plans.ingest import (
 )
 from plume.plans.quarantine import unparsable_messages as quarantine
 from plume.plans.republish import raw_to_typed_topic as republish_stream
-from plume.schemas import LOOSE, TYPED
+from plume.schemas import LOOSE, READING_FIELDS, TYPED
 from plume.session import run_folder, table_path
 from plume.sources.api import SavedResponses, api_page_scan as scan_pages, requested_pages
 from plume.sources.topics import TopicFolder, at_least
@@ -518,6 +519,19 @@ def unparsable_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def late_readings(spark: SparkSession, table_dir: str, delay_seconds: int = 3600) -> DataFrame:
+    """Typed readings stored more than ``delay_seconds`` after they were measured,
+    once for each (partition, offset): how late a windowed consumer must expect
+    readings to be. Readings without a readable date are left out."""
+    keep = ("partition", "offset", "timestamp")
+    readings = ops.typed_readings(reading_topic(table_dir, _cores(spark)).read(spark), keep=keep)
+    timed = readings.withColumn("measured_at", parse_instant(F.col("date")["utc"]))
+    delay = (F.unix_micros("timestamp") - F.unix_micros("measured_at")) / 1_000_000
+    late = timed.withColumn("delay_seconds", delay).filter(F.col("delay_seconds") > delay_seconds)
+    columns = [*keep, "measured_at", "delay_seconds", *READING_FIELDS]
+    return late.dropDuplicates(["partition", "offset"]).select(*columns)
+
+
 # Streams with filters and projections --------------------------------------
 
 

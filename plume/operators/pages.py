@@ -61,17 +61,23 @@ def build_request_url(pages: DataFrame) -> DataFrame:
 def parsed_envelope(df: DataFrame, body: str = "body") -> DataFrame:
     """Replace ``body`` by ``_envelope``: the body parsed once, with
     ``is_envelope`` (the body is one JSON object), ``meta`` and ``results``
-    (each element a variant, so its JSON text can be rebuilt exactly).
+    (each element as JSON text). Bodies that aren't one object have neither.
+
+    Records are rebuilt from variants, which keep numbers exact. A variant can't
+    hold a repeated key; the records of a page with one are taken as text.
 
     The parse sits behind a generator: Catalyst neither prunes it into one
     parse per field nor copies it into filters it adds later.
     """
     others = [c for c in df.columns if c != body]
     parsed = F.from_json(F.col(body), ENVELOPE_SCHEMA)
+    is_object = is_json_object(F.col(body))
+    as_text = F.from_json(F.col(body), "results array<string>").getField("results")
+    results = F.coalesce(F.transform(parsed.getField("results"), lambda record: F.to_json(record)), as_text)
     envelope = F.struct(
-        is_json_object(F.col(body)).alias("is_envelope"),
-        parsed.getField("meta").alias("meta"),
-        parsed.getField("results").alias("results"),
+        is_object.alias("is_envelope"),
+        F.when(is_object, parsed.getField("meta")).alias("meta"),
+        F.when(is_object, results).alias("results"),
     )
     return evaluated_once(df, others, envelope, "_envelope")
 
@@ -86,7 +92,7 @@ def envelope_fields(envelope: Column) -> dict[str, Column]:
         "meta": envelope.getField("meta"),
         "found": whole_number(envelope.getField("meta").getItem("found")),
         "n_results": F.when(results.isNotNull(), F.size(results)),
-        "results": F.transform(results, lambda element: F.to_json(element)),
+        "results": results,
     }
 
 
@@ -116,13 +122,10 @@ def explode_results(envelopes: DataFrame, results: str = "results") -> DataFrame
     element as JSON text. Pages without an array give no rows.
 
     ``envelopes`` holds ``results`` as JSON texts (from :func:`parse_envelope`
-    or a staged table) or the parsed ``_envelope`` of :func:`parsed_envelope`;
-    the latter is exploded first and each element written out after, so the
-    texts are built once.
+    or a staged table) or the parsed ``_envelope`` of :func:`parsed_envelope`.
     """
     if "_envelope" in envelopes.columns:
         others = [c for c in envelopes.columns if c != "_envelope"]
-        exploded = envelopes.select(*others, F.posexplode(F.col("_envelope.results")).alias("pos", "_element"))
-        return exploded.select(*others, "pos", F.to_json(F.col("_element")).alias("record"))
+        return envelopes.select(*others, F.posexplode(F.col("_envelope.results")).alias("pos", "record"))
     others = [c for c in envelopes.columns if c not in (results, "meta", "found", "n_results")]
     return envelopes.select(*others, F.posexplode(F.col(results)).alias("pos", "record"))

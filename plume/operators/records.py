@@ -76,9 +76,16 @@ def parse_measurement(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace ``payload`` by ``json``, the payload parsed with the typed schema.
 
     Malformed text gives a struct of nulls, a null or empty payload a null
-    struct, and no row is ever dropped (see :func:`parse_object`).
+    struct, and no row is ever dropped (see :func:`parse_object`). Coordinates
+    that aren't all numbers, and dates with a null in them, are null.
     """
-    return evaluated_once(df, _others(df, payload), typed_json(F.col(payload)), "json")
+    parsed = evaluated_once(df, _others(df, payload), typed_json(F.col(payload)), "json")
+    numbers = F.col("json.coordinates")
+    usable = F.forall(F.map_values(numbers), lambda x: x.isNotNull() & ~F.isnan(x))
+    texts = F.col("json.date")
+    written = F.forall(F.map_values(texts), lambda x: x.isNotNull())
+    checked = F.col("json").withField("coordinates", F.when(usable, numbers)).withField("date", F.when(written, texts))
+    return parsed.withColumn("json", checked)
 
 
 def parse_measurement_loose(df: DataFrame, payload: str = "payload") -> DataFrame:

@@ -16,7 +16,8 @@ def scratch_root(spark: SparkSession) -> str:
 
     Stream checkpoints, staged tables and output tables live below it so that
     any executor, and a restarted driver, can reach them. When the setting is
-    absent (a local session) a fresh local folder is made and registered.
+    absent, a local session gets a fresh local folder; a cluster gets an error,
+    since its machines do not see each other's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -25,6 +26,8 @@ def scratch_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
         root = tempfile.mkdtemp(prefix="plume-")
         log.warning("spark.checkpoint.dir is unset; using the local folder %s", root)
         try:

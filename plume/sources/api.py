@@ -17,6 +17,7 @@ answer came), never exceptions.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -138,8 +139,11 @@ def urllib_get(url: str, timeout: float) -> tuple[int | None, str | None]:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as error:
-        return error.code, error.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+        try:
+            return error.code, error.read().decode("utf-8", errors="replace")
+        except (http.client.HTTPException, OSError):
+            return error.code, None
+    except (http.client.HTTPException, OSError):  # URLError and timeouts are OSErrors
         return None, None
 
 

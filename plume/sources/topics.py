@@ -143,7 +143,19 @@ class TopicFolder:
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages`` (``value``, optional ``key`` and ``headers``).
         A failed write raises and fails the job."""
-        self._stored(messages).write.mode("append").parquet(self.path)
+        stored = self._stored(messages)
+        if not {"partition", "offset"} <= set(messages.columns):
+            stored = stored.withColumn("offset", F.col("offset") + self._next_offset(messages.sparkSession))
+        stored.write.mode("append").parquet(self.path)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        """The first offset behind all stored ones, so that no publish repeats
+        the positions of an earlier one."""
+        try:
+            last = spark.read.parquet(self.path).agg(F.max("offset")).first()[0]
+        except AnalysisException:  # nothing is stored yet
+            return 0
+        return 0 if last is None else last + 1
 
     def publish_stream(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream of messages exactly once; call
