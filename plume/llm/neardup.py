@@ -22,10 +22,14 @@ from plume.llm.words import only, split_words, text_slices
 # Keys in each collection, and minhashes in a key. Two sets that share 80 % of
 # their union meet in some table with probability 0.9996, at 85 % 0.99995.
 KEYS, ROWS = 12, 3
-# Documents compared within one task at a time.
-BLOCK = 128
+# Documents compared within one task at a time: by shingle sets, and by sketches.
+BLOCK, SKETCHED = 128, 2048
 # Shingles compared at a time, so that memory does not grow with texts.
 COLUMNS = 1 << 14
+COMPARED = ("doc_id", "text", "sketch", "joined")
+# Sketches of a pair that is alike enough agree less than expected by this many
+# standard deviations about once in a million pairs.
+DEVIATIONS = 5
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -65,7 +69,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def signatures(docs: DataFrame, width: int, keys: int = KEYS, rows: int = ROWS) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the shingle set (``f1``,
-    ``f2``), and ``halves``: the ``keys`` keys of both collections."""
+    ``f2``), ``halves``: the ``keys`` keys of both collections, and ``sketch``: a
+    byte of every minhash."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = np.random.default_rng(7).integers(1, 2**63, 2 * keys * rows, np.int64).astype(np.uint64) * 2 + 1
@@ -75,6 +80,7 @@ def signatures(docs: DataFrame, width: int, keys: int = KEYS, rows: int = ROWS)
             full = np.flatnonzero(sizes)
             prints = np.zeros((2, len(sets)), np.uint64)
             halves = np.zeros((len(sets), 2 * keys), np.uint64)
+            sketches = np.zeros((len(sets), len(factors)), np.uint8)
             if len(full):
                 flat = np.concatenate(sets)
                 starts = np.cumsum(sizes[full]) - sizes[full]
@@ -84,6 +90,7 @@ def signatures(docs: DataFrame, width: int, keys: int = KEYS, rows: int = ROWS)
                 product = np.empty_like(flat)
                 for k, factor in enumerate(factors):
                     np.minimum.reduceat(np.multiply(flat, factor, out=product), starts, out=least[k])
+                sketches[full] = (least >> np.uint64(56) ^ least >> np.uint64(13)).astype(np.uint8).T
                 joined = least[0::rows]
                 for k in range(1, rows):
                     joined = _mixed(joined) + least[k::rows]
@@ -95,22 +102,31 @@ def signatures(docs: DataFrame, width: int, keys: int = KEYS, rows: int = ROWS)
                     "f1": prints[0].view(np.int64),
                     "f2": prints[1].view(np.int64),
                     "halves": pa.array(list(halves.view(np.int64)), pa.list_(pa.int64())),
+                    "sketch": [row.tobytes() for row in sketches],
                 }
             )
 
-    schema = "doc_id long, n_shingles long, f1 long, f2 long, halves array<long>"
+    schema = "doc_id long, n_shingles long, f1 long, f2 long, halves array<long>, sketch binary"
     return only(docs, "doc_id", "text").mapInArrow(sign, schema)
 
 
 def _meetings(signed: DataFrame, keys: int) -> DataFrame:
     """Links between each document and the smallest one in each of its tables'
-    buckets: as connected as all pairs in them, and only one for each document."""
-    table = F.explode(F.sequence(F.lit(0), F.lit(keys * keys - 1))).alias("t")
-    half = signed.select("doc_id", "halves", table)
-    first, second = F.get("halves", F.floor(F.col("t") / keys).cast("int")), F.get("halves", keys + F.col("t") % keys)
-    in_table = half.select(F.xxhash64("t", first, second).alias("key"), "doc_id")
-    least = F.min("doc_id").over(Window.partitionBy("key"))
-    return in_table.select(F.col("doc_id").alias("a"), least.alias("b")).filter("a != b").distinct()
+    buckets: as connected as all pairs in them, and only one for each document.
+
+    Two documents meet in a table only if they share a key of each collection, so
+    keys that one document alone has are dropped before the tables are formed."""
+    halves = signed.select("doc_id", F.posexplode("halves").alias("k", "half"))
+    common = halves.groupBy("k", "half").agg(F.count("*").alias("n")).filter("n > 1")
+    kept = halves.join(common, ["k", "half"], "left_semi")
+    key = F.struct("k", "half")
+    sides = [F.collect_list(F.when(side, key)).alias(name) for name, side in
+             (("one", F.col("k") < keys), ("two", F.col("k") >= keys))]
+    pairs = kept.groupBy("doc_id").agg(*sides).select("doc_id", "two", F.explode("one").alias("one"))
+    pairs = pairs.select("doc_id", "one", F.explode("two").alias("two"))
+    in_table = staged(pairs.select(F.xxhash64("one", "two").alias("key"), "doc_id"), "table-keys")
+    least = in_table.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
+    return in_table.join(least, "key").select(F.col("doc_id").alias("a"), "b").filter("a != b").distinct()
 
 
 def _linked(sets: list[np.ndarray], others: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +134,15 @@ def _linked(sets: list[np.ndarray], others: np.ndarray, percent: int) -> tuple[n
     numbers) and any. Shared shingles are counted as a matrix product."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(column, kind="stable")
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles of a single set are in no intersection.
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0) :]
     owner, column = owner[order], column[order]
     shared = np.zeros((len(others), len(sets)))
-    for low in range(0, int(column[-1]) + 1, COLUMNS):
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
-        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - low)), np.float32)
         has[owner[part], column[part] - low] = 1
         shared += has[others] @ has.T
     union = sizes[others][:, None] + sizes[None, :] - shared
@@ -132,63 +150,117 @@ def _linked(sets: list[np.ndarray], others: np.ndarray, percent: int) -> tuple[n
     return others[one], two
 
 
+def _similar(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that ask, and which rows may be alike with each of them by their
+    sketches, but aren't ``joined`` with it yet."""
+    sketches = np.array([np.frombuffer(x, np.uint8) for x in rows["sketch"].to_pylist()])
+    joined, asks = rows["joined"].to_numpy(), np.flatnonzero(rows["asks"].to_numpy())
+    agree = np.zeros((len(asks), len(sketches)), np.uint16)
+    for column in sketches.T.copy():
+        agree += column[asks, None] == column
+    n, p = sketches.shape[1], percent / 100
+    least = n * p - DEVIATIONS * (n * p * (1 - p)) ** 0.5
+    return asks, (agree >= least) & (joined[asks, None] != joined)
+
+
+def _smallest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows the first one that the links ``a``, ``b`` join it with."""
+    label = np.arange(n)
+    while True:
+        least, before = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
 def _compare(groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within each ``group``: between rows marked ``asks``
-    and any other."""
+    """Links (``a``, ``b``) that join what is alike within each ``group``, one a row
+    at most. Rows marked ``asks`` are compared with all that may be alike."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        ids = rows["doc_id"].to_numpy()
-        a = b = np.empty(0, np.int64)
-        asks = np.flatnonzero(rows["asks"].to_numpy())
-        if len(ids) > 1 and len(asks):
-            sets = shingle_sets(rows["text"].combine_chunks(), width)
-            one, two = _linked(sets, asks, percent)
-            a, b = ids[one], ids[two]
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+        rows = rows.sort_by("doc_id").combine_chunks()
+        asks, similar = _similar(rows, percent)
+        used = np.flatnonzero(np.bincount(asks[similar.any(axis=1)], minlength=rows.num_rows) + similar.any(axis=0))
+        ids = rows["doc_id"].to_numpy()[used]
+        if not len(used):
+            return pa.table({"a": ids, "b": ids})
+        sets = shingle_sets(rows["text"].combine_chunks().take(pa.array(used)), width)
+        one, two = _linked(sets, np.flatnonzero(np.isin(used, asks)), percent)
+        first = ids[_smallest(one, two, len(ids))]
+        return pa.table({"a": ids[first != ids], "b": first[first != ids]})
 
     return groups.groupBy("group").applyInArrow(compare, "a long, b long")
 
 
+def _narrowed(groups: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join what may be alike within each ``group`` by
+    sketches alone, one a row at most."""
+
+    def narrow(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id").combine_chunks()
+        asks, similar = _similar(rows, percent)
+        one, two = np.nonzero(similar)
+        ids = rows["doc_id"].to_numpy()
+        first = ids[_smallest(asks[one], two, len(ids))]
+        return pa.table({"a": ids[first != ids], "b": first[first != ids]})
+
+    return groups.groupBy("group").applyInArrow(narrow, "a long, b long")
+
+
 def _block(salt: int, blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(salt)), blocks)
 
 
+def _meeting(every: DataFrame, apart: DataFrame, size: int, columns: tuple[str, ...]) -> DataFrame:
+    """Groups of up to about ``2 * size`` rows in which each row of ``apart``, which
+    ``asks``, meets each row of ``every`` with the same ``component`` once."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("component").agg(F.ceil(F.count("*") / size).alias(name))
+
+    counts = staged(parts(every, "blocks").join(parts(apart, "chunks"), "component"), "block-counts")
+    every = every.select("component", *columns).join(counts, "component").withColumn("block", _block(4, F.col("blocks")))
+    apart = apart.select("component", *columns).join(counts, "component").withColumn("chunk", _block(5, F.col("chunks")))
+    every = every.select("*", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), F.lit(False).alias("asks"))
+    apart = apart.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.lit(True).alias("asks"))
+    group = F.struct("component", "block", "chunk").alias("group")
+    return every.select(group, *columns, "asks").unionByName(apart.select(group, *columns, "asks"))
+
+
 def near_duplicate_links(docs: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that join all near copies among documents of one cluster.
+    """Links that join all near copies among documents of one cluster. ``clusters``
+    has each document's ``id``, ``component`` and ``sketch``.
 
     Clusters of up to ``BLOCK`` documents are compared whole. Larger ones are cut
-    into blocks, three times at random, which joins most of their documents; what
-    is still apart from a cluster's largest group is compared with all the cluster
-    in blocks, so no link between groups is missed."""
+    into blocks, three times at random, which joins most copies of one text. What is
+    still apart from a cluster's largest group is held against all the cluster by
+    sketches, and by shingle sets where these are similar, so no link between groups
+    is missed."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = clusters.join(staged(sizes, "cluster-sizes"), "component")
     members = only(docs, "doc_id", "text").join(placed.withColumnRenamed("id", "doc_id"), "doc_id")
-    members = staged(members, "cluster-texts")
+    members = staged(members.withColumn("joined", F.col("doc_id")), "cluster-texts")
     large = members.filter("blocks > 1")
 
     def within(rows: DataFrame, salt: int) -> DataFrame:
-        group = F.struct("component", _block(salt, F.col("blocks")).alias("block"))
-        return _compare(rows.select(group.alias("group"), "doc_id", "text", F.lit(True).alias("asks")), width, percent)
+        group = F.struct("component", _block(salt, F.col("blocks")).alias("block")).alias("group")
+        return _compare(rows.select(group, *COMPARED, F.lit(True).alias("asks")), width, percent)
 
     links = staged(within(members, 1).unionByName(within(large, 2)).unionByName(within(large, 3)), "near-links")
     if large.isEmpty():
         return links
     joined = staged(connected_components(links), "near-groups").withColumnRenamed("component", "joined")
-    large = large.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    large = staged(large.withColumn("joined", F.coalesce("joined", "doc_id")), "large-clusters")
+    large = large.drop("joined").join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    large = staged(large.withColumn("joined", F.coalesce("joined", "doc_id")).drop("blocks"), "large-clusters")
     counts = large.groupBy("component", "joined").count()
     main = counts.groupBy("component").agg(F.max_by("joined", F.struct("count", "joined")).alias("main"))
     apart = large.join(F.broadcast(staged(main, "main-groups")), "component").filter("joined != main")
-    chunks = apart.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
-    chunks = staged(chunks, "chunks")
-    every = large.join(chunks, "component").select("*", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"))
-    every = every.withColumn("block", _block(4, F.col("blocks"))).withColumn("asks", F.lit(False))
-    asking = apart.join(chunks, "component").withColumn("chunk", _block(5, F.col("chunks")))
-    asking = asking.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
-    group = F.struct("component", "block", "chunk").alias("group")
-    sides = [x.select(group, "doc_id", "text", "asks") for x in (every, asking.withColumn("asks", F.lit(True)))]
-    return links.unionByName(_compare(sides[0].unionByName(sides[1]), width, percent))
+    sketched = _narrowed(_meeting(large, apart, SKETCHED, ("doc_id", "sketch", "joined")), percent)
+    similar = staged(connected_components(sketched), "similar-groups").withColumnRenamed("id", "doc_id")
+    large, apart = (rows.drop("component").join(similar, "doc_id") for rows in (large, apart))
+    return links.unionByName(_compare(_meeting(large, apart, BLOCK, COMPARED), width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, keys: int = KEYS) -> DataFrame:
@@ -205,8 +277,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, keys: in
     copies = full.groupBy("f1", "f2").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     copies = staged(copies.drop("n"), "copies")
     known = full.join(copies, ["f1", "f2"], "left").withColumn("first", F.coalesce("first", "doc_id"))
-    known = staged(known.select("doc_id", "first", "halves"), "firsts")
-    clusters = connected_components(_meetings(known.filter("doc_id = first"), keys))
+    known = staged(known.select("doc_id", "first", "halves", "sketch"), "firsts")
+    firsts = known.filter("doc_id = first")
+    clusters = connected_components(_meetings(firsts, keys))
+    clusters = clusters.join(firsts.select(F.col("doc_id").alias("id"), "sketch"), "id")
     links = near_duplicate_links(docs, staged(clusters, "clusters"), width, percent)
     groups = staged(connected_components(links), "groups").withColumnRenamed("id", "first")
     found = known.select("doc_id", "first").join(groups, "first", "left")
