@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from plume.llm.words import only, text_slices
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-# Encoded pieces that one task remembers; the table is emptied when full.
-MEMORY = 200_000
+# Encoded texts that one task remembers in each table, which is emptied when full:
+# about 100 MB.
+MEMORY = 500_000
 
 # White space as Unicode defines it, which is what byte-level splitting uses.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -77,6 +78,12 @@ class Codec:
                 self.parts[left + right] = left, right
                 self.matcher.add_word(left + right, left + right)
         self.matcher.make_automaton()
+        # Of each token: the longest other one that it begins with.
+        self.shorter = {
+            name: next((name[:k] for k in range(len(name) - 1, 0, -1) if name[:k] in self.rank), None)
+            for name in self.rank
+        }
+        self.pieces = Memo(lambda piece: ",".join(map(str, self.encode_piece(piece))))
         self.known = Memo(self._encode_chunk)
         self._offsets(letters)
 
@@ -124,26 +131,27 @@ class Codec:
         text = "".join([self.letters[b] for b in piece.encode()])
         if text in self.rank:
             return [self.ids[text]]
-        matches: list[list[str]] = [[] for _ in text]
-        for end, name in self.matcher.iter(text):
-            matches[end + 1 - len(name)].append(name)  # shorter ones end, and so come, first
+        # At each place the longest token not tried yet; longer ones end, and so come, later.
+        untried = {end + 1 - len(name): name for end, name in self.matcher.iter(text)}
         dead = bytearray(len(text) + 1)
         chosen: list[str] = []
         pos = 0
         while pos < len(text):
-            while matches[pos]:
-                name = matches[pos].pop()
-                if not dead[pos + len(name)] and (not chosen or self.fits(chosen[-1], name)):
-                    chosen.append(name)
-                    pos += len(name)
-                    break
+            name = untried[pos]
+            while name and (dead[pos + len(name)] or chosen and not self.fits(chosen[-1], name)):
+                name = self.shorter[name]
+            if name:
+                untried[pos] = self.shorter[name]
+                chosen.append(name)
+                pos += len(name)
             else:
+                untried[pos] = None
                 dead[pos] = 1
                 pos -= len(chosen.pop())
         return [self.ids[name] for name in chosen]
 
     def _encode_chunk(self, chunk: str) -> str:
-        return ",".join([str(i) for piece in self.split(chunk) for i in self.encode_piece(piece)])
+        return ",".join([self.pieces[piece] for piece in self.split(chunk)])
 
     def encode(self, text: str) -> str:
         """The text's token ids in decimal, joined by commas."""
