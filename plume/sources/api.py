@@ -206,21 +206,19 @@ class HttpPages:
 
         def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                statuses, bodies, times = [], [], []
-                for url in batch["url"]:
+                for poll_id, page, url in zip(batch["poll_id"], batch["page"], batch["url"]):
                     status, body = get_with_retries(get, url, timeout, retries, backoff)
-                    statuses.append(status)
-                    bodies.append(body)
-                    times.append(pd.Timestamp(time.time(), unit="s", tz="UTC").floor("ms"))
-                yield pd.DataFrame(
-                    {
-                        "poll_id": batch["poll_id"].astype("int64").to_numpy(),
-                        "page": batch["page"].astype("int32").to_numpy(),
-                        "status": pd.array(statuses, dtype="Int32"),
-                        "body": pd.array(bodies, dtype="string"),
-                        "fetched_at": pd.to_datetime(pd.Series(times, dtype="object"), utc=True),
-                    }
-                )
+                    fetched_at = pd.Timestamp(time.time(), unit="s", tz="UTC").floor("ms")
+                    # One page at a time, so a task holds a single body.
+                    yield pd.DataFrame(
+                        {
+                            "poll_id": pd.array([poll_id], dtype="int64"),
+                            "page": pd.array([page], dtype="int32"),
+                            "status": pd.array([status], dtype="Int32"),
+                            "body": pd.array([body], dtype="string"),
+                            "fetched_at": pd.Series([fetched_at]),
+                        }
+                    )
 
         fetched = (
             requests.select("poll_id", "page", "url")
