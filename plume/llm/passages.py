@@ -81,13 +81,13 @@ class Fenwick:
         return found
 
 
-def chain(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Chains of ``matches`` (place in one text, place in the other) as first and
-    last place in both. A match joins the chain that leaves it the highest score:
-    a seed's words less the cost of the gap."""
+def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Chains of ``matches`` (place in one text, place in the other), in order. A
+    match joins the chain that leaves it the highest score: a seed's words less the
+    cost of the gap. Each match is in one chain, the best that leads through it."""
     matches = sorted(set(matches))
     others = {y: k for k, y in enumerate(sorted({y for _, y in matches}), 1)}
-    tree, starts, scores, waiting = Fenwick(len(others)), [], [], []
+    tree, befores, scores, waiting = Fenwick(len(others)), [], [], []
     for i, (x, y) in enumerate(matches):
         while waiting and matches[waiting[0]][0] < x:  # only earlier places can come before
             j = waiting.pop(0)
@@ -96,48 +96,63 @@ def chain(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
         value -= GAP_COST * (x + y)
         near = before >= 0 and max(x - matches[before][0], y - matches[before][1]) <= MAX_GAP + SEED
         joins = near and value > 0
-        starts.append(starts[before] if joins else i)
+        befores.append(before if joins else -1)
         scores.append(SEED + (value if joins else 0))
         waiting.append(i)
-    ends: dict[int, int] = {}
-    for i, start in enumerate(starts):
-        if start not in ends or scores[i] >= scores[ends[start]]:
-            ends[start] = i
-    return [(*matches[a], *matches[b]) for a, b in ends.items()]
+    chains, free = [], [True] * len(matches)
+    for i in sorted(range(len(matches)), key=lambda i: -scores[i]):
+        found = []
+        while i >= 0 and free[i]:
+            free[i] = False
+            found.append(matches[i])
+            i = befores[i]
+        if found:
+            chains.append(found[::-1])
+    return chains
 
 
 def _chains(matches: DataFrame) -> DataFrame:
-    """Chains of each pair of documents; a document's matches come together."""
+    """Chains of each pair of documents, as the places ``xs`` and ``ys`` of their
+    matches; a document's matches come together."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, own, rows = None, [], []
         for batch in batches:
             for doc_id, other, x, y in zip(*(column.to_pylist() for column in batch.columns)):
                 if (doc_id, other) != pair:
-                    rows += [(*pair, *c) for c in chain(own)] if pair else []
+                    rows += [(*pair, *zip(*c)) for c in chain(own)] if pair else []
                     pair, own = (doc_id, other), []
                 own.append((x, y))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                 rows = []
         if pair:
-            rows = [(*pair, *c) for c in chain(own)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+            rows = [(*pair, *zip(*c)) for c in chain(own)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "other", "x", "y", "last_x", "last_y"]
+    names, types = ["doc_id", "other", "xs", "ys"], [pa.int64()] * 2 + [pa.list_(pa.int32())] * 2
     pairs = matches.select("doc_id", "other", "x", "y").repartition("doc_id", "other")
-    return pairs.sortWithinPartitions("doc_id", "other").mapInArrow(link, ", ".join(f"{n} long" for n in names))
+    schema = "doc_id long, other long, xs array<int>, ys array<int>"
+    return pairs.sortWithinPartitions("doc_id", "other").mapInArrow(link, schema)
 
 
-def _run(one: list[str], two: list[str]) -> tuple[int, int, int]:
+def _run(one: list[str], two: list[str], similarity: float) -> tuple[tuple[int, int, int], tuple[int, int, int]]:
     """How far two texts run alike from their start: words of each, and equal ones.
-    Past an edit they go on at the nearest place where two words agree again."""
-    i = j = same = end_one = end_two = 0
-    while i < len(one) and j < len(two):
-        if one[i] == two[j]:
-            i, j, same = i + 1, j + 1, same + 1
-            end_one, end_two = i, j
-            continue
+    Past an edit they go on at the nearest place where two words agree again. The
+    second result is the last place up to which they are as alike as asked."""
+    i = j = same = 0
+    end = good = (0, 0, 0)
+    while True:
+        before = i
+        while i < len(one) and j < len(two) and one[i] == two[j]:
+            i, j = i + 1, j + 1
+        if i > before:
+            same += i - before
+            end = i, j, same
+            if 2 * same >= similarity * (i + j):
+                good = end
+        if i == len(one) or j == len(two):
+            return end, good
         for skip in range(1, 2 * LOOK):
             at = [(d, skip - d) for d in range(skip + 1)] + [(skip, skip)]
             on = next((s for s in at if one[i + s[0] : i + s[0] + 2] == two[j + s[1] : j + s[1] + 2] != []), None)
@@ -145,8 +160,30 @@ def _run(one: list[str], two: list[str]) -> tuple[int, int, int]:
                 i, j = i + on[0], j + on[1]
                 break
         else:
-            break
-    return end_one, end_two, same
+            return end, good
+
+
+def _aligned(
+    one: list[str], two: list[str], matches: list[tuple[int, int]], min_words: int, similarity: float
+) -> Iterator[tuple[int, int, int, float]]:
+    """The passages along a chain of ``matches``: first word, words, first word in
+    the other text, similarity. Behind each place where the texts stop running alike,
+    the next match starts anew."""
+    done = stop = 0
+    for x, y in matches:
+        if x < stop:
+            continue
+        ways = zip(_run(one[x:], two[y:], similarity), _run(one[done:x][::-1], two[:y][::-1], similarity))
+        # The whole run, or what is alike enough of it on both sides of the match.
+        for ahead, behind in ways:
+            size, other_size, same = (p + q for p, q in zip(ahead, behind))
+            alike = 2 * same / max(1, size + other_size)
+            if alike >= similarity:
+                break
+        stop = x + ahead[0]
+        if size >= min_words and alike >= similarity:
+            yield x - behind[0], size, y - behind[1], alike
+            done = stop
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -166,20 +203,21 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
         "doc_id", F.col("first.doc_id").alias("other"), F.col("place").alias("x"), F.col("first.place").alias("y")
     )
     chains = _chains(matches).withColumn("chain", F.monotonically_increasing_id())
-    chains = staged(chains.filter(F.col("last_x") - F.col("x") + 2 * MARGIN + SEED >= min_words), "chains")
+    length = F.element_at("xs", -1) - F.element_at("xs", 1)
+    chains = staged(chains.filter(length + 2 * MARGIN + SEED >= min_words), "chains")
 
-    def side(doc: str, first: str, last: str, name: str) -> DataFrame:
-        begin = F.greatest(F.col(first) - MARGIN, F.lit(0))
-        size = F.col(last) + SEED + MARGIN - begin
+    def side(doc: str, places: str, name: str) -> DataFrame:
+        begin = F.greatest(F.element_at(places, 1) - MARGIN, F.lit(0))
+        size = F.element_at(places, -1) + SEED + MARGIN - begin
         return chains.select(
-            "chain", F.lit(name).alias("side"), F.col(doc).alias("doc_id"), begin.cast("int").alias("begin"),
-            (F.col(first) - begin).cast("int").alias("anchor"), size.cast("int").alias("size"),
+            "chain", F.lit(name).alias("side"), F.col(doc).alias("doc_id"), begin.alias("begin"),
+            F.col(places).alias("places"), size.alias("size"),
         )
 
-    wanted = side("doc_id", "x", "last_x", "one").unionByName(side("other", "y", "last_y", "two"))
+    wanted = side("doc_id", "xs", "one").unionByName(side("other", "ys", "two"))
     words = F.slice(F.split(F.trim("text", F.lit(BLANKS)), SPACE), F.col("begin") + 1, F.col("size"))
     cut = only(docs, "doc_id", "text").join(wanted, "doc_id").select(
-        "chain", F.struct("side", "doc_id", "begin", "anchor", F.array_join(words, " ").alias("words")).alias("part")
+        "chain", F.struct("side", "doc_id", "begin", "places", F.array_join(words, " ").alias("words")).alias("part")
     )
     pairs = cut.groupBy("chain").agg(F.sort_array(F.collect_list("part")).alias("parts"))
 
@@ -188,13 +226,10 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
             rows = []
             for one, two in batch["parts"].to_pylist():
                 a, b = (part["words"].translate(LOWER).split(" ") for part in (one, two))
-                x, y = one["anchor"], two["anchor"]
-                ahead, behind = _run(a[x:], b[y:]), _run(a[:x][::-1], b[:y][::-1])
-                size, other_size, same = (p + q for p, q in zip(ahead, behind))
-                alike = 2 * same / max(1, size + other_size)
-                if size >= min_words and alike >= similarity:
-                    places = one["begin"] + x - behind[0], size, two["doc_id"], two["begin"] + y - behind[1]
-                    rows.append((one["doc_id"], *places, alike))
+                begin, other_begin = one["begin"], two["begin"]
+                matches = [(x - begin, y - other_begin) for x, y in zip(one["places"], two["places"])]
+                for x, size, y, alike in _aligned(a, b, matches, min_words, similarity):
+                    rows.append((one["doc_id"], begin + x, size, two["doc_id"], other_begin + y, alike))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 

@@ -64,6 +64,18 @@ def test_shared_passages_are_found_and_cut(spark):
     assert all(left[i] == texts[i] for i in (0, 1, 2, 4))
 
 
+def found_passages(spark, texts):
+    rows = passages.shared_passages(table(spark, [" ".join(text) for text in texts])).collect()
+    return sorted((r["doc_id"], r["other_id"], r["first_word"], r["n_words"]) for r in rows)
+
+
+def test_passages_behind_a_gap_are_found(spark):
+    """Also when what comes before the gap is too short to be listed."""
+    one, two, short = words("one", 60), words("two", 60), words("short", 30)
+    texts = [one + words(1, 20) + two, one + words(2, 20) + two, short + words(3, 20) + one[::-1], short + words(4, 20) + one[::-1]]
+    assert found_passages(spark, texts) == [(1, 0, 0, 60), (1, 0, 80, 60), (3, 2, 50, 60)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.normal(c, 0.1, (150, 4)) for c in range(-2, 3)])
