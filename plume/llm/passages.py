@@ -33,6 +33,17 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
+def _thinned(places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """``places`` without those between two of the same seed in one window: a text
+    that says one word over and over has that seed at every place."""
+    kept = [0]
+    for k in range(1, len(places)):
+        around = k + 1 < len(places) and seeds[kept[-1]] == seeds[k] == seeds[k + 1]
+        if not around or places[k + 1] - places[kept[-1]] > CHOICE:
+            kept.append(k)
+    return places[kept]
+
+
 def _seeds(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -50,8 +61,8 @@ def _seeds(docs: DataFrame) -> DataFrame:
                 if len(own):
                     windows = sliding_window_view(own, min(CHOICE, len(own)))
                     place = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-                    # A text that repeats a seed counts once, at its first place.
-                    place = np.sort(place[np.unique(own[place], return_index=True)[1]])
+                    if (own[place[1:]] == own[place[:-1]]).any():
+                        place = _thinned(place, own[place])
                     ids.append(np.full(len(place), doc_id)), places.append(place), seeds.append(own[place])
             if ids:
                 columns = [np.concatenate(x) for x in (ids, places, seeds)]

@@ -76,6 +76,15 @@ def test_passages_behind_a_gap_are_found(spark):
     assert found_passages(spark, texts) == [(1, 0, 0, 60), (1, 0, 80, 60), (3, 2, 50, 60)]
 
 
+def test_repeated_passages_are_found_at_each_place(spark):
+    passage, lines = words("shared", 60), words("line", 31) * 5
+    found = found_passages(spark, [passage + words(1, 9), passage + words(2, 90) + passage, lines, lines, ["la"] * 300, ["la"] * 300])
+    assert found[:2] == [(1, 0, 0, 60), (1, 0, 150, 60)]
+    for doc, size in ((3, 155), (5, 300)):
+        covered = {i for d, other, first, n in found if (d, other) == (doc, doc - 1) for i in range(first, first + n)}
+        assert covered == set(range(size))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.normal(c, 0.1, (150, 4)) for c in range(-2, 3)])
