@@ -1,7 +1,8 @@
 """Passages that documents share, found by collinear chaining.
 
 Sampled runs of words (seeds) that several documents hold are matched with the
-first document that holds them. Matches that keep their order in both documents are
+first document that holds them, and so are neighbouring seeds whose first holders
+differ, taken together. Matches that keep their order in both documents are
 chained at the lowest gap cost, with the best chain so far looked up in a Fenwick
 tree. Aligning the words around each chain gives the passage, small edits included.
 """
@@ -13,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
-from plume.llm.rules import BLANKS, SPACE
 from plume.llm.tables import staged
 from plume.llm.words import only, split_words, text_slices
 
@@ -30,7 +31,6 @@ GAP_COST, MAX_GAP = 0.1, 64
 MARGIN, LOOK = 48, 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def _thinned(places: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -73,6 +73,47 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return only(docs, "doc_id", "text").mapInArrow(sample, "doc_id long, place int, seed long")
 
 
+def _first_holders(seeds: DataFrame, label: str) -> DataFrame:
+    """Each ``seed`` that several documents hold, at each ``place`` (``x``) but the
+    first, with that one: the smallest document (``other``) and its first place (``y``)."""
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    shared = seeds.groupBy("seed").agg(first, F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    shared = staged(shared.select("seed", "first"), label)
+    found = seeds.join(shared, "seed").filter(F.struct("doc_id", "place") > F.col("first"))
+    return found.select(
+        "doc_id", F.col("first.doc_id").alias("other"), F.col("place").alias("x"), F.col("first.place").alias("y"), "seed"
+    )
+
+
+def _joined_seeds(matches: DataFrame, min_words: int) -> DataFrame:
+    """Neighbouring seeds joined into longer ones, up to the length of a passage,
+    where their first holders don't hold them side by side: lines that are all known
+    from elsewhere can still form a passage that is new as a whole."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["found"]
+            doc = np.repeat(batch["doc_id"].to_numpy(), np.diff(lists.offsets.to_numpy()))
+            x, seed, other, y = (column.to_numpy() for column in lists.flatten().flatten())
+            near = (doc[1:] == doc[:-1]) & (np.diff(x) <= CHOICE)
+            parted = (other[1:] != other[:-1]) | (np.diff(y) != np.diff(x))
+            key, start, apart = seed.view(np.uint64), np.arange(len(doc)), np.zeros(len(doc), bool)
+            for step in range(1, len(doc)):
+                on = start + step < len(doc)
+                on[on] = near[start[on] + step - 1]
+                on[on] = x[start[on] + step] - x[start[on]] + SEED <= min_words + CHOICE
+                start, key, apart = start[on], key[on], apart[on]
+                if not len(start):
+                    break
+                key = (key ^ (key >> np.uint64(29))) * MIX + seed.view(np.uint64)[start + step]
+                apart = apart | parted[start + step - 1]
+                columns = doc[start[apart]], x[start[apart]], key[apart].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "place", "seed"])
+
+    found = F.sort_array(F.collect_list(F.struct("x", "seed", "other", "y"))).alias("found")
+    return matches.groupBy("doc_id").agg(found).mapInArrow(join, "doc_id long, place int, seed long")
+
+
 class Fenwick:
     """The best entry (a value and who has it) among all places up to a given one."""
 
@@ -147,6 +188,18 @@ def _chains(matches: DataFrame) -> DataFrame:
     return pairs.sortWithinPartitions("doc_id", "other").mapInArrow(link, schema)
 
 
+def _spaced(docs: DataFrame) -> DataFrame:
+    """Each text's ``words`` in lower case (A-Z), with one space between them."""
+
+    def space(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = pc.ascii_trim_whitespace(pc.ascii_lower(batch["text"]))
+            words = pc.binary_join(pc.ascii_split_whitespace(texts), " ")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], words], ["doc_id", "words"])
+
+    return only(docs, "doc_id", "text").mapInArrow(space, "doc_id long, words string")
+
+
 def _run(one: list[str], two: list[str], similarity: float) -> tuple[tuple[int, int, int], tuple[int, int, int]]:
     """How far two texts run alike from their start: words of each, and equal ones.
     Past an edit they go on at the nearest place where two words agree again. The
@@ -207,12 +260,9 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     short texts share nothing. ``doc_id`` must be unique.
     """
     seeds = staged(_seeds(docs), "seeds")
-    first = F.min(F.struct("doc_id", "place")).alias("first")
-    shared = seeds.groupBy("seed").agg(first, F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    shared = staged(shared.select("seed", "first"), "shared-seeds")
-    matches = seeds.join(shared, "seed").filter("doc_id > first.doc_id").select(
-        "doc_id", F.col("first.doc_id").alias("other"), F.col("place").alias("x"), F.col("first.place").alias("y")
-    )
+    matches = staged(_first_holders(seeds, "shared-seeds"), "matches")
+    longer = _first_holders(staged(_joined_seeds(matches, min_words), "joined-seeds"), "shared-joined-seeds")
+    matches = matches.unionByName(longer).filter("doc_id > other")
     chains = _chains(matches).withColumn("chain", F.monotonically_increasing_id())
     length = F.element_at("xs", -1) - F.element_at("xs", 1)
     chains = staged(chains.filter(length + 2 * MARGIN + SEED >= min_words), "chains")
@@ -226,9 +276,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
         )
 
     wanted = side("doc_id", "xs", "one").unionByName(side("other", "ys", "two"))
-    words = F.slice(F.split(F.trim("text", F.lit(BLANKS)), SPACE), F.col("begin") + 1, F.col("size"))
-    cut = only(docs, "doc_id", "text").join(wanted, "doc_id").select(
-        "chain", F.struct("side", "doc_id", "begin", "places", F.array_join(words, " ").alias("words")).alias("part")
+    # Counting spaces is much cheaper than splitting a text again for each chain.
+    before = F.expr("if(begin = 0, 0, length(substring_index(words, ' ', begin)) + 1)")
+    words = F.expr("substring_index(words, ' ', begin + size)").substr(before + 1, F.length("words"))
+    cut = _spaced(docs).join(wanted, "doc_id").select(
+        "chain", F.struct("side", "doc_id", "begin", "places", words.alias("words")).alias("part")
     )
     pairs = cut.groupBy("chain").agg(F.sort_array(F.collect_list("part")).alias("parts"))
 
@@ -236,7 +288,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
         for batch in batches:
             rows = []
             for one, two in batch["parts"].to_pylist():
-                a, b = (part["words"].translate(LOWER).split(" ") for part in (one, two))
+                a, b = (part["words"].split(" ") for part in (one, two))
                 begin, other_begin = one["begin"], two["begin"]
                 matches = [(x - begin, y - other_begin) for x, y in zip(one["places"], two["places"])]
                 for x, size, y, alike in _aligned(a, b, matches, min_words, similarity):

@@ -85,6 +85,19 @@ def test_repeated_passages_are_found_at_each_place(spark):
         assert covered == set(range(size))
 
 
+def test_passages_of_lines_known_from_elsewhere_are_found(spark):
+    """Each pair of texts shares lines that earlier texts hold apart."""
+    texts, want = [], []
+    for k in range(0, 80, 8):
+        lines = [words(f"{k}-{i}", n) for i, n in enumerate((30, 30, 16, 16, 16))]
+        texts += [lines[0], lines[1], lines[2] + lines[3], lines[3] + lines[4]]
+        for part in (lines[:2], lines[2:]):
+            want.append((len(texts) + 1, len(texts), 5, sum(map(len, part))))
+            texts += [words(f"{k}-{len(texts)}", 5) + sum(part, []) for _ in range(2)]
+            texts[-1] = words(f"{k}+{len(texts)}", 5) + texts[-1][5:]
+    assert found_passages(spark, texts) == want
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     points = np.concatenate([rng.normal(c, 0.1, (150, 4)) for c in range(-2, 3)])
