@@ -68,10 +68,12 @@ def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All documents packed into training sequences. Texts that are equal but for
-    case form a duplicate cluster."""
-    docs = table(spark, table_dir, "documents")
-    return packing.pack_documents(docs.withColumn("cluster", F.xxhash64(F.lower("text"))))
+    """All documents packed into training sequences. Near copies, by two-word
+    shingles in lower case, form a duplicate cluster."""
+    docs = table(spark, table_dir, "documents").select("doc_id", "text", "source")
+    groups = neardup.near_duplicates(docs.withColumn("text", F.lower("text")), width=2)
+    clusters = groups.select("doc_id", F.col("component_id").alias("cluster"))
+    return packing.pack_documents(staged(docs.join(clusters, "doc_id", "left"), "clustered-texts"))
 
 
 def quality_rules(spark: SparkSession, table_dir: str) -> DataFrame:

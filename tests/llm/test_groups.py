@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from plume.llm import neardup, packing, passages, vectors
+from plume.llm import jobs, neardup, packing, passages, vectors
 from plume.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, cluster long, b string"
@@ -124,6 +124,14 @@ def test_packing_keeps_every_word_and_no_conflict(spark):
         assert len({i % 3 for i in r["doc_ids"]}) == len(r["doc_ids"])
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    copy = words("copy", 60)
+    texts = [copy, copy[:30] + ["edit"] + copy[31:], words("other", 60)]
+    table(spark, [" ".join(text) for text in texts]).write.parquet(f"{scratch}/documents.parquet")
+    packed = [set(r["doc_ids"]) for r in jobs.packed_sequences(spark, scratch).collect()]
+    assert sorted(map(len, packed)) == [1, 2] and {0, 1} not in packed
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     sizes, sources = [60, 50, 40, 30], ["a", "b", "a", "c"]
     assert packing.best_fit(sizes, sources, [None] * 4, 100) == [0, 1, 1, 0]
