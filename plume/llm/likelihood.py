@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 from plume.llm.tables import staged
 from plume.llm.words import split_words, text_slices
 
-# Longest piece in the lattice, in bytes, and passes of re-estimation.
-LONGEST, ROUNDS = 16, 2
+# Passes of re-estimation.
+ROUNDS = 2
 # Words that are laid side by side, at most, counted in bytes.
 LATTICE_BYTES = 1 << 19
 PACK_BYTES = 32 << 20
@@ -45,7 +45,7 @@ class Lattice:
         for number, piece in enumerate(pieces):
             node = 0
             # White space is found at the start of a word only.
-            if 0 < len(piece) <= LONGEST and len(piece[1:].split()) <= 1 and not piece[1:2].isspace():
+            if piece and len(piece[1:].split()) <= 1 and not piece[1:2].isspace():
                 for byte in piece:
                     if byte not in children[node]:
                         children[node][byte] = len(children)
@@ -64,7 +64,7 @@ class Lattice:
         found = []
         for start in range(words.shape[1]):
             rows, node = np.arange(len(words)), np.zeros(len(words), np.int32)
-            for size in range(1, min(LONGEST, words.shape[1] - start) + 1):
+            for size in range(1, words.shape[1] - start + 1):
                 node = self.next[node, words[rows, start + size - 1]]
                 on = np.flatnonzero(node)
                 if not len(on):

@@ -142,6 +142,15 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(np.exp(found), [total(b" " + w.encode()) for w in words])
 
 
+def test_long_pieces_are_in_the_lattice():
+    import numpy as np
+    import pyarrow as pa
+
+    pieces = [b" ", b"a", b" " + b"a" * 20]
+    found = likelihood.word_log_probabilities(likelihood.Lattice(pieces), np.log([0.25, 0.25, 0.5]), pa.array(["a" * 20]))
+    assert np.allclose(np.exp(found), [0.5 + 0.25**21])
+
+
 def test_likelihoods_of_odd_rows(docs):
     from pyspark.sql import functions as F
 
