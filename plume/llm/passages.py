@@ -258,6 +258,10 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     at least ``similarity``. Words are compared in lower case (A-Z) and counted from
     0. The first document that holds a passage isn't listed for it. Null, empty and
     short texts share nothing. ``doc_id`` must be unique.
+
+    Passages may overlap. An edited passage is sure to be matched only if 19 words in
+    a row are unchanged. With words replaced at random places, 3 % of 60-word passages
+    are missed at similarity 0.9, and 39 % at 0.8.
     """
     seeds = staged(_seeds(docs), "seeds")
     matches = staged(_first_holders(seeds, "shared-seeds"), "matches")
