@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from plume.llm import bpe, language, likelihood, neardup, packing, passages, pii, quality, rules, vectors
+from plume.llm import bpe, clusters, language, licenses, likelihood, neardup
+from plume.llm import packing, passages, pii, quality, rules, vectors
 from plume.llm.tables import staged, table
 from plume.llm.words import bucket
 
@@ -85,3 +86,30 @@ def token_digests(spark: SparkSession, table_dir: str, tokenizer_dir: str | None
     """Every document encoded into tokens and decoded again."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return bpe.encode_documents(table(spark, table_dir, "documents"), os.path.join(folder, TOKENIZER))
+
+
+def embedding_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every embedding's cluster, of forty."""
+    return clusters.cluster_vectors(table(spark, table_dir, "embeddings"))
+
+
+def license_notices(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's licenses: where license phrases stand, their labels, and
+    those of all notices found. The score is the largest share of a notice found."""
+    found = licenses.license_scans(table(spark, table_dir, "documents"))
+    phrases = F.filter("found", lambda x: x["phrase"] & x["label"].isin([p.label for p in licenses.PHRASES]))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda x: x["label"]))), ",")
+
+    starts = F.transform(phrases, lambda x: x["first_word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"),
+    )
