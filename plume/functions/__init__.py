@@ -1,7 +1,14 @@
 """Column expressions shared by the operators. All of them are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from plume.functions.json import decimal_text_to_double, is_json_object, whole_number
+from plume.functions.json import (
+    decimal_text_to_double,
+    is_json_object,
+    sealed_json,
+    sealed_reading,
+    seals_object,
+    whole_number,
+)
 from plume.functions.text import describe, request_url
 from plume.functions.time import instant_literal, parse_instant, utc_second_text
 
@@ -12,6 +19,9 @@ __all__ = [
     "is_json_object",
     "parse_instant",
     "request_url",
+    "sealed_json",
+    "sealed_reading",
+    "seals_object",
     "utc_second_text",
     "whole_number",
 ]

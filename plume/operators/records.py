@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plume.functions import decimal_text_to_double, describe, is_json_object
+from plume.functions import (
+    decimal_text_to_double,
+    describe,
+    is_json_object,
+    sealed_json,
+    sealed_reading,
+    seals_object,
+)
 from plume.schemas import (
     LOOSE_SCHEMA,
     MESSAGE_FIELD_ORDER,
@@ -51,47 +58,41 @@ def null_struct_fields(schema: StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def parse_object(payload: Column, schema: StructType) -> Column:
-    """``payload`` parsed with ``schema`` if it is one JSON object.
+def parse_reading(
+    df: DataFrame, payload: str, schema: StructType, name: str, unreadable: Column | None = None
+) -> DataFrame:
+    """Replace ``payload`` by ``name``, the reading it holds as a struct of ``schema``.
 
-    Inside an object, a field of the wrong type is null and the others are
-    kept. Anything that is not one object (malformed or cut-off text, an
-    array, a bare value) gives a struct of nulls, so a cut-off message never
-    passes off its first fields as a reading. A null or empty payload gives a
-    null struct.
+    All parses of readings go through here, so they share the field rules of
+    :func:`plume.functions.json.sealed_reading`. Anything that is not exactly one JSON
+    object (malformed or cut-off text, an array, a bare value) gives ``unreadable``, by
+    default a struct of nulls, so a cut-off message never passes off its first fields as
+    a reading. A null or empty payload gives a null struct, and no row is dropped. An
+    object that repeats a name is parsed apart, with the last value of each name and
+    looser types.
     """
-    return (
-        F.when(is_json_object(payload), F.from_json(payload, schema))
-        .when(payload.isNull() | (payload == F.lit("")), F.lit(None).cast(schema))
-        .otherwise(null_struct_fields(schema))
+    text, sealed = F.col(payload), F.col("_sealed")
+    parsed = evaluated_once(df, df.columns, sealed_json(text), "_sealed")
+    if unreadable is None:
+        unreadable = null_struct_fields(schema)
+    reading = (
+        F.when(seals_object(sealed, text), sealed_reading(sealed, schema))
+        .when(is_json_object(text), F.from_json(text, schema))
+        .when(F.coalesce(text, F.lit("")) != "", unreadable)
     )
-
-
-def typed_json(payload: Column) -> Column:
-    """``payload`` parsed with the typed reading schema."""
-    return parse_object(payload, TYPED_SCHEMA)
+    return evaluated_once(parsed, _others(df, payload), reading, name)
 
 
 def parse_measurement(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Replace ``payload`` by ``json``, the payload parsed with the typed schema.
-
-    Malformed text gives a struct of nulls, a null or empty payload a null
-    struct, and no row is ever dropped (see :func:`parse_object`). Coordinates
-    that aren't all numbers, and dates with a null in them, are null.
-    """
-    parsed = evaluated_once(df, _others(df, payload), typed_json(F.col(payload)), "json")
-    numbers = F.col("json.coordinates")
-    usable = F.forall(F.map_values(numbers), lambda x: x.isNotNull() & ~F.isnan(x))
-    texts = F.col("json.date")
-    written = F.forall(F.map_values(texts), lambda x: x.isNotNull())
-    checked = F.col("json").withField("coordinates", F.when(usable, numbers)).withField("date", F.when(written, texts))
-    return parsed.withColumn("json", checked)
+    """Replace ``payload`` by ``json``, the payload parsed with the typed schema (see
+    :func:`parse_reading`)."""
+    return parse_reading(df, payload, TYPED_SCHEMA, "json")
 
 
 def parse_measurement_loose(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace ``payload`` by ``measurement_data``, parsed with the loose
     schema: value kept as text, coordinates as 32-bit floats, result nested."""
-    return evaluated_once(df, _others(df, payload), parse_object(F.col(payload), LOOSE_SCHEMA), "measurement_data")
+    return parse_reading(df, payload, LOOSE_SCHEMA, "measurement_data")
 
 
 def check_reading_type(schema: StructType, expected: StructType = TYPED_SCHEMA) -> None:
@@ -119,46 +120,21 @@ def flatten_measurement(df: DataFrame, parsed: str = "json") -> DataFrame:
     return flat
 
 
-def conform_value(value_text: Column, is_object: Column, missing_value: float | None) -> Column:
-    """The typed producer's value rule over a value read as text.
-
-    A missing or null value becomes ``missing_value``; numbers and text that
-    spells a decimal number, NaN or Infinity become that double; other text
-    becomes null; a record that is not an object keeps a null value.
-    """
-    missing = F.lit(missing_value).cast("double")
-    return (
-        F.when(~is_object, F.lit(None).cast("double"))
-        .when(value_text.isNull(), missing)
-        .otherwise(decimal_text_to_double(value_text))
-    )
-
-
 def conform_measurement(records: DataFrame, record: str = "record", missing_value: float | None = 0.0) -> DataFrame:
     """Bind raw API records (JSON text in ``record``) to the eight typed fields.
 
-    Unknown fields are dropped, names match case-sensitively and text is kept
-    as written. ``value`` follows :func:`conform_value`; the default 0.0 for a
-    missing value is what a primitive double field gives, and ``None`` keeps it
-    null instead.
+    Unknown fields are dropped, names match case-sensitively and text is kept as
+    written. A missing or null ``value`` becomes ``missing_value``: the default 0.0 is
+    what a primitive double field gives, ``None`` keeps it null. Numbers and text that
+    spells a decimal number, NaN or Infinity become that double; other text becomes
+    null. A record that is not an object keeps a null value.
     """
-    raw = F.from_json(F.col(record), RAW_RECORD_SCHEMA)
-    is_object = is_json_object(F.col(record))
-    parsed = evaluated_once(
-        records, _others(records, record), F.struct(raw.alias("raw"), is_object.alias("is_object")), "_parsed"
-    ).select(
-        *_others(records, record),
-        F.col("_parsed.raw").alias("_raw"),
-        F.col("_parsed.is_object").alias("_is_object"),
-    )
-    fields = []
-    for name in READING_FIELDS:
-        if name == "value":
-            column = conform_value(F.col("_raw.value"), F.col("_is_object"), missing_value)
-        else:
-            column = F.when(F.col("_is_object"), F.col("_raw").getField(name))
-        fields.append(column.alias(name))
-    return parsed.select(*_others(records, record), *fields)
+    keep = _others(records, record)
+    raw, text = F.col("_raw"), F.col("_raw.value")
+    parsed = parse_reading(records, record, RAW_RECORD_SCHEMA, "_raw", F.lit(None).cast(RAW_RECORD_SCHEMA))
+    value = F.when(text.isNull(), F.lit(missing_value).cast("double")).otherwise(decimal_text_to_double(text))
+    fields = {name: raw.getField(name) for name in READING_FIELDS} | {"value": F.when(raw.isNotNull(), value)}
+    return parsed.select(*keep, *[column.alias(name) for name, column in fields.items()])
 
 
 def measurement_json() -> Column:

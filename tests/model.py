@@ -18,9 +18,10 @@ import numpy as np
 OPEN = object()
 FIELDS = ("location", "parameter", "date", "coordinates", "unit", "country", "city", "value")
 TEXT = ("location", "parameter", "unit", "country", "city")
-DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$")
+NAMED = ("NaN", "Infinity", "-Infinity")
+DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z|^[+-]?(NaN|Infinity)\Z")
 INSTANT = re.compile(
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\Z"
 )
 
 
@@ -70,7 +71,7 @@ def date_field(v):
     if v is None:
         return None
     if isinstance(v, dict):
-        return dict(v) if all(isinstance(x, str) for x in v.values()) else OPEN
+        return dict(v) if all(isinstance(x, str) for x in v.values()) else None
     return None
 
 
@@ -80,8 +81,8 @@ def coordinates_field(v, width):
     if isinstance(v, dict):
         if all(_is_number(x) for x in v.values()):
             return {k: width(x) for k, x in v.items()}
-        if any(isinstance(x, str) and x in ("NaN", "Infinity", "-Infinity") for x in v.values()):
-            return OPEN
+        if width is float and all(_is_number(x) or x in NAMED for x in v.values()):
+            return {k: float(x) for k, x in v.items()}
         return None
     return None
 
@@ -89,9 +90,9 @@ def coordinates_field(v, width):
 def typed_value(v):
     if _is_number(v):
         return float(v)
-    if v == "NaN":
-        return float("nan")
-    if isinstance(v, str) and v in ("Infinity", "-Infinity", "+INF", "-INF", "+Infinity"):
+    if v in NAMED:
+        return float(v)
+    if isinstance(v, str) and v in ("+INF", "-INF", "+Infinity"):
         return OPEN
     return None
 

@@ -15,6 +15,7 @@ from plume.plans.quarantine import unparsable_messages
 from plume.session import scratch_root
 from plume.sources import TopicFolder
 from plume.sources.api import urllib_get
+from tests import model
 
 # All texts are made up for the test.
 OBJECTS = [
@@ -56,11 +57,45 @@ def test_a_repeated_key_keeps_the_page(spark):
     assert ops.explode_results(pages).count() == 2
 
 
-@pytest.mark.parametrize("coordinates", ['{"latitude":null}', '{"latitude":"NaN"}'])
-def test_coordinates_hold_numbers_or_are_null(spark, coordinates):
-    payload = spark.createDataFrame([(f'{{"coordinates":{coordinates},"city":"x"}}',)], "payload string")
-    reading = ops.parse_measurement(payload).first()["json"]
-    assert reading["coordinates"] is None and reading["city"] == "x"
+NAN, INFINITE = float("nan"), float("inf")
+
+
+@pytest.mark.parametrize(
+    "field, typed, loose, conformed",
+    [
+        ('"date":{"utc":5}', None, None, None),
+        ('"date":{"utc":null}', None, None, None),
+        ('"date":"{\\"utc\\":\\"x\\"}"', None, None, None),
+        ('"date":{"utc":"a \\"b\\": 5","x":""}', *[{"utc": 'a "b": 5', "x": ""}] * 3),
+        ('"coordinates":{"latitude":"NaN","longitude":1}', {"latitude": NAN, "longitude": 1.0}, None,
+         {"latitude": NAN, "longitude": 1.0}),
+        ('"coordinates":{"latitude":"-Infinity"}', {"latitude": -INFINITE}, None, {"latitude": -INFINITE}),
+        ('"coordinates":{"latitude":null}', None, None, None),
+        ('"coordinates":{"latitude":"12.5"}', None, None, None),
+        ('"coordinates":{}', {}, {}, {}),
+        ('"value":1e999', INFINITE, "Infinity", INFINITE),
+        ('"value":"1.5"', None, "1.5", 1.5),
+        ('"value":true', None, "true", None),
+        ('"value":null', None, None, 0.0),
+        ('"value":-4.0E-4', -4e-4, "-4.0E-4", -4e-4),
+        ('"city":12', "12", "12", "12"),
+    ],
+)
+def test_all_parses_share_the_field_rules(spark, field, typed, loose, conformed):
+    name = field.split('"')[1]
+    text = spark.createDataFrame([(f'{{{field},"unit":"x"}}', f'{{{field}}}')], "payload string, alone string")
+    found = [
+        ops.parse_measurement(text).first()["json"],
+        ops.parse_measurement_loose(text).first()["measurement_data"],
+        ops.conform_measurement(text, record="payload").first(),
+    ]
+    assert [r["unit"] for r in found] == ["x"] * 3
+    for row, wanted in zip(found, (typed, loose, conformed)):
+        assert model.same(row[name], wanted) or float(row[name]) == float(wanted)
+    # A message whose only field doesn't fit yields no reading.
+    message = text.select(F.lit(0).alias("partition"), F.lit(0).alias("offset"), F.current_timestamp().alias("timestamp"),
+                          F.col("alone").cast("binary").alias("value"))
+    assert unparsable_messages(message).count() == (typed is None)
 
 
 def test_publishes_never_repeat_positions(spark, scratch):
