@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -177,7 +178,8 @@ class KafkaTopic:
     Reads start from ``starting_offsets`` (earliest by default, so messages
     published while a consumer was down are not missed); restarts resume from
     the stream checkpoint. ``min_partitions`` splits topic partitions over more
-    tasks, and ``max_offsets_per_trigger`` bounds a micro-batch. With
+    tasks, and ``max_offsets_per_trigger`` bounds a micro-batch. A ``starting_time``
+    starts each partition at its first message stored at or after it instead. With
     ``fail_on_data_loss`` (the default) a stream stops when messages it has not
     read yet were deleted by retention; turn it off to continue past them.
     """
@@ -188,6 +190,7 @@ class KafkaTopic:
     min_partitions: int | None = None
     max_offsets_per_trigger: int | None = None
     fail_on_data_loss: bool = True
+    starting_time: datetime | None = None
     producer_settings: dict = field(default_factory=lambda: dict(DEFAULT_PRODUCER_SETTINGS))
 
     def source_options(self, streaming: bool = True) -> dict:
@@ -198,6 +201,9 @@ class KafkaTopic:
             "includeHeaders": "true",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
+        if self.starting_time is not None:
+            options["startingTimestamp"] = str(int(self.starting_time.timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
         if self.min_partitions is not None:
             options["minPartitions"] = str(self.min_partitions)
         if streaming and self.max_offsets_per_trigger is not None:

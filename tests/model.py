@@ -242,3 +242,36 @@ def same(a, b) -> bool:
     if isinstance(a, (tuple, list)) and isinstance(b, (tuple, list)):
         return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
     return a == b
+
+
+def stored_messages(messages):
+    """Rows of a topic whose parse the rules decide, each with its ``text``."""
+    decided = []
+    for row in messages.collect():
+        text = None if row["value"] is None else bytes(row["value"]).decode("utf-8", "replace")
+        if load_object(text) is not OPEN:
+            decided.append((row, text))
+    return decided
+
+
+def usable_number(value):
+    """The number a loose value spells, if finite and not negative, else None."""
+    if isinstance(value, tuple):
+        value = value[1]
+    elif value is None or not DECIMAL_TEXT.match(value):
+        return None
+    return float(value) + 0.0 if 0 <= float(value) < math.inf else None
+
+
+def timed_readings(decided):
+    """Dicts of the readings with a known sensor and a readable time."""
+    for row, text in decided:
+        reading = dict(zip(FIELDS, loose_row(text)))
+        moment = parse_instant((reading["date"] or {}).get("utc"))
+        if reading["parameter"] is not None:
+            reading["parameter"] = reading["parameter"].strip(" ").lower()
+        sensor = tuple(reading[name] for name in ("country", "location", "parameter", "unit"))
+        if moment is None or None in sensor:
+            continue
+        utc = moment.astimezone(timezone.utc).replace(tzinfo=None)
+        yield {**reading, **row.asDict(), "sensor": sensor, "at": utc, "number": usable_number(reading["value"])}

@@ -4,6 +4,7 @@ option maps and folder-topic layout."""
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,9 @@ def test_kafka_topic_options():
     assert source["minPartitions"] == "64" and source["maxOffsetsPerTrigger"] == "100000"
     assert source["includeHeaders"] == "true" and source["failOnDataLoss"] == "true"
     assert KafkaTopic("b:1", "t", fail_on_data_loss=False).source_options()["failOnDataLoss"] == "false"
+    moment = datetime(2025, 9, 15, 12, tzinfo=timezone.utc)
+    timed = KafkaTopic("b:1", "t", starting_time=moment).source_options()
+    assert timed["startingTimestamp"] == "1757937600000"
     batch = topic.source_options(streaming=False)
     assert batch["endingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in batch
     sink = topic.sink_options()
