@@ -529,7 +529,7 @@ def late_readings(spark: SparkSession, table_dir: str, delay_seconds: int = 3600
     delay = (F.unix_micros("timestamp") - F.unix_micros("measured_at")) / 1_000_000
     late = timed.withColumn("delay_seconds", delay).filter(F.col("delay_seconds") > delay_seconds)
     columns = [*keep, "measured_at", "delay_seconds", *READING_FIELDS]
-    return late.dropDuplicates(["partition", "offset"]).select(*columns)
+    return ops.once_per_position(late).select(*columns)
 
 
 # Streams with filters and projections --------------------------------------

@@ -23,6 +23,7 @@ from plume.operators.records import (
     encode_passthrough,
     flatten_measurement,
     loose_readings,
+    once_per_position,
     parse_measurement,
     parse_measurement_loose,
     typed_readings,
@@ -44,6 +45,7 @@ __all__ = [
     "has_geo",
     "lookback_cutoff",
     "loose_readings",
+    "once_per_position",
     "parse_envelope",
     "parse_measurement",
     "parse_measurement_loose",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from plume.functions import is_json_object, sealed_json, seals_object
-from plume.operators.records import decode_payload, evaluated_once
+from plume.operators.records import decode_payload, evaluated_once, once_per_position
 from plume.schemas import READING_FIELDS
 
 ABSENT = "absent"
@@ -69,7 +69,7 @@ def schema_drift(messages: DataFrame, known: tuple[str, ...] = READING_FIELDS) -
     Messages are first counted by their whole set of fields. There are few such sets,
     so looking for absent fields costs nothing, and only the names of fields reach the
     driver."""
-    once = field_kinds(messages).dropDuplicates(["partition", "offset"])
+    once = once_per_position(field_kinds(messages))
     span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     shapes = once.groupBy("fields").agg(
         F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")

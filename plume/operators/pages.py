@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plume.functions import is_json_object, request_url, utc_second_text, whole_number
+from plume.functions import (
+    is_json_object,
+    request_url,
+    sealed_json,
+    seals_object,
+    utc_second_text,
+    whole_number,
+)
 from plume.operators.records import evaluated_once
-from plume.schemas import ENVELOPE_SCHEMA
 
 
 def lookback_cutoff(polls: DataFrame) -> DataFrame:
@@ -66,20 +72,40 @@ def parsed_envelope(df: DataFrame, body: str = "body") -> DataFrame:
     Records are rebuilt from variants, which keep numbers exact. A variant can't
     hold a repeated key; the records of a page with one are taken as text.
 
-    The parse sits behind a generator: Catalyst neither prunes it into one
-    parse per field nor copies it into filters it adds later.
+    Both steps sit behind generators: Catalyst neither prunes them into one
+    parse per field nor copies them into filters it adds later.
     """
     others = [c for c in df.columns if c != body]
-    parsed = F.from_json(F.col(body), ENVELOPE_SCHEMA)
-    is_object = is_json_object(F.col(body))
-    as_text = F.from_json(F.col(body), "results array<string>").getField("results")
-    results = F.coalesce(F.transform(parsed.getField("results"), lambda record: F.to_json(record)), as_text)
+    text, sealed = F.col(body), F.col("_sealed")
+    parsed = evaluated_once(df, df.columns, sealed_json(text), "_sealed")
+    whole = seals_object(sealed, text)
+    repeats = ~whole & is_json_object(text)
+    meta = F.try_variant_get(sealed, "$[0].meta", "map<string,string>")
+    records = F.try_variant_get(sealed, "$[0].results", "array<variant>")
+    loose = F.from_json(text, "meta map<string,string>, results array<string>")
     envelope = F.struct(
-        is_object.alias("is_envelope"),
-        F.when(is_object, parsed.getField("meta")).alias("meta"),
-        F.when(is_object, results).alias("results"),
+        (whole | repeats).alias("is_envelope"),
+        F.when(whole, as_written(text, meta)).when(repeats, loose["meta"]).alias("meta"),
+        F.when(whole, F.transform(records, lambda record: F.coalesce(F.to_json(record), F.lit("null"))))
+        .when(repeats, F.transform(loose["results"], lambda record: F.coalesce(record, F.lit("null"))))
+        .alias("results"),
     )
-    return evaluated_once(df, others, envelope, "_envelope")
+    return evaluated_once(parsed, others, envelope, "_envelope")
+
+
+# A flat object called meta, and within it a name with a number.
+_META = r'"meta"[ \t\r\n]*+:[ \t\r\n]*+(\{[^{}]*+\})'
+_NAMED_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"[ \t\r\n]*+:[ \t\r\n]*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def as_written(body: Column, meta: Column) -> Column:
+    """``meta``, the parsed object of that name in ``body``, with numbers spelled as
+    in ``body`` (12.50, 1e3). A parser respells them, so they are put in quotes and read
+    as text. Where that does not give the same names, ``meta`` stays as parsed."""
+    quoted = F.regexp_replace(F.regexp_extract(body, _META, 1), _NAMED_NUMBER, '$1"$2"')
+    written = F.from_json(quoted, "map<string,string>")
+    same = F.array_sort(F.map_keys(written)) == F.array_sort(F.map_keys(meta))
+    return F.when(same, written).otherwise(meta)
 
 
 def envelope_fields(envelope: Column) -> dict[str, Column]:

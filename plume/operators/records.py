@@ -53,6 +53,13 @@ def decode_payload(messages: DataFrame, value: str = "value", keep: tuple[str, .
     return messages.select(*keep, F.col(value).cast("string").alias("payload"))
 
 
+def once_per_position(messages: DataFrame) -> DataFrame:
+    """``messages`` without copies of a stored (partition, offset). Messages without a
+    position can't be told to be copies and are all kept."""
+    own = F.when(F.col("partition").isNull() | F.col("offset").isNull(), F.monotonically_increasing_id())
+    return messages.withColumn("_own", own).dropDuplicates(["partition", "offset", "_own"]).drop("_own")
+
+
 def null_struct_fields(schema: StructType) -> Column:
     """A struct of ``schema`` whose fields are all null."""
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

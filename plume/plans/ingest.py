@@ -35,6 +35,7 @@ from plume.operators.filters import status_accepted
 from plume.operators.pages import explode_results, with_envelope
 from plume.operators.records import conform_measurement, encode_measurement, encode_passthrough
 from plume.schemas import LOOSE, POLL_SCHEMA, TYPED
+from plume.session import run_folder as new_folder
 from plume.sources.api import SavedResponses, requested_pages
 from plume.sources.topics import TopicFolder, at_least
 from plume.streaming.consume import consume_stream
@@ -117,26 +118,28 @@ def live_report_from_saved(polls: DataFrame, responses: DataFrame) -> DataFrame:
     """The ingest report of ``polls`` run as live polls, answered from saved
     ``responses``, without publishing: each poll's page range comes from the
     count its page 1 reports, and ``found`` is that count (null when page 1
-    is not accepted). Bodies are reduced to counts where they are stored."""
-    saved = SavedResponses(responses)
+    is not accepted). Bodies are reduced to counts where they are stored, once."""
+    folder = new_folder(polls.sparkSession, "live-answers")
+    saved = SavedResponses(responses).answers(count_bodies_with_found, prepare_where_stored=True)
+    saved.write.parquet(folder)
+    answers = polls.sparkSession.read.parquet(folder)
     polls = polls.drop("found")
-    first = requested_pages(polls.withColumn("found", F.lit(None).cast("bigint"))).select("poll_id", "profile", "page")
-    page_one = saved.fetch(first, prepare=count_bodies_with_found, prepare_where_stored=True)
-    counts = reported_counts(page_one)
-    counted = polls.join(counts, "poll_id", "left")
-    requests = requested_pages(counted).select("poll_id", "profile", "found", "page")
-    answered = saved.fetch(requests, prepare=count_bodies, prepare_where_stored=True)
-    return summarize_ingest(page_outcomes(answered))
+    counts = reported_counts(polls.select("poll_id", "profile").join(answers.where("page = 1"), "poll_id"))
+    requests = requested_pages(polls.join(counts, "poll_id", "left")).select("poll_id", "profile", "found", "page")
+    return summarize_ingest(page_outcomes(requests.join(answers, ["poll_id", "page"], "left")))
 
 
 def publishable_records(outcomes: DataFrame) -> DataFrame:
     """Records to publish: every results element of every accepted page of a
-    poll whose page 1 was accepted and whose count is known."""
-    counted = outcomes.where(
-        (F.col("page") == 1) & F.col("accepted") & F.col("found").isNotNull()
-    ).select("poll_id")
-    pages = outcomes.where(F.col("accepted")).join(counted, "poll_id", "left_semi")
-    return explode_results(pages.select("poll_id", "page", "results"))
+    poll whose page 1 was accepted and whose count is known.
+
+    Small columns decide which pages these are. Records then meet the decision on
+    their own page, so those of one large poll stay spread over many tasks."""
+    accepted = outcomes.where("accepted").select("poll_id", "page", "found")
+    counted = accepted.where((F.col("page") == 1) & F.col("found").isNotNull()).select("poll_id")
+    chosen = accepted.select("poll_id", "page").join(counted, "poll_id", "left_semi")
+    pages = outcomes.where("accepted").select("poll_id", "page", "results")
+    return explode_results(pages.join(chosen, ["poll_id", "page"], "left_semi"))
 
 
 def provenance_headers() -> Column:
@@ -252,8 +255,8 @@ def ingest_live(
 
     Page 1 of every poll is fetched in one distributed pass and its reported
     ``found`` fixes the page range; the remaining pages are fetched in a
-    second pass. Each page is fetched once, and both passes are staged before
-    anything reads them twice. A poll whose page 1 is not accepted keeps a
+    second pass. Each page is fetched once and parsed once, and staged before
+    anything reads it twice. A poll whose page 1 is not accepted keeps a
     null count, requests nothing more, publishes nothing and is reported as
     missing its count.
     """
@@ -261,11 +264,13 @@ def ingest_live(
     first = requested_pages(polls.withColumn("found", F.lit(None).cast("bigint")))
 
     def parse_with_count(answers: DataFrame) -> DataFrame:
-        return with_envelope(answers, "body", ("is_envelope", "found", "n_results", "results")).withColumnRenamed(
+        return with_envelope(answers.drop("found"), "body", ("is_envelope", "found", "n_results", "results")).withColumnRenamed(
             "found", "reported_found"
         )
 
-    page_one = fetcher.fetch(first, stage=f"{run_folder}/answers-1", prepare=parse_with_count)
+    parsed = fetcher.fetch(first, stage=f"{run_folder}/answers-1", prepare=parse_with_count)
+    parsed.write.parquet(f"{run_folder}/pages-1")
+    page_one = spark.read.parquet(f"{run_folder}/pages-1")
     counts = reported_counts(page_one)
     counted = polls.join(counts, "poll_id", "left")
     rest = requested_pages(counted).where(F.col("page") > 1)

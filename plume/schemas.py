@@ -25,7 +25,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 TYPED = "typed"
@@ -65,15 +64,6 @@ LOOSE_SCHEMA = _reading_schema(FloatType(), StringType())
 # parse and can be converted by rule afterwards.
 RAW_RECORD_SCHEMA = _reading_schema(DoubleType(), StringType())
 
-# One saved page body. Each results element stays a variant so that its JSON
-# text can be rebuilt exactly, whatever its type.
-ENVELOPE_SCHEMA = StructType(
-    [
-        StructField("meta", MapType(StringType(), StringType()), True),
-        StructField("results", ArrayType(VariantType(), True), True),
-    ]
-)
-
 # One answered page request.
 RESPONSE_SCHEMA = StructType(
     [

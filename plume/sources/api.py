@@ -22,10 +22,12 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plume.operators.pages import build_request_url, expand_pages, lookback_cutoff
 from plume.schemas import RESPONSE_SCHEMA
@@ -199,38 +201,33 @@ class HttpPages:
         self.backoff = backoff
 
     def fetch(self, requests: DataFrame, stage: str | None = None, prepare: Prepare | None = None) -> DataFrame:
-        """Fetch every request once. With ``stage``, the answers are written
-        there first and read back, so later reads never refetch. ``prepare``
-        then maps the answers before they are joined to the requests."""
+        """Fetch every request once and add its answer to the request's own columns, so
+        that no body moves to find its request again. With ``stage``, the answers are
+        written there first and read back, so later reads never refetch. ``prepare``
+        then maps the answers."""
         get, timeout, retries, backoff = self.get, self.timeout, self.retries, self.backoff
 
-        def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for poll_id, page, url in zip(batch["poll_id"], batch["page"], batch["url"]):
+                for i, url in enumerate(batch["url"].to_pylist()):
                     status, body = get_with_retries(get, url, timeout, retries, backoff)
-                    fetched_at = pd.Timestamp(time.time(), unit="s", tz="UTC").floor("ms")
+                    now = datetime.now(timezone.utc)
+                    answer = {
+                        "status": pa.array([status], pa.int32()),
+                        "body": pa.array([body], pa.string()),
+                        "fetched_at": pa.array([now.replace(microsecond=now.microsecond // 1000 * 1000)]),
+                    }
                     # One page at a time, so a task holds a single body.
-                    yield pd.DataFrame(
-                        {
-                            "poll_id": pd.array([poll_id], dtype="int64"),
-                            "page": pd.array([page], dtype="int32"),
-                            "status": pd.array([status], dtype="Int32"),
-                            "body": pd.array([body], dtype="string"),
-                            "fetched_at": pd.Series([fetched_at]),
-                        }
-                    )
-
-        fetched = (
-            requests.select("poll_id", "page", "url")
-            .repartition(self.max_concurrency)
-            .mapInPandas(fetch_batches, RESPONSE_SCHEMA)
-        )
+                    request = dict(zip(batch.schema.names, batch.slice(i, 1).columns))
+                    yield pa.RecordBatch.from_pydict(request | answer)
+
+        answer_fields = [RESPONSE_SCHEMA[name] for name in ANSWER_COLUMNS]
+        answered = StructType([*requests.schema.fields, *answer_fields])
+        fetched = requests.repartition(self.max_concurrency).mapInArrow(fetch_pages, answered)
         if stage is not None:
             fetched.write.mode("errorifexists").parquet(stage)
-            fetched = requests.sparkSession.read.parquet(stage)
-        if prepare is not None:
-            fetched = prepare(with_answer_keys(fetched)).drop(*ANSWER_KEYS)
-        return requests.join(fetched.hint("merge"), ["poll_id", "page"], "left")
+            fetched = requests.sparkSession.read.schema(answered).parquet(stage)
+        return fetched if prepare is None else prepare(fetched)
 
 
 def api_page_scan(requests: DataFrame, fetcher) -> DataFrame:

@@ -68,8 +68,7 @@ class TopicFolder:
     """A topic kept as Parquet files in ``path``.
 
     ``glob`` restricts the topic to matching file names, for a topic stored
-    as one file beside other tables. ``partitions`` is the number of topic
-    partitions a publish spreads messages over. ``min_partitions``, like
+    as one file beside other tables. ``min_partitions``, like
     Kafka's option of that name, spreads reads over at least that many tasks:
     a batch read is repartitioned only when its files give fewer splits; a
     stream decides once, at start, from the files the folder holds then.
@@ -78,7 +77,6 @@ class TopicFolder:
     path: str
     name: str = "readings"
     glob: str | None = None
-    partitions: int = 8
     min_partitions: int | None = None
 
     def _reader_options(self) -> dict:
@@ -109,59 +107,28 @@ class TopicFolder:
         return input_splits(scan, self.min_partitions or 0)
 
     def _stored(self, messages: DataFrame) -> DataFrame:
-        """Assign the broker's columns to outgoing messages.
-
-        Messages that carry ``partition`` and ``offset`` (a republished topic)
-        keep them, so each stays traceable to its source position. Otherwise a
-        keyed message goes to the partition its key hashes to and a keyless one
-        to the partition of the task that writes it. Offsets are then numbered
-        per publish, unique within it and increasing within a task (a batch
-        publish only; a stream must bring its positions). The timestamp is the
-        publish time (create time, type 0).
-        """
+        """Outgoing messages with the columns of a topic. Positions are a broker's to
+        give: messages that carry ``partition`` and ``offset`` (a republished topic)
+        keep them, others have none. The timestamp is the publish time (create time,
+        type 0)."""
         present = set(messages.columns)
-        out = messages.select(
-            *_message_columns(messages), *[c for c in ("partition", "offset") if c in present]
-        )
-        if {"partition", "offset"} <= present:
-            partition, offset = F.col("partition").cast("int"), F.col("offset").cast("bigint")
-        else:
-            by_key = F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int")
-            by_task = F.pmod(F.spark_partition_id(), F.lit(self.partitions)).cast("int")
-            partition = F.when(F.col("key").isNotNull(), by_key).otherwise(by_task)
-            offset = F.monotonically_increasing_id()
-        return out.select(
+        position = {"partition": "int", "offset": "bigint"}
+        return messages.select(
             F.lit(self.name).alias("topic"),
-            partition.alias("partition"),
-            offset.alias("offset"),
+            *[(F.col(c) if c in present else F.lit(None)).cast(kind).alias(c) for c, kind in position.items()],
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestamp_type"),
-            "key",
-            "value",
-            "headers",
+            *_message_columns(messages),
         )
 
     def publish(self, messages: DataFrame) -> None:
         """Append ``messages`` (``value``, optional ``key`` and ``headers``).
         A failed write raises and fails the job."""
-        stored = self._stored(messages)
-        if not {"partition", "offset"} <= set(messages.columns):
-            stored = stored.withColumn("offset", F.col("offset") + self._next_offset(messages.sparkSession))
-        stored.write.mode("append").parquet(self.path)
-
-    def _next_offset(self, spark: SparkSession) -> int:
-        """The first offset behind all stored ones, so that no publish repeats
-        the positions of an earlier one."""
-        try:
-            last = spark.read.parquet(self.path).agg(F.max("offset")).first()[0]
-        except AnalysisException:  # nothing is stored yet
-            return 0
-        return 0 if last is None else last + 1
+        self._stored(messages).write.mode("append").parquet(self.path)
 
     def publish_stream(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream of messages exactly once; call
-        ``trigger(...)`` and ``start()`` on it. The messages must carry their
-        ``partition`` and ``offset``."""
+        ``trigger(...)`` and ``start()`` on it."""
         return (
             self._stored(messages)
             .writeStream.format("parquet")

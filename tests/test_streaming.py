@@ -104,12 +104,11 @@ def test_topic_publish_keeps_values_keys_and_headers(spark, scratch):
     # Made-up messages, one with a byte-order mark before its JSON.
     rows = [(b"k", b"v1", [("h", b"x")]), (None, None, None), (None, b"\xef\xbb\xbf{}", [])]
     messages = spark.createDataFrame(rows, "key binary, value binary, headers array<struct<key:string,value:binary>>")
-    topic = TopicFolder(f"{scratch}/t", partitions=4)
+    topic = TopicFolder(f"{scratch}/t")
     topic.publish(messages)
     back = topic.read(spark).collect()
     assert Counter((r["key"], r["value"]) for r in back) == Counter((k, v) for k, v, _ in rows)
-    assert all(0 <= r["partition"] < 4 and r["topic"] == "readings" for r in back)
-    assert len({(r["partition"], r["offset"]) for r in back}) == len(back)
+    assert all(r["topic"] == "readings" and r["timestamp"] is not None for r in back)
     assert json.dumps(sorted(str(r["headers"]) for r in back))
 
 

@@ -1,4 +1,4 @@
-"""What counts as one JSON object, and positions that never repeat."""
+"""What counts as one JSON object, and the field rules that all parses share."""
 
 from __future__ import annotations
 
@@ -57,6 +57,22 @@ def test_a_repeated_key_keeps_the_page(spark):
     assert ops.explode_results(pages).count() == 2
 
 
+def test_an_envelope_keeps_numbers_and_elements_as_written(spark):
+    # Made-up bodies; the second repeats a name in a record, the third hides text in a value.
+    bodies = [
+        '{"meta": {"found": 7, "a":12.50,"b" : 1e3,"c":"1.50","d":null,"e":-0.0}, "results":[{"x":1},null,"t",2]}',
+        '{"meta":{"found":2},"results":[{"a":1,"a":2},null]}',
+        '{"meta":{"a":": 5","found":1.0},"results":null}',
+        '{"meta":{"deep":{"found":3},"found":4}}',
+    ]
+    pages = [r for r in ops.parse_envelope(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()]
+    assert pages[0]["meta"] == {"found": "7", "a": "12.50", "b": "1e3", "c": "1.50", "d": None, "e": "-0.0"}
+    assert pages[0]["results"] == ['{"x":1}', "null", '"t"', "2"]
+    assert pages[1]["results"][1] == "null" and pages[1]["n_results"] == 2
+    assert [p["found"] for p in pages] == [7, 2, 1, 4]
+    assert pages[2]["meta"]["a"] == ": 5" and pages[2]["results"] is None
+
+
 NAN, INFINITE = float("nan"), float("inf")
 
 
@@ -98,9 +114,9 @@ def test_all_parses_share_the_field_rules(spark, field, typed, loose, conformed)
     assert unparsable_messages(message).count() == (typed is None)
 
 
-def test_publishes_never_repeat_positions(spark, scratch):
+def test_unusable_messages_without_positions_are_all_kept(spark, scratch):
     topic = TopicFolder(f"{scratch}/topic", name="readings")
-    for text in ("bad one", "bad two", "bad three"):
+    for text in ("bad one", "bad two", "bad two"):
         topic.publish(spark.createDataFrame([(bytearray(text, "ascii"),)], "value binary"))
     assert unparsable_messages(topic.read(spark)).count() == 3
 
