@@ -26,7 +26,7 @@ from plume.llm.words import split_words, text_slices
 ROUNDS = 2
 # Words that are laid side by side, at most, counted in bytes.
 LATTICE_BYTES = 1 << 19
-PACK_BYTES = 32 << 20
+PACK_BYTES = 12 << 20
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -146,11 +146,12 @@ def _packs(docs: DataFrame) -> DataFrame:
                 "doc_ids": [batch["doc_id"].to_numpy().astype(np.int64).tobytes()],
                 "sizes": [sizes.astype(np.int32).tobytes()],
                 "numbers": [word.tobytes()],
-                "words": pa.array([words.dictionary.to_pylist()], pa.list_(pa.string())),
-                "counts": pa.array([counts], pa.list_(pa.int64())),
+                "words": pa.ListArray.from_arrays([0, len(counts)], words.dictionary),
+                "counts": pa.ListArray.from_arrays([0, len(counts)], pa.array(counts, pa.int64())),
             }
             number += 1
             yield pa.RecordBatch.from_pydict(one)
+            pa.default_memory_pool().release_unused()
 
     schema = "pack long, doc_ids binary, sizes binary, numbers binary, words array<string>, counts array<long>"
     return docs.select("doc_id", "text", "learns").mapInArrow(pack, schema)

@@ -8,8 +8,11 @@ score that the queries in the one already have.
 
 from __future__ import annotations
 
+import heapq
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from plume.llm.tables import staged
 SCALE = 1024
 # Vectors in a tree, and in a node that isn't divided further.
 BLOCK, LEAF = 8192, 64
+# After so many children, a node whose children cover fewer points each stays whole.
+TRIED, COVERED = 32, 4
 
 
 @dataclass
@@ -34,7 +39,8 @@ class Node:
 def cover_tree(points: np.ndarray, rows: np.ndarray, leaf: int = LEAF) -> Node:
     """A node over ``rows`` around the first of them. Its children's centers lie
     more than half its radius apart, and each point is under the first that covers
-    it. Nodes whose points are all far from each other aren't divided."""
+    it. A node whose points are far from each other, as random ones of many dimensions
+    are, isn't divided: its parts would be as many and bound nothing."""
     center = points[rows[0]]
     distance = np.sqrt(((points[rows] - center) ** 2).sum(axis=1))
     node = Node(rows, center, float(distance.max()), float(np.sqrt(center @ center)))
@@ -42,7 +48,7 @@ def cover_tree(points: np.ndarray, rows: np.ndarray, leaf: int = LEAF) -> Node:
         return node
     left, parts = rows, []
     while len(left):
-        if len(parts) > len(rows) // 4:
+        if len(parts) >= TRIED and len(rows) - len(left) < COVERED * len(parts):
             return node
         near = ((points[left] - points[left[0]]) ** 2).sum(axis=1) <= (node.radius / 2) ** 2
         parts.append(left[near])
@@ -51,6 +57,12 @@ def cover_tree(points: np.ndarray, rows: np.ndarray, leaf: int = LEAF) -> Node:
     return node
 
 
+@lru_cache(maxsize=8)
+def tree_of(points: bytes, count: int) -> Node:
+    """The tree over these vectors, built once for all the pairs a process meets."""
+    return cover_tree(np.frombuffer(points).reshape(count, -1), np.arange(count))
+
+
 def _bounds(query: Node, nodes: list[Node]) -> np.ndarray:
     """The largest inner product that points of ``query`` and each node can have."""
     centers = np.array([n.center for n in nodes])
@@ -69,33 +81,49 @@ class Search:
         self.scores = np.full((len(queries), k), np.iinfo(np.int64).min)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
+        self.compared = 0
+
     def visit(self, query: Node, nodes: list[Node]) -> None:
-        while nodes:
-            bounds = _bounds(query, nodes)
-            kept = np.flatnonzero(bounds >= self.scores[query.rows, -1].min())
-            nodes = [nodes[i] for i in kept[np.argsort(-bounds[kept])]]
-            if query.children:
-                for child in query.children:
-                    self.visit(child, nodes)
-                return
-            if nodes and not nodes[0].children:
-                self._compare(query.rows, nodes.pop(0).rows)
-            elif nodes:
-                nodes = nodes[0].children + nodes[1:]
+        """Compare ``query`` with all below ``nodes`` that can still better its worst
+        score. Each pair of nodes is bounded once, and the highest bound goes first."""
+        bounds = _bounds(query, nodes)
+        near = np.flatnonzero(bounds >= self._worst(query))
+        if query.children:
+            for child in query.children if len(near) else ():
+                self.visit(child, [nodes[i] for i in near])
+            return
+        count = itertools.count()
+        waiting = [(-bounds[i], next(count), nodes[i]) for i in near]
+        heapq.heapify(waiting)
+        while waiting and -waiting[0][0] >= self._worst(query):
+            node = heapq.heappop(waiting)[2]
+            if not node.children:
+                self._compare(query.rows, node.rows)
+                continue
+            for bound, child in zip(_bounds(query, node.children), node.children):
+                heapq.heappush(waiting, (-bound, next(count), child))
+
+    def _worst(self, query: Node) -> int:
+        return self.scores[query.rows, -1].min()
 
     def _compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
+        self.compared += len(queries) * len(rows)
         one, two = self.queries[queries].astype(self.exact), self.points[rows].astype(self.exact)
         scores = (one @ two.T).astype(np.int64)
-        ids = np.broadcast_to(self.ids[rows], scores.shape)
-        scores = np.where(ids == self.query_ids[queries, None], np.iinfo(np.int64).min, scores)
-        ids = np.where(ids == self.query_ids[queries, None], np.iinfo(np.int64).max, ids)
-        scores = np.hstack([self.scores[queries], scores])
-        ids = np.hstack([self.found[queries], ids])
-        order = np.argsort(ids, axis=1, kind="stable")
-        scores, ids = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
-        best = np.argsort(~scores, axis=1, kind="stable")[:, : self.k]
-        self.scores[queries] = np.take_along_axis(scores, best, 1)
-        self.found[queries] = np.take_along_axis(ids, best, 1)
+        scores[self.ids[rows] == self.query_ids[queries, None]] = np.iinfo(np.int64).min
+        # Only what reaches the k-th score so far, or here, can be among the best.
+        least = self.scores[queries, -1]
+        if len(rows) > self.k:
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        at, place = np.nonzero((scores >= least[:, None]) & (scores > np.iinfo(np.int64).min))
+        row = np.concatenate([np.repeat(np.arange(len(queries)), self.k), at])
+        score = np.concatenate([self.scores[queries].ravel(), scores[at, place]])
+        found = np.concatenate([self.found[queries].ravel(), self.ids[rows[place]]])
+        order = np.lexsort((found, ~score, row))
+        row = row[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < self.k
+        self.scores[queries] = score[order][best].reshape(-1, self.k)
+        self.found[queries] = found[order][best].reshape(-1, self.k)
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
@@ -125,7 +153,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     Both tables have vec_id and embedding; a component x counts as floor(1024 x).
     Columns: query_id; rank from 1; vec_id; score. Equal scores go to the smaller
     vec_id, a query never finds its own id, and it gets fewer rows if there are no
-    more vectors. Vectors that are null or empty, or hold a null or a number that
+    more vectors. Repeated rows each take a rank of their own. Vectors that are null or empty, or hold a null or a number that
     isn't finite, take no part; a shorter vector counts as ending in zeros.
     Queries meet all vectors block by block, and only each block's best go on.
     """
@@ -142,7 +170,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
                 width = max(points.shape[1], asking.shape[1])
                 points, asking = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (points, asking))
                 found = Search(asking, query_ids, points, ids, k)
-                found.visit(cover_tree(asking, np.arange(len(asking))), [cover_tree(points, np.arange(len(points)))])
+                found.visit(tree_of(asking.tobytes(), len(asking)), [tree_of(points.tobytes(), len(points))])
                 one, place = np.nonzero(found.found < np.iinfo(np.int64).max)
                 yield pa.RecordBatch.from_pydict(
                     {

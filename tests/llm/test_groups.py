@@ -115,6 +115,27 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+@pytest.mark.parametrize("spread, share", [(0.05, 0.3), (9.0, 1.0)])
+def test_trees_leave_far_vectors_out(spread, share):
+    """Clustered vectors are mostly not compared; scattered ones all are, at no cost."""
+    rng = np.random.default_rng(8)
+    points = np.floor(100 * (3 * rng.normal(size=(40, 16))[rng.integers(0, 40, 4000)] + spread * rng.normal(size=(4000, 16))))
+    asking, ids = points[::20], np.arange(4000)
+    found = vectors.Search(asking, ids[::20], points, ids, 10)
+    found.visit(vectors.tree_of(asking.tobytes(), 200), [vectors.tree_of(points.tobytes(), 4000)])
+    scores = (asking @ points.T).astype(int)
+    scores[np.arange(200), ids[::20]] = np.iinfo(np.int64).min
+    assert (found.scores == ~np.sort(~scores, axis=1)[:, :10]).all()
+    assert found.compared <= share * scores.size
+
+
+def test_repeated_vectors_each_take_a_rank(spark):
+    rows = spark.createDataFrame([(0, [1.0]), (1, [0.5]), (1, [0.5]), (2, [0.25])], "vec_id long, embedding array<double>")
+    found = vectors.nearest_vectors(rows, rows.filter("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 1, 2]
+    assert vectors.nearest_vectors(rows.limit(0), rows.limit(0)).count() == 0
+
+
 def test_packing_keeps_every_word_and_no_conflict(spark):
     texts = [None, " ", *(" ".join(words(i, n)) for i, n in enumerate([5, 50, 120, 30, 30, 60, 1, 99]))]
     rows = packing.pack_documents(table(spark, texts), capacity=50).collect()
