@@ -274,4 +274,5 @@ def timed_readings(decided):
         if moment is None or None in sensor:
             continue
         utc = moment.astimezone(timezone.utc).replace(tzinfo=None)
-        yield {**reading, **row.asDict(), "sensor": sensor, "at": utc, "number": usable_number(reading["value"])}
+        yield {**reading, **row.asDict(), "sensor": sensor, "at": utc, "number": usable_number(reading["value"]),
+               "record": json.loads(text)}
