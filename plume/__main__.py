@@ -6,9 +6,10 @@
     python -m plume consume --profile typed (--kafka HOSTS --topic NAME | --topic-folder PATH)
                             (--table PATH | --console) --checkpoint PATH [--once]
 
-``run`` executes one job of ``plume.jobs`` over a folder of tables. ``produce``
-runs one live poll of the measurements API into a topic. ``consume`` streams
-a topic into a reading table, or prints it, until stopped.
+``run`` executes one job of ``plume.jobs`` or ``plume.station_jobs`` over a
+folder of tables. ``produce`` runs one live poll of the measurements API into
+a topic. ``consume`` streams a topic into a reading table, or prints it, until
+stopped.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 from datetime import datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plume import jobs
+from plume import jobs, station_jobs
 from plume.plans.ingest import ingest_live
 from plume.schemas import PROFILES
 from plume.session import run_folder
@@ -29,14 +32,19 @@ from plume.sources.topics import KafkaTopic, TopicFolder
 from plume.streaming import console_sink, consume_stream, reading_stream, run_to_end
 
 
+def job_table() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made jobs that need no more than a session and a folder."""
+
+    def is_job(module: ModuleType, name: str, fn: Callable) -> bool:
+        needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+        return fn.__module__ == module.__name__ and not name.startswith("_") and needed == ["spark", "table_dir"]
+
+    found = [(m, *pair) for m in (jobs, station_jobs) for pair in inspect.getmembers(m, inspect.isfunction)]
+    return {name: fn for module, name, fn in found if is_job(module, name, fn)}
+
+
 def job_names() -> list[str]:
-    return sorted(
-        name
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "table_dir"]
-    )
+    return sorted(job_table())
 
 
 def poll_request(
@@ -117,7 +125,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "run":
         spark = _session(args, f"plume-{args.job}")
-        result = getattr(jobs, args.job)(spark, args.table_dir)
+        result = job_table()[args.job](spark, args.table_dir)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:
