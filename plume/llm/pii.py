@@ -20,11 +20,22 @@ from pyspark.sql import DataFrame, functions as F
 from plume.llm.words import only, text_slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-# Found by schemes and cues: links that carry a name, and labelled numbers.
-KINDS = (*BASE_KINDS, "link", "account")
+# Found by schemes and cues: links that carry a name, labelled numbers and credentials.
+KINDS = (*BASE_KINDS, "link", "account", "secret")
 
 SCHEMES = ("mailto:", "tel:", "sip:", "http://", "https://", "ftp://")
-CUES = ("iban", "account", "konto", "compte", "cuenta", "passport", "ssn", "social security", "tax id")
+
+# What follows each cue, in the form that such numbers have.
+BANK = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|(?!(?:19|20)[0-9]{2}-(?:19|20)[0-9]{2}\b)[0-9](?:[ -]?[0-9]){6,16}"
+SOCIAL = r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"
+NUMBERS = {
+    **dict.fromkeys(("iban", "account", "konto", "compte", "cuenta"), BANK),
+    "passport": r"[A-Z]{0,2}[0-9]{6,9}",
+    "ssn": SOCIAL,
+    "social security": SOCIAL,
+    "tax id": rf"[0-9]{{2}}-?[0-9]{{7,11}}|{SOCIAL}",
+}
+SECRETS = ("token", "secret", "password", "passwd", "api key", "api_key", "apikey", "access key", "access_key")
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+").match
@@ -33,11 +44,15 @@ CARD = re.compile(r"[0-9]([ -]?[0-9])+").match
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").match
 # A link names a person if it is addressed to one or holds a user and password.
 LINK = re.compile(r"(?:mailto|tel|sip):[^\s<>\"']{3,}|(?:https?|ftp)://[^\s/@:<>\"']+:[^\s/@<>\"']+@[^\s<>\"']+").match
-# A cue, a few words that link it to its number, and the number.
-ACCOUNT = re.compile(
-    r"(?:[ \t]{0,2}(?:no|nr|number|nummer|id)\b\.?)?[ \t]{0,2}[:#=]?[ \t]{0,2}"
-    r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[A-Z]{0,2}[0-9](?:[ -]?[0-9]){6,16})(?![A-Za-z0-9])"
-).match
+# A cue is linked to its number by a few words and signs.
+LABELLED = {
+    cue: re.compile(
+        r"(?:[ \t]{0,2}(?i:no|nr|number|nummer|id)\b\.?)?[ \t]{0,2}[:#=]?[ \t]{0,2}" + f"({number})(?![A-Za-z0-9])"
+    ).match
+    for cue, number in NUMBERS.items()
+}
+# A credential is set to a long value with a digit in it.
+SECRET = re.compile(r"[\"']?[ \t]{0,2}[:=][ \t]{0,2}[\"']?((?=[A-Za-z_+/=.~-]*[0-9])[A-Za-z0-9_+/=.~-]{12,})").match
 
 Span = tuple[int, int, int]
 
@@ -61,9 +76,8 @@ def anchors() -> ahocorasick.Automaton:
         found.add_word(name, ("d" if name.isdigit() else name, 1))
     for name in SCHEMES:
         found.add_word(name, (":", len(name)))
-    for name in CUES:
-        for spelling in {name, name.capitalize(), name.upper()}:
-            found.add_word(spelling, ("cue", len(name)))
+    for name in (*NUMBERS, *SECRETS):
+        found.add_word(name, (name, len(name)))
     found.make_automaton()
     return found
 
@@ -75,7 +89,10 @@ def find_spans(text: str) -> list[Span]:
     whole, and the search goes on behind it."""
     spans: list[Span] = []
     after = dict.fromkeys(KINDS, 0)  # where the search for each kind goes on
-    for last, (anchor, size) in anchors().iter(text):
+    lower = text.lower()
+    if len(lower) != len(text):  # some letters become two, which would move all places
+        lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text)
+    for last, (anchor, size) in anchors().iter(lower):
         start = last + 1 - size
         if anchor == "d":
             if start >= after["ip"]:
@@ -106,12 +123,17 @@ def find_spans(text: str) -> list[Span]:
             if start >= after["link"] and (m := LINK(text, start)):
                 after["link"] = m.end()
                 spans.append((start, 4, m.end()))
-        elif start >= after["account"] and (not start or not text[start - 1].isalnum()):
-            if m := ACCOUNT(text, last + 1):
-                after["account"] = m.end()
-                number = m[1].replace(" ", "")
-                if not number[:2].isalpha() or not number[2:4].isdigit() or len(number) < 15 or iban(number):
-                    spans.append((m.start(1), 5, m.end()))
+        elif start and text[start - 1].isalnum():
+            continue
+        elif anchor in SECRETS:
+            if start >= after["secret"] and (m := SECRET(text, last + 1)):
+                after["secret"] = m.end()
+                spans.append((m.start(1), 6, m.end()))
+        elif start >= after["account"] and (m := LABELLED[anchor](text, last + 1)):
+            after["account"] = m.end()
+            number = m[1].replace(" ", "")
+            if not number[:2].isalpha() or not number[2:4].isdigit() or len(number) < 15 or iban(number):
+                spans.append((m.start(1), 5, m.end()))
     return sorted(spans)
 
 
@@ -147,9 +169,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id; n_email, n_ip, n_card, n_phone; base_sha256, the hash of
     those four kinds' spans as kind:start:end joined by commas, by start and then
-    kind; spans, all spans written likewise, links and labelled account numbers
-    included. Places count characters, and ends are exclusive. A null or empty
-    text has none: zeros, the hash of nothing, and an empty string.
+    kind; spans, all spans written likewise, links, labelled account numbers and
+    credentials included; n_found, how many these are. Places count characters, and
+    ends are exclusive. A null or empty text has none: zeros, the hash of nothing, and
+    an empty string.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +184,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 columns[f"n_{kind}"] = pa.array([sum(s[1] == k for s in spans) for spans in base], pa.int64())
             columns["base_sha256"] = [hashlib.sha256(_written(spans).encode()).hexdigest() for spans in base]
             columns["spans"] = [_written(spans) for spans in found]
+            columns["n_found"] = pa.array(list(map(len, found)), pa.int64())
             yield pa.RecordBatch.from_pydict(columns)
 
     counts = ", ".join(f"n_{kind} long" for kind in BASE_KINDS)
-    return only(docs, "doc_id", "text").mapInArrow(find, f"doc_id long, {counts}, base_sha256 string, spans string")
+    schema = f"doc_id long, {counts}, base_sha256 string, spans string, n_found long"
+    return only(docs, "doc_id", "text").mapInArrow(find, schema)
 
 
 def _map_text(work: Callable[[str | None], str | None]):

@@ -98,6 +98,25 @@ def test_cues_and_links_are_found_and_redacted():
     assert pii.redact("nothing to hide") == "nothing to hide" and pii.redact(None) is None
 
 
+@pytest.mark.parametrize(
+    "text, redacted",
+    [
+        # Made-up numbers and credentials.
+        ("Social Security number: 123-45-6789", "Social Security number: [ACCOUNT]"),
+        ("Tax ID 123-45-6789.", "Tax ID [ACCOUNT]."),
+        ("PASSPORT NO. X1234567", "PASSPORT NO. [ACCOUNT]"),
+        ("Konto-Nr", "Konto-Nr"),
+        ("on account 2019-2020 and ssn 2019", "on account 2019-2020 and ssn 2019"),
+        ("İ account 12345678", "İ account [ACCOUNT]"),
+        ('API_KEY="abcdef0123456789abcdef"', 'API_KEY="[SECRET]"'),
+        ("token = 0123456789abcdef and more", "token = [SECRET] and more"),
+        ("the token: something-without-numbers", "the token: something-without-numbers"),
+    ],
+)
+def test_labelled_numbers_follow_their_format(text, redacted):
+    assert pii.redact(text) == redacted
+
+
 def test_rule_measures_equal_a_plain_count(docs):
     found = by_id(rules.quality_verdicts(docs))
     for i, text in enumerate(TEXTS):
