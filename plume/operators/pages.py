@@ -29,10 +29,11 @@ def lookback_cutoff(polls: DataFrame) -> DataFrame:
 
 def page_count(found: Column, page_limit: Column) -> Column:
     """Pages to request for a reported count: ceil(found / limit), at least one.
-    A null count, or a limit that is not positive, asks for page 1 only."""
+    A null count, one too large for page numbers, or a limit that is not positive,
+    asks for page 1 only."""
     limit = page_limit.cast("bigint")
     pages = F.ceil(F.try_divide(found.cast("bigint"), F.when(limit > 0, limit)))
-    return F.coalesce(F.greatest(F.lit(1).cast("bigint"), pages), F.lit(1).cast("bigint")).cast("int")
+    return F.greatest(F.lit(1), F.coalesce(pages.try_cast("int"), F.lit(1)))
 
 
 # Pages generated per chunk, so no single array grows with a poll's count.
