@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import http.client
 import urllib.request
+from datetime import timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,8 +142,16 @@ def test_a_cluster_needs_a_shared_folder():
         scratch_root(Cluster)
 
 
-def test_late_readings_are_late_and_unique(spark, sf001):
-    rows = jobs.late_readings(spark, sf001).toPandas()
-    assert len(rows) and (rows["delay_seconds"] > 3600).all()
-    assert not rows.duplicated(["partition", "offset"]).any()
-    assert ((rows["timestamp"] - rows["measured_at"]).dt.total_seconds() - rows["delay_seconds"]).abs().max() < 1e-3
+def test_late_readings_equal_the_model(spark, sf001):
+    decided = model.stored_messages(jobs.reading_topic(sf001).read(spark))
+    want = {}
+    for row, text in decided:
+        moment = model.parse_instant((model.typed_row(text)[2] or {}).get("utc"))
+        if moment is not None:
+            delay = (row["timestamp"].replace(tzinfo=timezone.utc) - moment).total_seconds()
+            if delay > 3600:
+                want[row["partition"], row["offset"]] = pytest.approx(delay)
+    positions = {(row["partition"], row["offset"]) for row, _ in decided}
+    found = [r for r in jobs.late_readings(spark, sf001).collect() if (r["partition"], r["offset"]) in positions]
+    assert len(found) == len(want) > 50
+    assert {(r["partition"], r["offset"]): r["delay_seconds"] for r in found} == want
