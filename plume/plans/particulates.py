@@ -87,13 +87,13 @@ def nearest_references(placed: DataFrame, within_km: float) -> DataFrame:
     return near.groupBy(*STATION).agg(F.min(reference).alias("near")).select(*STATION, "near.*")
 
 
-def calibrate_sensors(messages: DataFrame, within_km: float = 5.0) -> DataFrame:
+def calibrate_sensors(found: DataFrame, within_km: float = 5.0) -> DataFrame:
     """The line that turns each low-cost sensor's hourly means into those of the
     nearest official station, by least squares over the hours that both measured.
 
     One row per sensor with an official station at most ``within_km`` away. ``slope``
-    and ``intercept`` are null where the sensor's means hardly differ."""
-    found = particle_messages(messages)
+    and ``intercept`` are null where the sensor's means hardly differ. ``found``, from
+    :func:`particle_messages`, is read several times, so it should be a stored table."""
     hourly = means(used_readings(found), hour_start(F.col("measured_at")), "hour")
     measuring = stations(found).join(hourly.select(*STATION).distinct(), list(STATION), "left_semi")
     pairs = nearest_references(measuring, within_km)
@@ -156,11 +156,11 @@ def cells_around(placed: DataFrame, within_km: float) -> DataFrame:
     return found.select(*STATION, F.col("cell_row").cast("int"), F.col("cell_col").cast("int"), "km")
 
 
-def pollution_map(messages: DataFrame, within_km: float = 25.0) -> DataFrame:
+def pollution_map(found: DataFrame, within_km: float = 25.0) -> DataFrame:
     """Levels between the stations: for each UTC day and grid cell, the average of the
     daily means of all ``stations`` within reach, near ones counting more (by the
-    inverse square of the distance)."""
-    found = particle_messages(messages)
+    inverse square of the distance). ``found``, from :func:`particle_messages`, is read
+    twice, so it should be a stored table."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("measured_at") / 86_400).cast("int"))
     daily = means(used_readings(found), day, "day")
     near = cells_around(stations(found), within_km)

@@ -71,7 +71,7 @@ def test_calibration(spark, data_root, folder):
     # Broken text may count or not, so only messages that the rules decide take part.
     stored = topic.read(spark)
     rows = spark.createDataFrame([r for r, _ in model.stored_messages(stored)], stored.schema)
-    found = particulates.calibrate_sensors(rows).collect()
+    found = particulates.calibrate_sensors(particulates.particle_messages(rows)).collect()
     assert len(want) >= 2 and {tuple(r)[:2]: tuple(r)[2:] for r in found} == want
 
 
