@@ -26,7 +26,8 @@ KINDS = (*BASE_KINDS, "link", "account", "secret")
 SCHEMES = ("mailto:", "tel:", "sip:", "http://", "https://", "ftp://")
 
 # What follows each cue, in the form that such numbers have.
-BANK = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|(?!(?:19|20)[0-9]{2}-(?:19|20)[0-9]{2}\b)[0-9](?:[ -]?[0-9]){6,16}"
+IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+BANK = IBAN + r"|(?!(?:19|20)[0-9]{2}-(?:19|20)[0-9]{2}\b)[0-9](?:[ -]?[0-9]){6,16}"
 SOCIAL = r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"
 NUMBERS = {
     **dict.fromkeys(("iban", "account", "konto", "compte", "cuenta"), BANK),

@@ -30,7 +30,8 @@ def document_words(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``word`` for every run of letters in every whole text, with
     A-Z in lower case. A null text has none."""
     runs = F.regexp_extract_all(F.col("text"), F.lit(LETTERS), F.lit(0))
-    return docs.select("doc_id", F.explode(runs).alias("word")).select("doc_id", ascii_lower(F.col("word")).alias("word"))
+    words = docs.select("doc_id", F.explode(runs).alias("word"))
+    return words.select("doc_id", ascii_lower(F.col("word")).alias("word"))
 
 
 def counted_words(words: DataFrame, least_length: int, least_count: int) -> DataFrame:
@@ -51,7 +52,9 @@ def rotations(words: DataFrame) -> DataFrame:
     before, after = F.substring(word, F.lit(1), at), F.substring(word, at + 1, F.length(word))
     rest = F.substring(word, at + 2, F.length(word))
     kinds = F.array(
-        F.struct(F.concat(after, F.lit(MARK), before).alias("gap"), F.lit(False).alias("filled"), F.lit(False).alias("first")),
+        F.struct(
+            F.concat(after, F.lit(MARK), before).alias("gap"), F.lit(False).alias("filled"), F.lit(False).alias("first")
+        ),
         F.struct(
             F.concat(rest, F.lit(MARK), before).alias("gap"),
             F.lit(True).alias("filled"),
@@ -106,7 +109,8 @@ def last_forms(forms: DataFrame) -> DataFrame:
     while True:
         further = found.select(F.col("id").alias("root"), F.col("root").alias("next"))
         step = found.join(further, "root", "left")
-        moved = staged(step.select("id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on")), "forms")
+        step = step.select("id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("on"))
+        moved = staged(step, "forms")
         found = moved.select("id", "root")
         if moved.filter("on").isEmpty():
             return found
@@ -131,9 +135,8 @@ def spelling_variants(words: DataFrame, least_length: int = 6, least_count: int
     best = counted.select(F.col("id").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
     near = counted.select("id", "n").join(near_words(counted), "id").join(best, "best")
     taken = F.col("form_n") >= ratio * F.col("n")
-    near = staged(
-        near.select("id", "n_near", *[F.when(taken, F.col(c)).alias(c) for c in ("best", "form", "form_n")]), "near-words"
-    )
+    near = near.select("id", "n_near", *[F.when(taken, F.col(c)).alias(c) for c in ("best", "form", "form_n")])
+    near = staged(near, "near-words")
     roots = last_forms(near.filter("best IS NOT NULL").select("id", F.col("best").alias("form")))
     named = roots.join(counted.select(F.col("id").alias("root"), F.col("word").alias("root_word")), "root")
     found = counted.join(near, "id", "left").join(named.select("id", "root_word"), "id", "left")
