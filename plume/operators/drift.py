@@ -76,10 +76,10 @@ def schema_drift(messages: DataFrame, known: tuple[str, ...] = READING_FIELDS) -
     ).persist()
     seen = {row[0] for row in shapes.select(F.explode("fields.name")).distinct().collect()}
     names = F.array(*[F.lit(name) for name in sorted({*seen, *known})])
-    missing = F.transform(
-        F.array_except(names, F.col("fields.name")), lambda name: F.struct(name.alias("name"), F.lit(ABSENT).alias("kind"))
-    )
+    absent = lambda name: F.struct(name.alias("name"), F.lit(ABSENT).alias("kind"))
+    missing = F.transform(F.array_except(names, F.col("fields.name")), absent)
     each = shapes.select(F.explode(F.concat("fields", missing)).alias("at"), "messages", "first_seen", "last_seen")
     counted = each.groupBy(F.col("at.name").alias("field"), F.col("at.kind").alias("json_type"))
     found = counted.agg(F.sum("messages").alias("messages"), *span)
-    return found.select("field", "json_type", F.col("field").isin(*known).alias("known"), "messages", "first_seen", "last_seen")
+    is_known = F.col("field").isin(*known).alias("known")
+    return found.select("field", "json_type", is_known, "messages", "first_seen", "last_seen")

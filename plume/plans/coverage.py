@@ -75,4 +75,5 @@ def coverage_gaps(polls: DataFrame, report: DataFrame) -> DataFrame:
     shared = pieces.filter(F.greatest("start", "asked_from") < F.least("end", "asked_to"))
     failed = shared.groupBy("profile", "gap_start").agg(F.count_distinct("poll_id").alias("failed_polls"))
     found = gaps.select(*gap).join(failed, ["profile", "gap_start"], "left")
-    return found.select("profile", "gap_start", "gap_end", F.coalesce("failed_polls", F.lit(0)).cast("long").alias("failed_polls"))
+    failed_polls = F.coalesce("failed_polls", F.lit(0)).cast("long").alias("failed_polls")
+    return found.select("profile", "gap_start", "gap_end", failed_polls)

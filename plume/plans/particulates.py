@@ -59,7 +59,8 @@ def stations(found: DataFrame) -> DataFrame:
 
 def on_globe(latitude: Column, longitude: Column) -> dict[str, Column]:
     lat, lon = F.radians(latitude), F.radians(longitude)
-    return {"x": EARTH_KM * F.cos(lat) * F.cos(lon), "y": EARTH_KM * F.cos(lat) * F.sin(lon), "z": EARTH_KM * F.sin(lat)}
+    out = EARTH_KM * F.cos(lat)
+    return {"x": out * F.cos(lon), "y": out * F.sin(lon), "z": EARTH_KM * F.sin(lat)}
 
 
 def distance_km(one: dict[str, Column], other: dict[str, Column]) -> Column:
@@ -125,15 +126,18 @@ def forecast_levels(messages: DataFrame, start: datetime, days: int = 7, fading:
     hour = F.floor((F.unix_seconds("measured_at") - F.unix_seconds(begin)) / 3600)
     hourly = means(used_readings(known.filter(recent)), hour, "back")
     weight = F.pow(F.lit(fading), F.floor(-F.col("back") / 24 - 1e-9))
-    weighted = hourly.select(*STATION, F.pmod("back", F.lit(24)).alias("ahead"), (F.col("mean") * weight).alias("level"), weight.alias("weight"))
+    ahead, level = F.pmod("back", F.lit(24)).alias("ahead"), (F.col("mean") * weight).alias("level")
+    weighted = hourly.select(*STATION, ahead, level, weight.alias("weight"))
     same_hour = weighted.groupBy(*STATION, "ahead").agg(F.sum("level").alias("level"), F.sum("weight").alias("weight"))
+    like = F.struct("ahead", (F.col("level") / F.col("weight")).alias("mean"))
     whole = same_hour.groupBy(*STATION).agg(
         (F.sum("level") / F.sum("weight")).alias("usual"),
-        F.map_from_entries(F.collect_list(F.struct("ahead", (F.col("level") / F.col("weight")).alias("mean")))).alias("like"),
+        F.map_from_entries(F.collect_list(like)).alias("like"),
     )
     hours = whole.select(*STATION, "usual", "like", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("ahead"))
     expected = F.coalesce(F.try_element_at("like", F.col("ahead").cast("long")), "usual")
-    return hours.select(*STATION, F.timestamp_seconds(F.unix_seconds(begin) + F.col("ahead") * 3600).alias("hour"), expected.alias("forecast"))
+    moment = F.timestamp_seconds(F.unix_seconds(begin) + F.col("ahead") * 3600)
+    return hours.select(*STATION, moment.alias("hour"), expected.alias("forecast"))
 
 
 def cells_around(placed: DataFrame, within_km: float) -> DataFrame:
@@ -142,7 +146,8 @@ def cells_around(placed: DataFrame, within_km: float) -> DataFrame:
     rows, columns, reach = round(90 / CELL), round(180 / CELL), within_km / EARTH_KM
     high = math.ceil(math.degrees(reach) / CELL) + 1
     row = F.floor(F.col("latitude") / CELL)
-    lines = placed.withColumn("cell_row", F.explode(F.sequence(F.greatest(row - high, F.lit(-rows)), F.least(row + high, F.lit(rows - 1)))))
+    near_rows = F.sequence(F.greatest(row - high, F.lit(-rows)), F.least(row + high, F.lit(rows - 1)))
+    lines = placed.withColumn("cell_row", F.explode(near_rows))
     # How far east and west a row is within reach, by the law of cosines on a sphere.
     lat, center = F.radians("latitude"), F.radians((F.col("cell_row") + 0.5) * CELL)
     wide = (math.cos(reach) - F.sin(lat) * F.sin(center)) / F.greatest(F.cos(lat) * F.cos(center), F.lit(1e-12))

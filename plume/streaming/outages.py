@@ -24,8 +24,8 @@ def presence(messages: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     length = int(silence.total_seconds())
     span = F.floor(F.unix_seconds("measured_at") / length).alias("span")
     readings = counting_readings(messages, keep=("timestamp",)).filter("measured_at <= timestamp")
-    none = [F.lit(None).cast("string").alias(name) for name in STATION]
-    clock = messages.select(*none, F.lit(None).cast("long").alias("span"), F.lit(None).cast("timestamp").alias("measured_at"), "timestamp")
+    empty = {**dict.fromkeys(STATION, "string"), "span": "long", "measured_at": "timestamp"}
+    clock = messages.select(*[F.lit(None).cast(kind).alias(name) for name, kind in empty.items()], "timestamp")
     rows = readings.select(*STATION, span, "measured_at", "timestamp").unionByName(clock)
     return rows.groupBy(*PRESENCE_KEY).agg(
         F.min("measured_at").alias("first"), F.max("measured_at").alias("last"), F.max("timestamp").alias("seen")
@@ -39,7 +39,8 @@ def outages(board: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     now = board.agg(F.max("seen").alias("now")).first()["now"]
     ordered = Window.partitionBy(*STATION).orderBy("span")
     next_reading = F.lead("first").over(ordered).alias("back_at")
-    stretches = board.filter(F.col("span").isNotNull()).select(*STATION, F.col("last").alias("silent_from"), next_reading)
+    sensors = board.filter(F.col("span").isNotNull())
+    stretches = sensors.select(*STATION, F.col("last").alias("silent_from"), next_reading)
     until = F.coalesce(F.col("back_at"), F.lit(now).cast("timestamp"))
     length = F.unix_micros(until) - F.unix_micros("silent_from")
     return stretches.filter(length > int(silence.total_seconds()) * 1_000_000)
