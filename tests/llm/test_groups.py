@@ -163,3 +163,21 @@ def test_empty_tables(spark):
     assert neardup.near_duplicates(docs).count() == 0
     assert passages.shared_passages(docs).count() == 0
     assert packing.pack_documents(docs).count() == 0
+
+
+def test_edited_passages_are_found_at_the_promised_similarity(spark):
+    """A fifth of the words replaced, at any places but the ends: the plain word-by-word
+    comparison gives exactly 0.8, and nearly all such passages are found whole."""
+    rng, texts, want = random.Random(5), [], {}
+    for n in (40, 60):
+        for k in range(150):
+            passage = words(f"{n}-{k}", n)
+            edited = list(passage)
+            for i in rng.sample(range(1, n - 1), n // 5):
+                edited[i] = "edit"
+            assert sum(a == b for a, b in zip(passage, edited)) == 0.8 * n
+            texts += [words(f"{n}-{k}-a", 30) + passage, words(f"{n}-{k}-b", 25) + edited + words(f"{n}-{k}-c", 30)]
+            want[len(texts) - 1] = n
+    found = {doc: n for doc, other, first, n in found_passages(spark, texts) if other == doc - 1 and first <= 26}
+    for n in (40, 60):
+        assert sum(found.get(doc, 0) >= 0.95 * n for doc in want if want[doc] == n) >= 0.9 * 150
