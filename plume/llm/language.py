@@ -15,16 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from plume.llm.rules import SPACE
 from plume.llm.words import only, split_words, text_slices
 
 UNKNOWN = "und"
 SCHEMA = "doc_id long, lang_pred string, score double, n_switches long"
-# The sample that the field is fitted on: documents of each language, stretches
-# taken from each at even distances, and words in a stretch.
-SAMPLE_DOCS, STRETCHES, STRETCH_WORDS = 600, 4, 24
+# Documents of each language that the field is fitted on. Their words are strung
+# together in chains of STRETCHES stretches of STRETCH_WORDS words.
+SAMPLE_DOCS, STRETCHES, STRETCH_WORDS = 100, 4, 24
 
 BITS = 16
 SIZES = (2, 3, 4)
@@ -117,48 +116,46 @@ class LanguageField:
         return np.add.reduceat(self.features[numbers], starts)
 
 
-def sample_stretches(docs: DataFrame, label: str, size: int = SAMPLE_DOCS) -> DataFrame:
-    """Stretches of ``size`` documents of each language, chosen by a hash of their
-    id. Only ids and labels are ranked; text is read for the chosen ones alone."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.select("doc_id", F.col(label).alias("label"))
-        .filter(F.col("label").isNotNull())
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= size)
-        .select("doc_id", "label", "rank")
-    )
-    words = F.split(F.coalesce("text", F.lit("")), SPACE)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("words", words)
-
-    def stretch(k: int) -> Column:
-        first = F.floor(F.greatest(F.size("words") - STRETCH_WORDS, F.lit(0)) * (k / (STRETCHES - 1)))
-        return F.array_join(F.slice("words", first.cast("int") + 1, STRETCH_WORDS), " ")
-
-    stretches = F.posexplode(F.array(*map(stretch, range(STRETCHES)))).alias("part", "text")
-    return texts.select("label", "rank", "doc_id", stretches)
-
-
-def fit_language_field(docs: DataFrame, label: str = "lang", rounds: int = 60) -> LanguageField | None:
+def sample_documents(docs: DataFrame, label: str, size: int = SAMPLE_DOCS) -> DataFrame:
+    """``size`` whole documents of each language, those with the smallest hash of their
+    id: columns label, rank, doc_id and text. Only ids that can be among them are
+    ranked, so a frequent language is no burden; text is read for the chosen ones alone."""
+    labelled = docs.select("doc_id", F.col(label).alias("label")).filter(F.col("label").isNotNull())
+    labelled = labelled.withColumn("draw", F.xxhash64("doc_id"))
+    # One row for each language, as many as the field holds weights for.
+    counts = F.broadcast(labelled.groupBy("label").agg(F.count("*").alias("n")))
+    low = (F.col("draw") / 2.0**64 + 0.5) * F.col("n") <= 4 * size + 40
+    order = Window.partitionBy("label").orderBy("draw", "doc_id")
+    ranked = labelled.join(counts, "label").filter(low).withColumn("rank", F.row_number().over(order))
+    chosen = ranked.filter(F.col("rank") <= size).select("doc_id", "label", "rank")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "rank", "doc_id", "text")
+
+
+def fit_language_field(
+    docs: DataFrame, label: str = "lang", rounds: int = 60, sample_docs: int = SAMPLE_DOCS
+) -> LanguageField | None:
     """Learn from documents whose ``label`` isn't null; None if there are none.
 
-    The sample (see ``sample_stretches``) is bounded for each language, so the
-    driver fits it in memory. Stretches are strung together in an order that mixes
-    languages, which teaches the transitions how texts switch."""
-    rows = sample_stretches(docs, label).toPandas().sort_values(["rank", "part", "label", "doc_id"])
+    The field is fitted in the driver's memory on at most ``sample_docs`` documents of
+    each language, with all their words (see ``sample_documents``). Stretches of them are
+    strung together in an order that mixes languages, which teaches the transitions how
+    texts switch."""
+    rows = sample_documents(docs, label, sample_docs).toPandas().sort_values(["rank", "label", "doc_id"])
     languages = tuple(sorted(rows["label"].unique()))
     sizes, flat = split_words(pa.array(rows["text"], pa.string()), lower=False)
     if not len(flat):
         return None
     words = flat.dictionary_encode()
-    word = words.indices.to_numpy()
-    truth = np.repeat(np.searchsorted(languages, rows["label"]), sizes)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    part = (np.arange(len(doc)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // STRETCH_WORDS
+    # The first stretches of the first document of each language, then their second ones.
+    order = np.lexsort((doc, part, rows["rank"].to_numpy()[doc]))
+    word, doc, part = words.indices.to_numpy()[order], doc[order], part[order]
+    truth = np.searchsorted(languages, rows["label"])[doc]
+    stretch = np.cumsum(np.append(0, (np.diff(doc) != 0) | (np.diff(part) != 0)))
     numbers, starts = word_features(words.dictionary)
     features_of = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(numbers))))
-    # Four stretches make a chain: two of one document, then two of others.
-    joined = np.add.reduceat(sizes, np.arange(0, len(sizes), STRETCHES))
-    joined = joined[joined > 0]
-    chains, n = Chains(joined), len(languages)
+    chains, n = Chains(np.bincount(stretch // STRETCHES)), len(languages)
     follows = np.flatnonzero(np.diff(chains.rows) == 0)
     seen_moves = np.zeros((n, n))
     np.add.at(seen_moves, (truth[follows], truth[follows + 1]), 1)

@@ -9,13 +9,15 @@ conflict are skipped at once, by the bits that they have in common.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 CAPACITY = 2048
-# Pieces that one task packs, on average.
-SHARD = 4096
+# Documents, and bytes of text, that are packed at once, on average.
+SHARD, SHARD_BYTES = 4096, 32 << 20
 
 
 class OpenBins:
@@ -79,6 +81,13 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return placed
 
 
+def pieces(text: str, capacity: int) -> list[tuple[int, str]]:
+    """``text`` in pieces of ``capacity`` words, the last one of what is left, each with
+    its number of words. White space between pieces goes."""
+    found = re.finditer(rf"(?:\S++\s++){{0,{capacity - 1}}}\S++", text)
+    return [(len(piece.split()), piece) for piece in (match[0] for match in found)]
+
+
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard: int = SHARD) -> DataFrame:
     """Pack whole texts into sequences of at most ``capacity`` words, a row each.
 
@@ -88,24 +97,23 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard: int = SHARD
     Words are parted by white space, and a piece keeps the white space within it.
     Texts that are null or hold no word need no room and are left out. Documents are
     spread over shards by a hash of their id, and each shard is packed by itself, so
-    no task grows with the table. Only a shard's own sequences stay partly filled.
+    no task grows with the table or with the length of its texts. Only a shard's own
+    sequences stay partly filled. Rows that repeat a doc_id are packed each.
     """
     rows = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"), "cluster")
-    shards = max(1, -(-rows.count() // shard))
+    total = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    shards = max(1, -(-total[0] // shard), -(-total[1] // SHARD_BYTES))
 
     def pack(rows: pa.Table) -> pa.Table:
         ids, sizes, sources, clusters, firsts, texts = [], [], [], [], [], []
         order = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         for row in order.select(["doc_id", "text", "source", "cluster"]).to_batches(max_chunksize=256):
             for doc_id, text, source, cluster in zip(*(column.to_pylist() for column in row.columns)):
-                text, first = text.strip(), 0
-                while text:
-                    piece = text.split(None, capacity)
-                    rest = piece.pop() if len(piece) > capacity else ""
-                    ids.append(doc_id), sizes.append(len(piece)), firsts.append(first)
+                first = 0
+                for size, piece in pieces(text, capacity):
+                    ids.append(doc_id), sizes.append(size), firsts.append(first), texts.append(piece)
                     sources.append(source), clusters.append(cluster)
-                    texts.append(text[: len(text) - len(rest)].rstrip())
-                    text, first = rest, first + len(piece)
+                    first += size
         placed = np.array(best_fit(sizes, sources, clusters, capacity), np.int64)
         order = np.argsort(placed, kind="stable")
         members = np.split(order, np.flatnonzero(np.diff(placed[order])) + 1) if len(order) else []

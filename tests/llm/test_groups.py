@@ -158,6 +158,30 @@ def test_best_fit_takes_the_tightest_bin_without_conflict():
     assert packing.best_fit(sizes, sources, [None] * 4, 100) == [0, 1, 1, 0]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_best_fit_equals_a_plain_search_of_all_bins(seed):
+    """Among bins with equal room, the one that has had it for longest is taken."""
+    rng, bins, want = random.Random(seed), [], {}
+    sizes = [rng.randrange(1, 60) for _ in range(300)]
+    sources, clusters = ([rng.choice([None, *range(n)]) for _ in sizes] for n in (6, 40))
+    for turn, i in enumerate(sorted(range(300), key=lambda i: -sizes[i])):
+        keys = {(name, key[i]) for name, key in (("source", sources), ("cluster", clusters)) if key[i] is not None}
+        fits = [b for b in bins if b["room"] >= sizes[i] and not b["keys"] & keys]
+        best = min(fits, key=lambda b: (b["room"], b["turn"]), default=None)
+        if best is None:
+            best = {"room": 100, "keys": set(), "number": len(bins)}
+            bins.append(best)
+        best |= {"room": best["room"] - sizes[i], "keys": best["keys"] | keys, "turn": turn}
+        want[i] = best["number"]
+    assert packing.best_fit(sizes, sources, clusters, 100) == [want[i] for i in range(300)]
+
+
+def test_long_texts_are_cut_by_words():
+    text = " \n a b\u2003c  d\te\x1cf g "
+    assert packing.pieces(text, 3) == [(3, "a b\u2003c"), (3, "d\te\x1cf"), (1, "g")]
+    assert packing.pieces(text, 1)[-1] == (1, "g") and packing.pieces(" ", 3) == []
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).limit(0)
     assert neardup.near_duplicates(docs).count() == 0

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from plume.llm import bpe, jobs, language, likelihood, pii, quality, rules
 
@@ -147,7 +152,6 @@ def test_quality_without_labels_is_undecided(docs):
 
 
 def test_lattice_sums_all_segmentations():
-    import numpy as np
     import pyarrow as pa
 
     pieces = [b" ", b"a", b"b", b"ab", b" a", b" ab"]
@@ -162,7 +166,6 @@ def test_lattice_sums_all_segmentations():
 
 
 def test_long_pieces_are_in_the_lattice():
-    import numpy as np
     import pyarrow as pa
 
     pieces = [b" ", b"a", b" " + b"a" * 20]
@@ -171,9 +174,86 @@ def test_long_pieces_are_in_the_lattice():
 
 
 def test_likelihoods_of_odd_rows(docs):
-    from pyspark.sql import functions as F
-
     pieces = [bytes([b]) for b in range(256)]
     rows = by_id(likelihood.document_likelihoods(docs.withColumn("learns", F.col("doc_id") > 2), pieces))
     assert len(rows) == len(TEXTS) and rows[0]["n_tokens"] == rows[1]["n_tokens"] == 1
     assert all(r["score"] < 0 and r["base_score"] < 0 for r in rows.values())
+
+
+def test_base_likelihoods_equal_a_plain_count(docs):
+    pieces = [bytes([b]) for b in range(256)]
+    rows = by_id(likelihood.document_likelihoods(docs.withColumn("learns", F.col("doc_id") != 4), pieces))
+    tokens = [[*WORD.findall("".join(c.lower() if c.isascii() else c for c in text or "")), None] for text in TEXTS]
+    counts = Counter(token for i, own in enumerate(tokens) if i != 4 for token in own)
+    total = sum(counts.values())
+    for i, own in enumerate(tokens):
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own)
+        want = len(own), sum(counts[t] > 0 for t in own), total
+        assert (rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == want
+        assert rows[i]["base_score"] == pytest.approx(base)
+
+
+def test_label_probabilities_equal_full_enumeration():
+    rng, sizes = np.random.default_rng(4), np.array([3, 1, 5])
+    scores, moves = rng.normal(size=(sizes.sum(), 3)), np.exp(rng.normal(size=(3, 3)))
+    found, moved = language.Chains(sizes).probabilities(scores, moves)
+    want, want_moved = np.zeros_like(found), np.zeros_like(moves)
+    for start, size in zip(np.cumsum(sizes) - sizes, sizes):
+        ways = list(itertools.product(range(3), repeat=size))
+        weights = [
+            math.exp(sum(scores[start + i, k] for i, k in enumerate(way)))
+            * math.prod(moves[a, b] for a, b in zip(way, way[1:]))
+            for way in ways
+        ]
+        for way, weight in zip(ways, np.array(weights) / sum(weights)):
+            for i, k in enumerate(way):
+                want[start + i, k] += weight
+            for a, b in zip(way, way[1:]):
+                want_moved[a, b] += weight
+    assert np.allclose(found, want) and np.allclose(moved, want_moved)
+
+
+def test_a_language_learns_from_whole_documents_of_a_bounded_sample(spark):
+    rows = [(i, f"{'red blue ' * 40}{i}", "xx" if i % 5 else "yy") for i in range(500)] + [(900, None, "xx"), (901, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.sample_documents(docs, "lang", 30).toPandas()
+    assert found.groupby("label").size().to_dict() == {"xx": 30, "yy": 30}
+    texts = {i: text for i, text, _ in rows}
+    assert all(texts[r.doc_id] == r.text for r in found.dropna().itertuples())
+
+
+def test_quality_scores_equal_plain_log_densities(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(80, quality.N_STATISTICS)) * rng.uniform(0.5, 2, quality.N_STATISTICS)
+    label = np.arange(80) % 4 == 0
+    x[label] += 1
+    rows = [(i, [float(v) for v in row], int(k)) for i, (row, k) in enumerate(zip(x, label))]
+    data = spark.createDataFrame([*rows, (80, rows[0][1], None)], "doc_id long, x array<double>, label int")
+    found = by_id(quality.score_quality(data, quality.fit_discriminant(data, shrinkage=0.2)))
+    logs = []
+    for own in (x[~label], x[label]):
+        spread = np.cov(own.T, bias=True)
+        spread = 0.8 * spread + 0.2 * np.trace(spread) / len(spread) * np.eye(len(spread))
+        away = x - own.mean(axis=0)
+        distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(spread), away)
+        logs.append(math.log(len(own) / 80) - 0.5 * (np.linalg.slogdet(spread)[1] + distance))
+    want = 1 / (1 + np.exp((logs[0] - logs[1]) / x.shape[1]))
+    assert np.allclose([found[i]["score"] for i in range(80)], want)
+
+
+def test_empty_tables_give_no_rows(docs, tokenizer_file):
+    none = docs.limit(0)
+    field = language.fit_language_field(none.withColumn("lang", F.lit("xx")))
+    statistics = quality.document_statistics(none)
+    model = quality.fit_discriminant(statistics.withColumn("label", F.lit(1)))
+    assert field is None and model is None
+    pieces = [bytes([b]) for b in range(256)]
+    for found in (
+        language.identify_languages(none, field),
+        quality.score_quality(statistics, model),
+        likelihood.document_likelihoods(none.withColumn("learns", F.lit(True)), pieces),
+        pii.find_personal_data(none),
+        rules.quality_verdicts(none),
+        bpe.encode_documents(none, tokenizer_file),
+    ):
+        assert found.count() == 0
