@@ -6,9 +6,8 @@ Parquet, and returns a DataFrame. Jobs that stream, publish or write tables do
 so under a fresh folder below ``spark.checkpoint.dir``. They return the
 written table read back, so the result is what a downstream reader sees.
 
-The two topics are single Parquet files beside the other tables. They are
-read as folder topics restricted to their file name, so a folder of many files,
-or a Kafka topic, runs the same code.
+Each table is a Parquet file or a folder of them. The topics are read as folder
+topics either way, and a Kafka topic runs the same code.
 """
 
 from __future__ import annotations
@@ -63,7 +62,7 @@ def _responses(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def reading_topic(table_dir: str, min_partitions: int | None = None) -> TopicFolder:
     """The typed topic stored as ``reading_topic.parquet``."""
-    return TopicFolder(table_dir, name="readings", glob="reading_topic.parquet", min_partitions=min_partitions)
+    return TopicFolder(table_path(table_dir, "reading_topic"), name="readings", min_partitions=min_partitions)
 
 
 def raw_topic(table_dir: str, min_partitions: int | None = None) -> TopicFolder:

@@ -13,6 +13,7 @@ see only committed files. Do not mix the two kinds of writer in one folder.
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -65,7 +66,7 @@ def _message_columns(messages: DataFrame) -> list:
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """A topic kept as Parquet files in ``path``.
+    """A topic kept as Parquet files in ``path``, or as one file with that path.
 
     ``glob`` restricts the topic to matching file names, for a topic stored
     as one file beside other tables. ``min_partitions``, like
@@ -89,14 +90,25 @@ class TopicFolder:
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic as an unbounded stream, starting from its first file."""
-        options = self._reader_options()
+        folder, options = self._streamed_folder(spark)
         if max_files_per_trigger is not None:
             options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-        messages = spark.readStream.schema(TOPIC_SCHEMA).options(**options).parquet(self.path)
+        messages = spark.readStream.schema(TOPIC_SCHEMA).options(**options).parquet(folder)
         if self.min_partitions and self._stored_splits(spark) < self.min_partitions:
             return messages.repartition(self.min_partitions)
         return messages
 
+    def _streamed_folder(self, spark: SparkSession) -> tuple[str, dict]:
+        """The folder to stream and its reader options. Spark streams folders only, so
+        a topic that is one file is streamed as the only file to read of its folder."""
+        folder, name = os.path.split(self.path.rstrip("/"))
+        only_file = {"pathGlobFilter": name}
+        try:
+            scan = spark.read.schema(TOPIC_SCHEMA).options(**only_file).parquet(self.path)
+        except AnalysisException:  # a folder that nothing was published to yet
+            return self.path, self._reader_options()
+        return (folder or ".", only_file) if scan.inputFiles() else (self.path, self._reader_options())
+
     def _stored_splits(self, spark: SparkSession) -> int:
         """Input splits of what the folder holds now; a missing folder holds
         nothing yet, so there is nothing to spread."""
