@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from plume import jobs
+from plume import jobs, station_jobs
 from tests.compare import multiset
 
 
@@ -31,6 +31,6 @@ def assert_same_in_both(spark, odd: str, scratch: str, topic: str, job) -> None:
     assert multiset(job(spark, many).collect()) == expected
 
 
-@pytest.mark.parametrize("job", [jobs.topic_stream_scan, jobs.consume_stream_typed, jobs.described_stream, jobs.recent_geo_readings])
+@pytest.mark.parametrize("job", [jobs.topic_stream_scan, jobs.consume_stream_typed, jobs.described_stream, jobs.recent_geo_readings, station_jobs.replay_typed_topic])
 def test_typed_topic(spark, odd, scratch, job):
     assert_same_in_both(spark, odd, scratch, "reading_topic", job)
