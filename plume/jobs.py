@@ -67,7 +67,7 @@ def reading_topic(table_dir: str, min_partitions: int | None = None) -> TopicFol
 
 def raw_topic(table_dir: str, min_partitions: int | None = None) -> TopicFolder:
     """The loose topic stored as ``raw_topic.parquet``."""
-    return TopicFolder(table_dir, name="readings_raw", glob="raw_topic.parquet", min_partitions=min_partitions)
+    return TopicFolder(table_path(table_dir, "raw_topic"), name="readings_raw", min_partitions=min_partitions)
 
 
 def _typed(spark: SparkSession, table_dir: str) -> DataFrame:
