@@ -36,6 +36,6 @@ def test_typed_topic(spark, odd, scratch, job):
     assert_same_in_both(spark, odd, scratch, "reading_topic", job)
 
 
-@pytest.mark.parametrize("job", [jobs.consume_stream_loose, station_jobs.hourly_averages, station_jobs.latest_readings])
+@pytest.mark.parametrize("job", [jobs.consume_stream_loose, station_jobs.hourly_averages, station_jobs.latest_readings, jobs.recent_readings_loose])
 def test_loose_topic(spark, odd, scratch, job):
     assert_same_in_both(spark, odd, scratch, "raw_topic", job)
