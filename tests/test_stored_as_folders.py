@@ -39,3 +39,7 @@ def test_typed_topic(spark, odd, scratch, job):
 @pytest.mark.parametrize("job", [jobs.consume_stream_loose, station_jobs.hourly_averages, station_jobs.latest_readings, jobs.recent_readings_loose])
 def test_loose_topic(spark, odd, scratch, job):
     assert_same_in_both(spark, odd, scratch, "raw_topic", job)
+
+
+def test_hourly_topic(spark, odd, scratch):
+    assert_same_in_both(spark, odd, scratch, "hourly_topic", station_jobs.station_outages)
