@@ -25,6 +25,9 @@ SCHEMA = "doc_id long, lang_pred string, score double, n_switches long"
 # together in chains of STRETCHES stretches of STRETCH_WORDS words.
 SAMPLE_DOCS, STRETCHES, STRETCH_WORDS = 100, 4, 24
 
+# Text labelled at once. Each of its words takes several numbers for every language.
+LABELLED_BYTES = 2 << 20
+
 BITS = 16
 SIZES = (2, 3, 4)
 START, END = 2, 3  # bytes that mark a word's ends, so affixes are n-grams with a mark
@@ -177,6 +180,38 @@ def fit_language_field(
     return LanguageField(languages, weights.astype(np.float32), np.exp(moves).astype(np.float32))
 
 
+def label_texts(batches: Iterator[pa.RecordBatch], field: LanguageField | None) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`identify_languages` for batches of ``doc_id`` and ``text``."""
+    for batch in text_slices(batches, max_bytes=LABELLED_BYTES):
+        n = batch.num_rows
+        best, score, switches = np.full(n, -1), np.zeros(n), np.zeros(n, np.int64)
+        sizes, flat = split_words(batch["text"], lower=False)
+        if field and len(flat):
+            words = flat.dictionary_encode()
+            lettered = pc.match_substring_regex(words.dictionary, r"\pL").to_numpy(zero_copy_only=False)
+            word = words.indices.to_numpy()
+            full = np.flatnonzero(sizes)
+            chains = Chains(sizes[full])
+            found, _ = chains.probabilities(field.scores(words.dictionary)[word], field.moves)
+            told = np.where(lettered[word], 1.0, 0.0)
+            share = np.stack([np.bincount(chains.rows, told * p, len(full)) for p in found.T], 1)
+            total = np.bincount(chains.rows, told, len(full))
+            best[full] = np.where(total > 0, share.argmax(axis=1), -1)
+            score[full] = np.minimum(share.max(axis=1) / np.maximum(total, 1), 1)
+            label = found.argmax(axis=1)
+            change = (label[1:] != label[:-1]) & (chains.rows[1:] == chains.rows[:-1])
+            switches[full] = np.bincount(chains.rows[1:][change], minlength=len(full))
+        names = np.array([*(field.languages if field else ()), UNKNOWN], object)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "doc_id": batch["doc_id"],
+                "lang_pred": pa.array(names[best], pa.string()),
+                "score": score,
+                "n_switches": switches,
+            }
+        )
+
+
 def identify_languages(docs: DataFrame, field: LanguageField | None) -> DataFrame:
     """The language of every whole text, a row each.
 
@@ -189,34 +224,6 @@ def identify_languages(docs: DataFrame, field: LanguageField | None) -> DataFram
     model = docs.sparkSession.sparkContext.broadcast(field)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = model.value
-        for batch in text_slices(batches):
-            n = batch.num_rows
-            best, score, switches = np.full(n, -1), np.zeros(n), np.zeros(n, np.int64)
-            sizes, flat = split_words(batch["text"], lower=False)
-            if field and len(flat):
-                words = flat.dictionary_encode()
-                lettered = pc.match_substring_regex(words.dictionary, r"\pL").to_numpy(zero_copy_only=False)
-                word = words.indices.to_numpy()
-                full = np.flatnonzero(sizes)
-                chains = Chains(sizes[full])
-                found, _ = chains.probabilities(field.scores(words.dictionary)[word], field.moves)
-                told = np.where(lettered[word], 1.0, 0.0)
-                share = np.stack([np.bincount(chains.rows, told * p, len(full)) for p in found.T], 1)
-                total = np.bincount(chains.rows, told, len(full))
-                best[full] = np.where(total > 0, share.argmax(axis=1), -1)
-                score[full] = np.minimum(share.max(axis=1) / np.maximum(total, 1), 1)
-                label = found.argmax(axis=1)
-                change = (label[1:] != label[:-1]) & (chains.rows[1:] == chains.rows[:-1])
-                switches[full] = np.bincount(chains.rows[1:][change], minlength=len(full))
-            names = np.array([*(field.languages if field else ()), UNKNOWN], object)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch["doc_id"],
-                    "lang_pred": pa.array(names[best], pa.string()),
-                    "score": score,
-                    "n_switches": switches,
-                }
-            )
+        yield from label_texts(batches, model.value)
 
     return only(docs, "doc_id", "text").mapInArrow(identify, SCHEMA)

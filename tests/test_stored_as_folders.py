@@ -31,12 +31,29 @@ def assert_same_in_both(spark, odd: str, scratch: str, topic: str, job) -> None:
     assert multiset(job(spark, many).collect()) == expected
 
 
-@pytest.mark.parametrize("job", [jobs.topic_stream_scan, jobs.consume_stream_typed, jobs.described_stream, jobs.recent_geo_readings, station_jobs.replay_typed_topic])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.topic_stream_scan,
+        jobs.consume_stream_typed,
+        jobs.described_stream,
+        jobs.recent_geo_readings,
+        station_jobs.replay_typed_topic,
+    ],
+)
 def test_typed_topic(spark, odd, scratch, job):
     assert_same_in_both(spark, odd, scratch, "reading_topic", job)
 
 
-@pytest.mark.parametrize("job", [jobs.consume_stream_loose, station_jobs.hourly_averages, station_jobs.latest_readings, jobs.recent_readings_loose])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.consume_stream_loose,
+        station_jobs.hourly_averages,
+        station_jobs.latest_readings,
+        jobs.recent_readings_loose,
+    ],
+)
 def test_loose_topic(spark, odd, scratch, job):
     assert_same_in_both(spark, odd, scratch, "raw_topic", job)
 
