@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,21 +14,45 @@ from plume import jobs, station_jobs
 from tests.compare import multiset
 
 
-def both_layouts(odd: str, scratch: str, topic: str) -> tuple[str, str]:
-    """Two table folders with the same messages of ``topic``: in one file, and in three
-    files of a folder."""
-    messages = pq.read_table(f"{odd}/{topic}.parquet").slice(0, 300)
-    one, many = f"{scratch}/one", f"{scratch}/many"
+def messages() -> pa.Table:
+    """Made-up readings of two stations, seven hours apart, an hour before they are stored."""
+    rows = []
+    for k in range(12):
+        measured = datetime(2025, 9, 14, tzinfo=timezone.utc) + timedelta(hours=7 * (k // 2))
+        reading = {
+            "location": f"Station {k % 2}",
+            "parameter": "pm25",
+            "date": {"utc": measured.strftime("%Y-%m-%dT%H:%M:%SZ")},
+            "coordinates": {"latitude": 40.5, "longitude": 8.25},
+            "unit": "µg/m³",
+            "country": "XA",
+            "city": "Somewhere",
+            "value": 10.5 + k,
+        }
+        place = {"topic": "readings", "partition": 0, "offset": k, "timestamp_type": 0, "key": None, "headers": None}
+        rows.append(place | {"timestamp": measured + timedelta(hours=1), "value": json.dumps(reading).encode()})
+    header = pa.struct([("key", pa.string()), ("value", pa.binary())])
+    kinds = {
+        "topic": pa.string(),
+        "partition": pa.int32(),
+        "offset": pa.int64(),
+        "timestamp": pa.timestamp("us", "UTC"),
+        "timestamp_type": pa.int32(),
+        "key": pa.binary(),
+        "value": pa.binary(),
+        "headers": pa.list_(header),
+    }
+    return pa.Table.from_pylist(rows, pa.schema(kinds))
+
+
+def assert_same_in_both(spark, scratch: str, topic: str, job) -> None:
+    """``job`` finds the same rows with ``topic`` in one file and in three files of a folder."""
+    stored, one, many = messages(), f"{scratch}/one", f"{scratch}/many"
     os.makedirs(one)
     os.makedirs(f"{many}/{topic}.parquet")
-    pq.write_table(messages, f"{one}/{topic}.parquet")
+    pq.write_table(stored, f"{one}/{topic}.parquet")
     for part in range(3):
-        pq.write_table(messages.slice(100 * part, 100), f"{many}/{topic}.parquet/part-{part}.parquet")
-    return one, many
-
-
-def assert_same_in_both(spark, odd: str, scratch: str, topic: str, job) -> None:
-    one, many = both_layouts(odd, scratch, topic)
+        pq.write_table(stored.slice(4 * part, 4), f"{many}/{topic}.parquet/part-{part}.parquet")
     expected = multiset(job(spark, one).collect())
     assert expected
     assert multiset(job(spark, many).collect()) == expected
@@ -41,8 +68,8 @@ def assert_same_in_both(spark, odd: str, scratch: str, topic: str, job) -> None:
         station_jobs.replay_typed_topic,
     ],
 )
-def test_typed_topic(spark, odd, scratch, job):
-    assert_same_in_both(spark, odd, scratch, "reading_topic", job)
+def test_typed_topic(spark, scratch, job):
+    assert_same_in_both(spark, scratch, "reading_topic", job)
 
 
 @pytest.mark.parametrize(
@@ -54,9 +81,9 @@ def test_typed_topic(spark, odd, scratch, job):
         jobs.recent_readings_loose,
     ],
 )
-def test_loose_topic(spark, odd, scratch, job):
-    assert_same_in_both(spark, odd, scratch, "raw_topic", job)
+def test_loose_topic(spark, scratch, job):
+    assert_same_in_both(spark, scratch, "raw_topic", job)
 
 
-def test_hourly_topic(spark, odd, scratch):
-    assert_same_in_both(spark, odd, scratch, "hourly_topic", station_jobs.station_outages)
+def test_hourly_topic(spark, scratch):
+    assert_same_in_both(spark, scratch, "hourly_topic", station_jobs.station_outages)
