@@ -74,7 +74,7 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = table(spark, table_dir, "documents").select("doc_id", "text", "source")
     groups = neardup.near_duplicates(docs.withColumn("text", F.lower("text")), width=2)
     clusters = groups.select("doc_id", F.col("component_id").alias("cluster"))
-    return packing.pack_documents(staged(docs.join(clusters, "doc_id", "left"), "clustered-texts"))
+    return packing.pack_documents(docs, clusters=clusters)
 
 
 def quality_rules(spark: SparkSession, table_dir: str) -> DataFrame:

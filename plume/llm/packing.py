@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, functions as F
 CAPACITY = 2048
 # Documents, and bytes of text, that are packed at once, on average.
 SHARD, SHARD_BYTES = 4096, 32 << 20
+LONGS = pa.list_(pa.int64())
+PACKED = pa.schema(
+    {"sequence_id": pa.int64(), "n_words": pa.int64(), "doc_ids": LONGS, "first_words": LONGS, "text": pa.string()}
+)
 
 
 class OpenBins:
@@ -88,19 +92,24 @@ def pieces(text: str, capacity: int) -> list[tuple[int, str]]:
     return [(len(piece.split()), piece) for piece in (match[0] for match in found)]
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard: int = SHARD) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, capacity: int = CAPACITY, shard: int = SHARD, clusters: DataFrame | None = None
+) -> DataFrame:
     """Pack whole texts into sequences of at most ``capacity`` words, a row each.
 
-    ``docs`` has doc_id, text, source and cluster; other columns are ignored. Longer
-    texts are cut into pieces. Columns: sequence_id; n_words; doc_ids, and the first
-    word of each one's piece as first_words; text, the pieces joined by empty lines.
+    ``docs`` has doc_id, text, source and cluster; other columns are ignored. The
+    cluster may come from ``clusters`` (doc_id, cluster) instead, which are joined with
+    the texts where these are packed, so that texts move once, not twice. Longer texts
+    are cut into pieces. Columns: sequence_id; n_words; doc_ids, and the first word of
+    each one's piece as first_words; text, the pieces joined by empty lines.
     Words are parted by white space, and a piece keeps the white space within it.
     Texts that are null or hold no word need no room and are left out. Documents are
     spread over shards by a hash of their id, and each shard is packed by itself, so
     no task grows with the table or with the length of its texts. Only a shard's own
     sequences stay partly filled. Rows that repeat a doc_id are packed each.
     """
-    rows = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"), "cluster")
+    own = ["cluster"] if clusters is None else []
+    rows = docs.select("doc_id", "text", F.col("source").cast("string").alias("source"), *own)
     total = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     shards = max(1, -(-total[0] // shard), -(-total[1] // SHARD_BYTES))
 
@@ -120,14 +129,26 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard: int = SHARD
         shard_id = rows["shard"][0].as_py()
         return pa.table(
             {
-                "sequence_id": pa.array([(shard_id << 32) + k for k in range(len(members))], pa.int64()),
-                "n_words": pa.array([sum(sizes[i] for i in m) for m in members], pa.int64()),
-                "doc_ids": pa.array([[ids[i] for i in m] for m in members], pa.list_(pa.int64())),
-                "first_words": pa.array([[firsts[i] for i in m] for m in members], pa.list_(pa.int64())),
-                "text": pa.array(["\n\n".join(texts[i] for i in m) for m in members], pa.string()),
-            }
+                "sequence_id": [(shard_id << 32) + k for k in range(len(members))],
+                "n_words": [sum(sizes[i] for i in m) for m in members],
+                "doc_ids": [[ids[i] for i in m] for m in members],
+                "first_words": [[firsts[i] for i in m] for m in members],
+                "text": ["\n\n".join(texts[i] for i in m) for m in members],
+            },
+            PACKED,
         )
 
-    full = rows.filter(F.col("text").rlike(r"\S")).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    def pack_with_clusters(rows: pa.Table, clusters: pa.Table) -> pa.Table:
+        if not rows.num_rows:  # Spark gives a side without rows no columns
+            return PACKED.empty_table()
+        if not clusters.num_rows:
+            return pack(rows.append_column("cluster", pa.nulls(rows.num_rows)))
+        return pack(rows.join(clusters.select(["doc_id", "cluster"]), "doc_id", use_threads=False))
+
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
+    full = rows.filter(F.col("text").rlike(r"\S")).select("*", number).groupBy("shard")
     schema = "sequence_id long, n_words long, doc_ids array<long>, first_words array<long>, text string"
-    return full.groupBy("shard").applyInArrow(pack, schema)
+    if clusters is None:
+        return full.applyInArrow(pack, schema)
+    known = clusters.select("doc_id", "cluster", number).groupBy("shard")
+    return full.cogroup(known).applyInArrow(pack_with_clusters, schema)

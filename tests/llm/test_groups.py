@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plume.llm import jobs, neardup, packing, passages, vectors
 from plume.llm.components import connected_components
@@ -145,6 +146,22 @@ def test_packing_keeps_every_word_and_no_conflict(spark):
         assert len({i % 3 for i in r["doc_ids"]}) == len(r["doc_ids"])
 
 
+def test_clusters_of_their_own_table_pack_the_same(spark):
+    """Also where a shard has documents without words only, and one without a cluster."""
+    docs = table(spark, [None, " ", *(" ".join(words(i, 30)) for i in range(12))]).withColumn("source", F.lit(None))
+    clusters = docs.filter("doc_id != 7").selectExpr("doc_id", "doc_id % 4 AS cluster")
+    joined = packing.pack_documents(docs.drop("cluster").join(clusters, "doc_id", "left"), 100, 1)
+    apart = packing.pack_documents(docs.drop("cluster"), 100, 1, clusters=clusters)
+    assert sorted(apart.collect()) == sorted(joined.collect()) != []
+    assert packing.pack_documents(docs.limit(0), clusters=clusters).count() == 0
+
+
+def test_texts_are_packed_from_where_they_are_stored(spark, scratch):
+    table(spark, [" ".join(words(i, 60)) for i in range(4)]).write.parquet(f"{scratch}/documents.parquet")
+    read = jobs.packed_sequences(spark, scratch).inputFiles()
+    assert any("/documents.parquet/" in file for file in read)
+
+
 def test_near_copies_are_packed_apart(spark, scratch):
     copy = words("copy", 60)
     texts = [copy, copy[:30] + ["edit"] + copy[31:], words("other", 60)]
