@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
-from plume.llm.tables import staged
+from plume.llm.tables import staged, staged_meanwhile
 from plume.llm.words import only, split_words, text_slices
 
 # The words of a seed, as places from its first one: an edit in a gap leaves the seed
@@ -34,6 +34,8 @@ MIN_WORDS, SIMILARITY = 40, 0.8
 GAP_COST, MAX_GAP = 0.1, 64
 # Words around a chain that alignment may take in, and how far it looks past an edit.
 MARGIN, LOOK = 48, 8
+# Every so many words of a text, it is noted where the next one begins.
+MARKED = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -196,15 +198,32 @@ def _chains(matches: DataFrame) -> DataFrame:
 
 
 def _spaced(docs: DataFrame) -> DataFrame:
-    """Each text's ``words`` in lower case (A-Z), with one space between them."""
+    """Each text's ``words`` in lower case (A-Z) as UTF-8, with one space between them,
+    and ``marks``, the bytes before every ``MARKED``-th word from the first one on."""
 
     def space(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = pc.ascii_trim_whitespace(pc.ascii_lower(batch["text"]))
-            words = pc.binary_join(pc.ascii_split_whitespace(texts), " ")
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], words], ["doc_id", "words"])
+            split = pc.ascii_split_whitespace(texts)
+            ends = np.cumsum(pc.binary_length(split.flatten()).to_numpy(zero_copy_only=False) + 1)
+            begins, marks, at = np.concatenate([[0], ends]), [], 0
+            for size in pc.fill_null(pc.list_value_length(split), 0).to_pylist():
+                marks.append((begins[at : at + size : MARKED] - begins[at]).astype(np.int32))
+                at += size
+            words = pc.binary_join(split, " ").cast(pa.binary())
+            columns = [batch["doc_id"], words, pa.array(marks, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "words", "marks"])
 
-    return only(docs, "doc_id", "text").mapInArrow(space, "doc_id long, words string")
+    return only(docs, "doc_id", "text").mapInArrow(space, "doc_id long, words binary, marks array<int>")
+
+
+def _part() -> Column:
+    """The ``size`` words of a spaced text from word ``begin`` on. The search for their
+    start begins at the mark before it, as most texts are cut many times."""
+    marked = f"substring(words, marks[begin div {MARKED}] + 1)"
+    between = f"octet_length(substring_index(string({marked}), ' ', int(begin % {MARKED}))) + 1"
+    start = f"if(begin % {MARKED} = 0, 0, {between})"
+    return F.expr(f"substring_index(string(substring({marked}, {start} + 1)), ' ', size)")
 
 
 Reach = tuple[int, int, int]
@@ -297,8 +316,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     words replaced at random places, at similarity 0.8, about 6 % of 40-word passages are
     missed, half of them for want of a common seed; of those of 60 words, fewer than 1 %.
     """
-    seeds = staged(_seeds(docs), "seeds")
-    matches = staged(_first_holders(seeds, "shared-seeds"), "matches")
+    with staged_meanwhile(_seeds(docs), "seeds") as seeds:
+        matches = staged(_first_holders(seeds, "shared-seeds"), "matches")
     longer = _first_holders(staged(_joined_seeds(matches, min_words), "joined-seeds"), "shared-joined-seeds")
     matches = matches.unionByName(longer).filter("doc_id > other")
     chains = _chains(matches).withColumn("chain", F.monotonically_increasing_id())
@@ -314,11 +333,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
         )
 
     wanted = side("doc_id", "xs", "one").unionByName(side("other", "ys", "two"))
-    # Counting spaces is much cheaper than splitting a text again for each chain.
-    before = F.expr("if(begin = 0, 0, length(substring_index(words, ' ', begin)) + 1)")
-    words = F.expr("substring_index(words, ' ', begin + size)").substr(before + 1, F.length("words"))
     cut = _spaced(docs).join(wanted, "doc_id").select(
-        "chain", F.struct("side", "doc_id", "begin", "places", words.alias("words")).alias("part")
+        "chain", F.struct("side", "doc_id", "begin", "places", _part().alias("words")).alias("part")
     )
     pairs = cut.groupBy("chain").agg(F.sort_array(F.collect_list("part")).alias("parts"))
 

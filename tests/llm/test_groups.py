@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plume.llm import jobs, neardup, packing, passages, vectors
 from plume.llm.components import connected_components
+from plume.session import run_folder
 
 DOCS = "doc_id long, text string, source string, cluster long, b string"
 
@@ -77,6 +79,23 @@ def test_passages_behind_a_gap_are_found(spark):
     assert found_passages(spark, texts) == [(1, 0, 0, 60), (1, 0, 80, 60), (3, 2, 50, 60)]
 
 
+def test_parts_of_texts_are_cut_by_words(spark):
+    text = [f"{'é' * (k % 3)}{k}" for k in range(100)]
+    spaced = passages._spaced(table(spark, [None, "", "  ".join(text), "A b"])).filter("doc_id = 2")
+    wanted = [(begin, size) for begin in (0, 1, 31, 32, 33, 64, 95, 96, 99) for size in (1, 40, 200)]
+    cut = spaced.join(spark.createDataFrame(wanted, "begin int, size int")).select("begin", "size", passages._part())
+    assert {(b, n): part for b, n, part in cut.collect()} == {(b, n): " ".join(text[b : b + n]) for b, n in wanted}
+    assert len(spaced.first()["marks"]) == 4
+
+
+def test_seeds_leave_the_disk_once_they_are_matched(spark):
+    runs = Path(run_folder(spark, "any").removeprefix("file:")).parent
+    before = {*runs.glob("*")}
+    assert len(found_passages(spark, [words(0, 60)] * 2)) == 1
+    made = {path.name.rsplit("-", 1)[0] for path in {*runs.glob("*")} - before}
+    assert "matches" in made and "seeds" not in made
+
+
 def test_repeated_passages_are_found_at_each_place(spark):
     passage, lines = words("shared", 60), words("line", 31) * 5
     found = found_passages(spark, [passage + words(1, 9), passage + words(2, 90) + passage, lines, lines, ["la"] * 300, ["la"] * 300])
